@@ -13,7 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitals.operators import goals, kpis
+from vitals.operators import activities as acts
+from vitals.operators import daily, gear, goals, kpis
 from vitals.session import use_utc
 from vitals.sources.tables import read_table
 
@@ -70,6 +71,102 @@ def run_history_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return goals.history_status(run_week_history(spark, tables_dir), AS_OF)
 
 
+def run_daily_summary_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily.daily_summary_latest(_t(spark, tables_dir, "daily_summary"))
+
+
+def run_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily.daily_totals(run_daily_summary_latest(spark, tables_dir))
+
+
+def run_wellness_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily.wellness_metrics(run_daily_summary_latest(spark, tables_dir))
+
+
+def run_step_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily.step_progress(run_daily_summary_latest(spark, tables_dir))
+
+
+def run_hydration_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily.hydration_progress(run_daily_summary_latest(spark, tables_dir))
+
+
+def run_daily_step_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily.daily_step_series(run_daily_summary_latest(spark, tables_dir), RANGE_START, RANGE_END)
+
+
+def run_weekly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily.weekly_rollup(
+        run_daily_summary_latest(spark, tables_dir), _t(spark, tables_dir, "activities"), AS_OF_DATE
+    )
+
+
+def run_latest_body_battery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily.latest_body_battery(run_daily_summary_latest(spark, tables_dir), AS_OF_DATE)
+
+
+def run_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return acts.activity_summary(_t(spark, tables_dir, "activities"))
+
+
+def run_resolve_activity_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return acts.resolve_activity_types(_t(spark, tables_dir, "activities"), _t(spark, tables_dir, "activity_types"))
+
+
+def run_activity_stats_by_parent_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return acts.activity_stats_by_parent_type(
+        _t(spark, tables_dir, "activities"), _t(spark, tables_dir, "activity_types"), RANGE_START, RANGE_END, "day"
+    )
+
+
+def run_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return acts.activity_counts(_t(spark, tables_dir, "activities"))
+
+
+def run_recent_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return acts.recent_activities(_t(spark, tables_dir, "activities"), AS_OF)
+
+
+def run_latest_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return acts.latest_activity(_t(spark, tables_dir, "activities"), AS_OF)
+
+
+def run_latest_strength_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return acts.latest_strength_session(_t(spark, tables_dir, "activities"), AS_OF)
+
+
+def run_duplicate_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return acts.duplicate_sessions(_t(spark, tables_dir, "activities"))
+
+
+def run_device_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return acts.device_usage(_t(spark, tables_dir, "devices"), _t(spark, tables_dir, "activities"))
+
+
+def run_last_used_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return acts.last_used_device(_t(spark, tables_dir, "devices"))
+
+
+def run_export_activity_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return acts.export_activity_files(_t(spark, tables_dir, "activities"), RANGE_START, RANGE_END)
+
+
+def run_gear_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gear.gear_usage(
+        _t(spark, tables_dir, "gear"), _t(spark, tables_dir, "gear_links"), _t(spark, tables_dir, "activities")
+    )
+
+
+def run_gear_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gear.gear_activities(
+        _t(spark, tables_dir, "gear"), _t(spark, tables_dir, "gear_links"), _t(spark, tables_dir, "activities")
+    )
+
+
+def run_preferred_gear(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gear.preferred_gear(_t(spark, tables_dir, "gear"))
+
+
 def sql_params() -> dict[str, str]:
     """The default job parameters as SQL literal text."""
     return {
