@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from vitals.operators import activities as acts
-from vitals.operators import daily, gear, goals, kpis
+from vitals.operators import blood_pressure, bundles, changes, daily, gear, goals, kpis, uploads, workouts
 from vitals.session import use_utc
 from vitals.sources.tables import read_table
 
@@ -167,6 +167,108 @@ def run_preferred_gear(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gear.preferred_gear(_t(spark, tables_dir, "gear"))
 
 
+def run_quarantine_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return uploads.quarantine_uploads(_t(spark, tables_dir, "activity_uploads"))
+
+
+def run_flatten_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return uploads.flatten_activities(_t(spark, tables_dir, "activity_uploads"))
+
+
+def run_activity_hr_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return uploads.activity_hr_zones(_t(spark, tables_dir, "activity_uploads"))
+
+
+def run_activity_exercise_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return uploads.activity_exercise_sets(_t(spark, tables_dir, "activity_uploads"))
+
+
+def run_latest_strength_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return uploads.latest_strength_sets(
+        run_activity_exercise_sets(spark, tables_dir), run_latest_strength_session(spark, tables_dir)
+    )
+
+
+def _entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bundles.split_daily_bundles(_t(spark, tables_dir, "daily_bundles"))
+
+
+def run_split_daily_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _entries(spark, tables_dir)
+
+
+def run_fitness_age_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bundles.fitness_age_daily(_entries(spark, tables_dir))
+
+
+def run_fitness_age_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bundles.fitness_age_components(_entries(spark, tables_dir))
+
+
+def run_normalize_weigh_ins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bundles.normalize_weigh_ins(_entries(spark, tables_dir))
+
+
+def run_validate_weigh_ins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bundles.validate_weigh_ins(run_normalize_weigh_ins(spark, tables_dir))
+
+
+def run_body_composition_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bundles.body_composition_daily(run_normalize_weigh_ins(spark, tables_dir), RANGE_START, RANGE_END)
+
+
+def run_build_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    entries = _entries(spark, tables_dir)
+    return daily.build_daily_stats(
+        run_daily_summary_latest(spark, tables_dir),
+        bundles.normalize_weigh_ins(entries),
+        bundles.fitness_age_daily(entries),
+    )
+
+
+def run_kpis_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return kpis.health_kpis(run_build_daily_stats(spark, tables_dir), AS_OF_DATE)
+
+
+def run_flatten_blood_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blood_pressure.flatten_blood_pressure(_t(spark, tables_dir, "bp_payloads"))
+
+
+def run_validate_blood_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return blood_pressure.validate_blood_pressure(_t(spark, tables_dir, "bp_payloads"))
+
+
+def run_update_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.update_activities(
+        _t(spark, tables_dir, "activities"), _t(spark, tables_dir, "activity_edits"), _t(spark, tables_dir, "activity_types")
+    )
+
+
+def run_delete_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.delete_activities(_t(spark, tables_dir, "activities"), _t(spark, tables_dir, "activity_edits"))
+
+
+def run_apply_gear_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.apply_gear_changes(
+        _t(spark, tables_dir, "gear_links"), _t(spark, tables_dir, "activity_edits"), _t(spark, tables_dir, "activities")
+    )
+
+
+def run_append_manual_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.manual_activities(_t(spark, tables_dir, "activity_edits"))
+
+
+def run_append_new_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    added, _rejected = changes.append_new_activities(
+        _t(spark, tables_dir, "activities"), _t(spark, tables_dir, "activity_uploads")
+    )
+    return added
+
+
+def run_clone_workouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workouts.clone_workouts(_t(spark, tables_dir, "workouts"), AS_OF)
+
+
 def sql_params() -> dict[str, str]:
     """The default job parameters as SQL literal text."""
     return {

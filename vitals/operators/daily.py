@@ -190,3 +190,31 @@ __all__ = [
     "weekly_rollup",
     "wellness_metrics",
 ]
+
+
+def build_daily_stats(latest: DataFrame, weigh_ins: DataFrame, fitness_age: DataFrame) -> DataFrame:
+    """The wide daily health table, one row per athlete and day found in any source.
+
+    Summary metrics come from the day's latest sync, the youth bonus from the
+    day's fitness age, and body fat from the day's last weigh-in (greatest
+    ``measured_at``, a missing time ranking lowest, then the greatest id),
+    even when that weigh-in has no body fat. Each source is first reduced to
+    one row per athlete and day; nothing is carried over between days.
+    """
+    summary = latest.select(
+        "athlete_id", "date", "vo2_max", "resting_heart_rate", "average_stress", "sleep_score"
+    )
+    order = F.struct(F.col("measured_at").isNotNull(), F.col("measured_at"), F.col("sample_id"))
+    fat = weigh_ins.groupBy("athlete_id", "date").agg(F.max_by(F.col("body_fat"), order).alias("body_fat"))
+    youth = fitness_age.select("athlete_id", "date", "youth_bonus")
+    joined = summary.join(fat, ["athlete_id", "date"], "full").join(youth, ["athlete_id", "date"], "full")
+    return joined.select(
+        "athlete_id",
+        "date",
+        F.col("vo2_max").cast("double").alias("vo2_max"),
+        F.col("body_fat").cast("double").alias("body_fat"),
+        F.col("resting_heart_rate").cast("bigint").alias("resting_heart_rate"),
+        F.col("youth_bonus").cast("double").alias("youth_bonus"),
+        F.col("average_stress").cast("bigint").alias("average_stress"),
+        F.col("sleep_score").cast("bigint").alias("sleep_score"),
+    )
