@@ -15,8 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitals.operators import activities as acts
 from vitals.operators import blood_pressure, bundles, changes, daily, gear, goals, kpis, uploads, workouts
-from vitals.session import use_utc
-from vitals.sources.tables import read_table
+from vitals.plans import refresh
+from vitals.session import new_work_dir, use_utc
+from vitals.sources import csv_staging, json_export
+from vitals.sources.tables import TABLE_NAMES, read_table, table_path
+from vitals.streaming import upserts
+from vitals.streaming.state import run_available
+from vitals.streaming.uploads import UploadIngest
 
 # Default evaluation point: a Wednesday noon inside the exported period, so
 # week-to-date views see a partial week and the KPI periods are full.
@@ -25,6 +30,8 @@ AS_OF_DATE = AS_OF.date()
 # Default reporting range for range-based reports: the last quarter of the exports.
 RANGE_START = dt.date(2024, 10, 1)
 RANGE_END = dt.date(2024, 12, 31)
+# Update time stamped on published documents by default.
+UPDATED_AT = dt.datetime(2024, 12, 18, 12, 5, 0)
 # Default backfill range: every Sunday of the exported period.
 BACKFILL_START = dt.date(2023, 1, 1)
 BACKFILL_END = dt.date(2024, 12, 31)
@@ -269,6 +276,69 @@ def run_clone_workouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workouts.clone_workouts(_t(spark, tables_dir, "workouts"), AS_OF)
 
 
+def run_export_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes activities as JSON Lines under the shared working folder; returns the write summary."""
+    out = new_work_dir(spark, "json-lines")
+    rows, keys = json_export.export_json_lines(_t(spark, tables_dir, "activities"), out)
+    return spark.createDataFrame([(rows, keys)], "rows_written bigint, keys_per_line int")
+
+
+def run_export_staging_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes every exported table to a CSV staging folder; returns rows written per table."""
+    out = new_work_dir(spark, "staging")
+    counts = csv_staging.export_staging_csv({n: _t(spark, tables_dir, n) for n in TABLE_NAMES}, out)
+    return spark.createDataFrame(counts, "table_name string, rows_written bigint")
+
+
+def run_publish_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes the three dashboard views as documents; returns one summary row per document."""
+    root = new_work_dir(spark, "snapshots")
+    views = refresh.evaluate_views(_t(spark, tables_dir, "daily_stats"), _t(spark, tables_dir, "activities"), AS_OF)
+    return refresh.publish_snapshots(spark, views, root, refresh.run_label(UPDATED_AT), UPDATED_AT)
+
+
+def run_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs a full refresh into a new folder; returns rows written per loaded table."""
+    root = new_work_dir(spark, "refresh")
+    loaded = refresh.refresh_run(spark, {n: _t(spark, tables_dir, n) for n in TABLE_NAMES}, root, AS_OF, UPDATED_AT)
+    return spark.createDataFrame(loaded, "table_name string, rows_written bigint")
+
+
+def run_upload_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the upload table into the activities table under a new folder; returns the final table."""
+    base = _t(spark, tables_dir, "activities")
+    ingest = UploadIngest(new_work_dir(spark, "upload-stream"))
+    run_available(ingest.start(spark, table_path(tables_dir, "activity_uploads"), base))
+    return ingest.result(spark, base)
+
+
+def run_refresh_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams the uploads, republishing goals after each batch; returns week progress over the result."""
+    base = _t(spark, tables_dir, "activities")
+    ingest = UploadIngest(new_work_dir(spark, "refresh-stream"))
+    run_available(ingest.start(spark, table_path(tables_dir, "activity_uploads"), base, publish_as_of=AS_OF))
+    return goals.week_progress(ingest.result(spark, base).drop("added"), AS_OF)
+
+
+def _upsert(spark: SparkSession, tables_dir: str, spec: upserts.Upsert, table: str) -> DataFrame:
+    stream = upserts.UpsertStream(spec, new_work_dir(spark, f"{spec.name}-stream"))
+    schema = _t(spark, tables_dir, table).schema
+    run_available(stream.start(spark, table_path(tables_dir, table), schema))
+    return stream.result(spark)
+
+
+def run_bundle_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _upsert(spark, tables_dir, upserts.FITNESS_AGE, "daily_bundles")
+
+
+def run_weigh_in_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _upsert(spark, tables_dir, upserts.WEIGH_INS, "daily_bundles")
+
+
+def run_bp_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _upsert(spark, tables_dir, upserts.BLOOD_PRESSURE, "bp_payloads")
+
+
 def sql_params() -> dict[str, str]:
     """The default job parameters as SQL literal text."""
     return {

@@ -140,9 +140,11 @@ def latest_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
-def activity_columns(parsed: DataFrame) -> DataFrame:
-    """Parsed uploads (with ``activity_id``, ``athlete_id``, ``start_time`` and ``p``) to canonical activity columns."""
+def activity_columns(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parsed uploads (with ``activity_id``, ``athlete_id``, ``start_time`` and ``p``) to canonical
+    activity columns, plus the ``keep`` columns as they are."""
     return parsed.select(
+        *keep,
         "activity_id",
         "athlete_id",
         "start_time",
