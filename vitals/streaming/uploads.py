@@ -24,7 +24,7 @@ from vitals.operators.goals import week_history, week_progress
 from vitals.operators.uploads import activity_columns, parse_uploads
 from vitals.plans.refresh import publish_snapshots
 from vitals.sources.versions import publish_version, read_current, version_path
-from vitals.streaming.state import file_stream, merge_into_state, reduce_rows
+from vitals.streaming.state import current_label, file_stream, merge_into_state, reduce_rows
 
 UPLOAD_SCHEMA = T.StructType(
     [
@@ -70,6 +70,8 @@ class UploadIngest:
     def process(
         self, spark: SparkSession, base: DataFrame, batch: DataFrame, batch_id: int, publish_as_of=None
     ) -> None:
+        if current_label(spark, self.state) == str(batch_id):
+            return
         rows, bad = upload_candidates(batch)
         bad.write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch_id}")
         state = merge_into_state(

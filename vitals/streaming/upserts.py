@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitals.operators import blood_pressure, bundles
 from vitals.sources.versions import publish_version
-from vitals.streaming.state import file_stream, merge_into_state, read_state
+from vitals.streaming.state import current_label, file_stream, merge_into_state, read_state
 
 BUNDLE_SCHEMA = T.StructType(
     [
@@ -104,6 +104,8 @@ class UpsertStream:
         self.checkpoint = f"{self.root}/_checkpoint"
 
     def process(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
+        if current_label(spark, self.state) == str(batch_id):
+            return
         if self.spec.set_aside is not None:
             self.spec.set_aside(batch).write.mode("overwrite").parquet(f"{self.set_aside}/batch={batch_id}")
         state = merge_into_state(
