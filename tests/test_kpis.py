@@ -130,3 +130,12 @@ def test_population_quantiles_rank_bound(spark):
     for q, got in ((0.25, row["p25"]), (0.5, row["p50"]), (0.75, row["p75"])):
         ranks = [r for r in range(1, n + 1) if ordered[r - 1] == got]
         assert any(abs(r - q * n) <= 0.01 * n + 1 for r in ranks)
+
+
+def test_backfill_with_partial_weeks_matches_daily_evaluations(daily):
+    start, end = D(2024, 2, 1), D(2024, 4, 30)
+    back = health_kpis_backfill(daily, start, end, period_days=10)
+    for sunday in sorted({r["as_of"] for r in back.select("as_of").collect()}):
+        one = health_kpis(daily, sunday, period_days=10).collect()
+        got = back.where(back.as_of == sunday).drop("as_of").collect()
+        assert sorted(map(tuple, one), key=str) == sorted(map(tuple, got), key=str)

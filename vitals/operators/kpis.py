@@ -226,25 +226,71 @@ def health_kpis_backfill(
 ) -> DataFrame:
     """``health_kpis`` evaluated at every Sunday from ``start`` to ``end``, with an ``as_of`` column.
 
-    Each daily row is fanned out to the Sundays whose two periods contain it
-    (at most ``2 * period_days / 7`` of them), so every evaluation is one
-    group of the same single aggregate instead of a separate job per Sunday.
+    Every evaluation sees the whole table. Instead of one job per Sunday, the
+    readings are first reduced to partial statistics per athlete, metric and
+    Monday week (row and value counts, sum, min, max, latest reading); a
+    Sunday's two periods are exactly the twelve weeks ending on it, so each
+    weekly partial is fanned out to the at most ``2 * period_days / 7``
+    Sundays it feeds and merged in one grouped aggregate. The fan-out is
+    bounded by the period length, not by the data. Periods that are not whole
+    weeks fall back to fanning out the daily rows.
     """
     first, last = sundays_between(start, end)
     empty = first > last
     span = 2 * period_days - 1
     d = F.col("date")
-    # The first Sunday on or after max(date, first) and the last one on or before min(date + span, last).
-    lo = F.greatest(d, F.lit(first))
-    lo_sunday = F.next_day(F.date_sub(lo, 1), "Sun")
+    framed = daily_stats.where(d.between(F.lit(first - dt.timedelta(days=span)), F.lit(last)) & F.lit(not empty))
+    if period_days % 7:
+        return _backfill_daily(framed, first, last, period_days, metrics)
+    long = unpivot_metrics(framed, metrics)
+    v = F.col("value")
+    weekly = long.groupBy("athlete_id", "metric", F.trunc("date", "week").alias("week")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(v).alias("total"),
+        F.count(v).alias("values"),
+        F.min(v).alias("low"),
+        F.max(v).alias("high"),
+        F.max(F.when(v.isNotNull(), F.struct(F.col("date"), v.alias("value")))).alias("latest"),
+    )
+    week_end = F.date_add("week", 6)
+    lo = F.greatest(week_end, F.lit(first))
+    hi = F.least(F.date_add(week_end, 7 * (2 * period_days // 7 - 1)), F.lit(last))
+    fanned = weekly.withColumn(
+        "as_of", F.explode(F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 7 DAYS"))))
+    ).withColumn("is_current", F.col("week") >= F.date_sub("as_of", period_days - 1))
+    cur = F.col("is_current")
+    prev = ~cur
+    stats = (
+        fanned.groupBy("as_of", "athlete_id", "metric")
+        .agg(
+            F.sum(F.when(cur, F.col("rows"))).alias("_current_rows"),
+            F.coalesce(F.sum(F.when(prev, F.col("rows"))), F.lit(0)).alias("_previous_rows"),
+            F.try_divide(F.sum(F.when(cur, F.col("total"))), F.sum(F.when(cur, F.col("values")))).alias("current_avg"),
+            F.try_divide(F.sum(F.when(prev, F.col("total"))), F.sum(F.when(prev, F.col("values")))).alias("previous_avg"),
+            F.min(F.when(cur, F.col("low"))).alias("current_min"),
+            F.min(F.when(prev, F.col("low"))).alias("previous_min"),
+            F.max(F.when(cur, F.col("high"))).alias("current_max"),
+            F.max(F.when(prev, F.col("high"))).alias("previous_max"),
+            F.max(F.when(cur, F.col("latest"))).alias("_latest"),
+            F.coalesce(F.sum(F.when(cur, F.col("values"))), F.lit(0)).alias("current_record_count"),
+            F.coalesce(F.sum(F.when(prev, F.col("values"))), F.lit(0)).alias("_previous_values"),
+        )
+        .where(F.col("_current_rows") > 0)
+    )
+    return _kpi_select(stats, period_days, ("as_of", "athlete_id"))
+
+
+def _backfill_daily(framed: DataFrame, first, last, period_days: int, metrics) -> DataFrame:
+    """Backfill by fanning each daily row out to the Sundays whose periods contain it."""
+    span = 2 * period_days - 1
+    d = F.col("date")
+    lo_sunday = F.next_day(F.date_sub(F.greatest(d, F.lit(first)), 1), "Sun")
     hi = F.least(F.date_add(d, span), F.lit(last))
     sundays = F.when(lo_sunday <= hi, F.sequence(lo_sunday, hi, F.expr("INTERVAL 7 DAYS")))
-    framed = (
-        daily_stats.where(d.between(F.lit(first - dt.timedelta(days=span)), F.lit(last)) & F.lit(not empty))
-        .withColumn("as_of", F.explode(sundays))
-        .withColumn("is_current", d >= F.date_sub(F.col("as_of"), period_days - 1))
+    fanned = framed.withColumn("as_of", F.explode(sundays)).withColumn(
+        "is_current", d >= F.date_sub(F.col("as_of"), period_days - 1)
     )
-    stats = _period_stats(framed, None, period_days, metrics, keys=("as_of", "athlete_id"))
+    stats = _period_stats(fanned, None, period_days, metrics, keys=("as_of", "athlete_id"))
     return _kpi_select(stats, period_days, ("as_of", "athlete_id"))
 
 
