@@ -149,9 +149,7 @@ def append_manual_activities(activities: DataFrame, manual: DataFrame) -> DataFr
 def new_activity_candidates(activities: DataFrame, uploads: DataFrame) -> DataFrame:
     """Flattened uploads with each activity's first arrival, marked with why a row is rejected (or NULL)."""
     flat = flatten_activities(uploads)
-    first_seen = accepted_uploads(uploads).groupBy("activity_id").agg(
-        F.min(F.struct("received_at", "upload_id")).alias("_first")
-    )
+    first_seen = accepted_uploads(uploads).groupBy("activity_id").agg(F.min("received_at").alias("_first"))
     existing_keys = activities.select("athlete_id", "start_time").distinct().withColumn("_taken", F.lit(True))
     existing_ids = activities.select("activity_id").withColumn("_known", F.lit(True))
     c = (

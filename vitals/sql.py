@@ -3,11 +3,13 @@
 Each ``<name>.sql`` file sits beside the operator it restates and is written
 for DuckDB over the same tables, registered as views under their own names.
 The files hold ``{placeholders}`` for the job parameters; ``load_sql`` fills
-them with the defaults of ``vitals.jobs``.
+them with the defaults of ``vitals.jobs``. ``@name@`` stands for another
+statement, used as a subquery.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _ROOT = Path(__file__).resolve().parent
@@ -22,9 +24,15 @@ def load_sql(name: str, **params: str) -> str:
     """The statement ``name`` with its placeholders filled from ``vitals.jobs`` defaults and ``params``."""
     from vitals.jobs import sql_params
 
+    values = sql_params()
+    values.update(params)
+    return _raw(name).format(**values)
+
+
+def _raw(name: str) -> str:
+    """The statement text with every ``@other@`` replaced by that statement in parentheses."""
     matches = list(_ROOT.rglob(f"{name}.sql"))
     if not matches:
         raise KeyError(name)
-    values = sql_params()
-    values.update(params)
-    return matches[0].read_text(encoding="utf-8").format(**values)
+    text = matches[0].read_text(encoding="utf-8")
+    return re.sub(r"@(\w+)@", lambda m: "(\n" + _raw(m.group(1)) + "\n)", text)
