@@ -3,6 +3,9 @@
 from vitals.functions.columns import (
     blank_to_null,
     capped_pct,
+    element_or,
+    field_or,
+    format_count,
     first_present,
     format_duration,
     iso_date,
@@ -28,6 +31,9 @@ from vitals.functions.columns import (
 __all__ = [
     "blank_to_null",
     "capped_pct",
+    "element_or",
+    "field_or",
+    "format_count",
     "first_present",
     "format_duration",
     "iso_date",

@@ -202,3 +202,20 @@ def shortest_number(c: Column | str) -> Column:
     """A double as its shortest decimal text, without a trailing ``.0`` (10.0 -> ``10``)."""
     s = _col(c).cast("string")
     return F.regexp_replace(s, r"\.0$", "")
+
+
+def format_count(c: Column | str) -> Column:
+    """A whole number with thousands separators (12345 -> ``12,345``)."""
+    return F.format_number(_col(c).cast("double"), 0)
+
+
+def element_or(c: Column | str, index: int, default=None) -> Column:
+    """Array element ``index`` (0-based), or ``default`` when the array is NULL or too short."""
+    got = F.get(_col(c), index)
+    return got if default is None else F.coalesce(got, F.lit(default))
+
+
+def field_or(c: Column | str, name: str, default=None) -> Column:
+    """Struct field ``name``, or ``default`` when the struct or the field value is NULL."""
+    got = _col(c).getField(name)
+    return got if default is None else F.coalesce(got, F.lit(default))

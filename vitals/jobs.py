@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from vitals.operators import activities as acts
-from vitals.operators import blood_pressure, bundles, changes, daily, gear, goals, kpis, uploads, workouts
+from vitals.operators import blood_pressure, bundles, changes, daily, gear, goals, kpis, reports, uploads, workouts
 from vitals.plans import refresh
 from vitals.session import new_work_dir, use_utc
 from vitals.sources import csv_staging, json_export
@@ -174,6 +174,13 @@ def run_preferred_gear(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gear.preferred_gear(_t(spark, tables_dir, "gear"))
 
 
+def run_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.health_report(
+        run_daily_summary_latest(spark, tables_dir), _t(spark, tables_dir, "activities"), _t(spark, tables_dir, "devices"),
+        AS_OF_DATE,
+    )
+
+
 def run_quarantine_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads.quarantine_uploads(_t(spark, tables_dir, "activity_uploads"))
 

@@ -29,6 +29,28 @@ MANUAL_DEFAULTS = {
 }
 
 
+def append_records(table: DataFrame, new: DataFrame, defaults: dict | None = None) -> DataFrame:
+    """``table`` plus ``new`` rows, matched by column name; columns ``new`` lacks take ``defaults`` (else NULL)."""
+    filled = new
+    for name, value in (defaults or {}).items():
+        if name in filled.columns:
+            filled = filled.withColumn(name, F.coalesce(F.col(name), F.lit(value)))
+        else:
+            filled = filled.withColumn(name, F.lit(value))
+    typed = filled.select(
+        *[
+            (F.col(f.name) if f.name in filled.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in table.schema.fields
+        ]
+    )
+    return table.unionByName(typed)
+
+
+def delete_records(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """``table`` minus the rows whose key columns (the columns of ``keys``) match a row of ``keys``."""
+    return table.join(keys.distinct(), list(keys.columns), "left_anti")
+
+
 def distinct_edits(edits: DataFrame) -> DataFrame:
     """Edits with exact retries (same ``edit_id``) counted once."""
     return edits.dropDuplicates(["edit_id"])
@@ -192,10 +214,12 @@ def append_new_activities(activities: DataFrame, uploads: DataFrame) -> tuple[Da
 __all__ = [
     "MANUAL_DEFAULTS",
     "append_manual_activities",
+    "append_records",
     "append_new_activities",
     "applicable_edits",
     "apply_gear_changes",
     "delete_activities",
+    "delete_records",
     "distinct_edits",
     "manual_activities",
     "new_activity_candidates",

@@ -96,18 +96,29 @@ def week_to_date(df: DataFrame, as_of, ts_col: str = "start_time") -> DataFrame:
     return df.where(F.col(ts_col).between(F.lit(start), F.lit(end)))
 
 
+def goal_sum(measure: Column, predicate: Column) -> Column:
+    """Sum of ``measure`` over matching rows, NULL measures adding 0; 0 when nothing matches."""
+    return F.coalesce(F.sum(F.when(predicate, F.coalesce(measure.cast("double"), F.lit(0.0)))), F.lit(0.0))
+
+
+def goal_count(predicate: Column) -> Column:
+    """Number of matching rows, as a double."""
+    return F.count_if(predicate).cast("double")
+
+
+def last_recorded(predicate: Column, ts_col: str = "start_time") -> Column:
+    """Latest start time among matching rows, NULL when none match."""
+    return F.max(F.when(predicate, F.col(ts_col)))
+
+
 def _goal_aggs(goals: Sequence[Goal], window: Column) -> list[Column]:
     """Progress and last contributing start of every goal, as conditional aggregates."""
     aggs = []
     for i, g in enumerate(goals):
         hit = window & g.matches()
-        if g.measure is None:
-            progress = F.count_if(hit).cast("double")
-        else:
-            progress = F.coalesce(F.sum(F.when(hit, F.coalesce(g.measure().cast("double"), F.lit(0.0)))), F.lit(0.0))
-        rec = window & (g.records or g.matches)()
+        progress = goal_count(hit) if g.measure is None else goal_sum(g.measure(), hit)
         aggs.append(progress.alias(f"_p{i}"))
-        aggs.append(F.max(F.when(rec, F.col("start_time"))).alias(f"_l{i}"))
+        aggs.append(last_recorded(window & (g.records or g.matches)()).alias(f"_l{i}"))
     return aggs
 
 
@@ -239,6 +250,9 @@ __all__ = [
     "DEFAULT_GOALS",
     "Goal",
     "as_timestamp",
+    "goal_count",
+    "goal_sum",
+    "last_recorded",
     "goal_status",
     "history_status",
     "match_activities",

@@ -378,3 +378,44 @@ __all__ = [
     "trailing_window",
     "unpivot_metrics",
 ]
+
+
+def period_stats(long: DataFrame) -> DataFrame:
+    """Average, minimum, maximum, latest reading and coverage per athlete, metric and ``period``.
+
+    ``long`` is ``label_period`` over ``unpivot_metrics`` rows. This is the
+    long form of the two periods; ``health_kpis`` computes the same numbers
+    in a single aggregate without splitting them into rows.
+    """
+    v = F.col("value")
+    return long.groupBy("athlete_id", "metric", "period").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(v).alias("avg"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
+        F.max(F.when(v.isNotNull(), F.struct(F.col("date"), v.alias("value")))).alias("latest"),
+        F.count(v).alias("record_count"),
+    )
+
+
+def compare_periods(stats: DataFrame, days: int = 42) -> DataFrame:
+    """The current period of each athlete and metric left-joined to its previous one, as in ``health_kpis``."""
+    cur = stats.where(F.col("period") == "Current").alias("c")
+    prev = stats.where(F.col("period") == "Previous").alias("p")
+    joined = cur.join(prev, ["athlete_id", "metric"], "left")
+    flat = joined.select(
+        "athlete_id",
+        "metric",
+        F.col("c.rows").alias("_current_rows"),
+        F.coalesce(F.col("p.rows"), F.lit(0)).alias("_previous_rows"),
+        F.col("c.avg").alias("current_avg"),
+        F.col("p.avg").alias("previous_avg"),
+        F.col("c.min").alias("current_min"),
+        F.col("p.min").alias("previous_min"),
+        F.col("c.max").alias("current_max"),
+        F.col("p.max").alias("previous_max"),
+        F.col("c.latest").alias("_latest"),
+        F.col("c.record_count").alias("current_record_count"),
+        F.coalesce(F.col("p.record_count"), F.lit(0)).alias("_previous_values"),
+    )
+    return _kpi_select(flat, days, ("athlete_id",))
