@@ -127,11 +127,22 @@ def week_progress(activities: DataFrame, as_of, goals: Sequence[Goal] = DEFAULT_
 
     progress sums or counts the matching rows from Monday 00:00 to ``as_of``;
     percentage is progress / target at four decimals, not capped.
+
+    The roster is one pruned column of the whole table (a distinct with
+    map-side partial aggregation); the goals read only the week's rows, whose
+    time bounds reach the Parquet scan. Idle athletes get zeros from the
+    left join.
     """
-    end = as_timestamp(as_of)
-    start = dt.datetime.combine(monday_of(end), dt.time())
-    in_week = F.col("start_time").between(F.lit(start), F.lit(end))
-    totals = activities.groupBy("athlete_id").agg(*_goal_aggs(goals, in_week))
+    roster = activities.select("athlete_id").distinct()
+    week = week_to_date(activities, as_of).groupBy("athlete_id").agg(*_goal_aggs(goals, F.lit(True)))
+    totals = roster.join(week, "athlete_id", "left").select(
+        "athlete_id",
+        *[
+            F.coalesce(F.col(f"_p{i}"), F.lit(0.0)).alias(f"_p{i}") if k == "p" else F.col(f"_l{i}")
+            for i in range(len(goals))
+            for k in ("p", "l")
+        ],
+    )
     return stack_goals(totals, goals, ("athlete_id",))
 
 
