@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitals.functions import (
     round_half_even_whole,
@@ -39,9 +40,18 @@ def daily_summary_latest(daily_summary: DataFrame) -> DataFrame:
     applying it again (or to the input plus its own output) changes nothing.
     """
     others = [c for c in daily_summary.columns if c not in ("athlete_id", "date", "synced_at")]
-    latest = daily_summary.groupBy("athlete_id", "date").agg(
-        F.max(F.struct("synced_at", *others)).alias("_s")
+    fixed_width = all(
+        isinstance(daily_summary.schema[c].dataType, (T.NumericType, T.BooleanType, T.DateType, T.TimestampType))
+        for c in others
     )
+    if fixed_width:
+        # One max_by per column keeps every aggregation buffer fixed-width, so Spark uses a hash
+        # aggregate; tied syncs are exact copies, so the columns stay from one row.
+        latest = daily_summary.groupBy("athlete_id", "date").agg(
+            F.max("synced_at").alias("synced_at"), *[F.max_by(c, "synced_at").alias(c) for c in others]
+        )
+        return latest.select("athlete_id", "date", "synced_at", *others)
+    latest = daily_summary.groupBy("athlete_id", "date").agg(F.max(F.struct("synced_at", *others)).alias("_s"))
     return latest.select("athlete_id", "date", *[F.col(f"_s.{c}").alias(c) for c in ["synced_at", *others]])
 
 
@@ -50,43 +60,58 @@ def merge_latest_syncs(current: DataFrame, incoming: DataFrame) -> DataFrame:
     return daily_summary_latest(current.unionByName(incoming, allowMissingColumns=True))
 
 
-def daily_totals(latest: DataFrame) -> DataFrame:
-    """Steps, total and active calories (NULL as 0) and distance in km at two decimals."""
-    return latest.select(
-        "athlete_id",
-        "date",
-        zero_if_missing("steps").cast("bigint").alias("steps"),
-        F.coalesce(F.col("calories"), F.lit(0.0)).alias("calories"),
-        F.coalesce(F.col("active_calories"), F.lit(0.0)).alias("active_calories"),
-        to_km("distance_m").alias("distance_km"),
-    )
+def _totals_columns() -> dict[str, F.Column]:
+    return {
+        "steps": zero_if_missing("steps").cast("bigint"),
+        "calories": F.coalesce(F.col("calories"), F.lit(0.0)),
+        "active_calories": F.coalesce(F.col("active_calories"), F.lit(0.0)),
+        "distance_km": to_km("distance_m"),
+    }
 
 
-def wellness_metrics(latest: DataFrame) -> DataFrame:
-    """Sleep and deep-sleep hours at one decimal (0 when missing), heart rate and stress as they are."""
-    return latest.select(
-        "athlete_id",
-        "date",
-        to_hours("sleep_s").alias("sleep_hours"),
-        to_hours("deep_sleep_s").alias("deep_sleep_hours"),
-        "resting_heart_rate",
-        "max_heart_rate",
-        "average_stress",
-        "max_stress",
-    )
+def _wellness_columns() -> dict[str, F.Column]:
+    return {
+        "sleep_hours": to_hours("sleep_s"),
+        "deep_sleep_hours": to_hours("deep_sleep_s"),
+        "resting_heart_rate": F.col("resting_heart_rate"),
+        "max_heart_rate": F.col("max_heart_rate"),
+        "average_stress": F.col("average_stress"),
+        "max_stress": F.col("max_stress"),
+    }
 
 
-def step_progress(latest: DataFrame, default_goal: int = DEFAULT_STEP_GOAL) -> DataFrame:
-    """Whole percentage of the step goal (halves to even; 0 for a zero goal) and an activity band."""
+def _step_columns(default_goal: int) -> dict[str, F.Column]:
     steps = zero_if_missing("steps").cast("bigint")
     goal = F.coalesce(F.col("step_goal"), F.lit(default_goal)).cast("bigint")
     pct = F.when(goal == 0, F.lit(0).cast("bigint")).otherwise(
         round_half_even_whole(steps.cast("double") / goal.cast("double") * F.lit(100.0))
     )
     band = F.when(steps < LOW_STEPS, F.lit("low")).when(steps > HIGH_STEPS, F.lit("high")).otherwise(F.lit("mid"))
-    return latest.select(
-        "athlete_id", "date", steps.alias("steps"), goal.alias("goal"), pct.alias("goal_pct"), band.alias("band")
-    )
+    return {"steps": steps, "goal": goal, "goal_pct": pct, "band": band}
+
+
+def _select(latest: DataFrame, columns: dict[str, F.Column]) -> DataFrame:
+    return latest.select("athlete_id", "date", *[c.alias(n) for n, c in columns.items()])
+
+
+def daily_totals(latest: DataFrame) -> DataFrame:
+    """Steps, total and active calories (NULL as 0) and distance in km at two decimals."""
+    return _select(latest, _totals_columns())
+
+
+def wellness_metrics(latest: DataFrame) -> DataFrame:
+    """Sleep and deep-sleep hours at one decimal (0 when missing), heart rate and stress as they are."""
+    return _select(latest, _wellness_columns())
+
+
+def step_progress(latest: DataFrame, default_goal: int = DEFAULT_STEP_GOAL) -> DataFrame:
+    """Whole percentage of the step goal (halves to even; 0 for a zero goal) and an activity band."""
+    return _select(latest, _step_columns(default_goal))
+
+
+def daily_report(latest: DataFrame, default_goal: int = DEFAULT_STEP_GOAL) -> DataFrame:
+    """The report's daily numbers in one projection: totals, wellness and step progress per athlete and day."""
+    return _select(latest, {**_totals_columns(), **_wellness_columns(), **_step_columns(default_goal)})
 
 
 def hydration_progress(latest: DataFrame) -> DataFrame:
@@ -181,6 +206,7 @@ def latest_body_battery(latest: DataFrame, as_of) -> DataFrame:
 __all__ = [
     "daily_step_series",
     "daily_summary_latest",
+    "daily_report",
     "daily_totals",
     "date_spine",
     "hydration_progress",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from vitals.functions import format_count
 from vitals.operators.activities import activity_summary, device_label
-from vitals.operators.daily import daily_totals, step_progress, wellness_metrics
+from vitals.operators.daily import daily_report
 from vitals.operators.goals import as_timestamp
 from vitals.operators.kpis import as_date
 from vitals.sources.snapshots import VIEW_ORDER
@@ -69,10 +69,7 @@ def health_report(latest: DataFrame, activities: DataFrame, devices: DataFrame,
     """One nested report row per athlete known to any source, at ``as_of``."""
     end = as_date(as_of)
     start = end - dt.timedelta(days=REPORT_DAYS - 1)
-    totals = daily_totals(latest)
-    wellness = wellness_metrics(latest)
-    steps = step_progress(latest).select("athlete_id", "date", "goal", "goal_pct", "band")
-    day = totals.join(wellness, ["athlete_id", "date"]).join(steps, ["athlete_id", "date"])
+    day = daily_report(latest)
     today = day.where(F.col("date") == F.lit(end)).select(
         "athlete_id",
         F.struct(

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from vitals.operators.goals import as_timestamp, week_history, week_progress
 from vitals.operators.kpis import as_date, health_kpis
-from vitals.session import read_marker, write_marker
+from vitals.session import for_each_table, read_marker, write_marker
 from vitals.sources.json_export import JSON_OPTIONS
 from vitals.sources.snapshots import document_summary, pack_documents, replace_documents
 
@@ -77,8 +77,9 @@ def publish_snapshots(
 
     Returns one summary row per written document (athlete, view, element count, update time).
     """
-    summaries = []
-    for name, view in views.items():
+
+    def publish(item: tuple[str, DataFrame]) -> DataFrame:
+        name, view = item
         new = pack_documents(view, name, updated_at)
         prev = None
         if previous_label is not None and previous_label != label:
@@ -87,7 +88,9 @@ def publish_snapshots(
         path = snapshot_path(root, name, label)
         docs.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
         written = spark.read.schema(new.schema).options(**JSON_OPTIONS).json(path)
-        summaries.append(document_summary(written))
+        return document_summary(written)
+
+    summaries = for_each_table(publish, views.items())
     out = summaries[0]
     for s in summaries[1:]:
         out = out.unionByName(s)
@@ -122,13 +125,17 @@ def refresh_run(
     loaded: list[tuple[str, int]] = []
     if staged:
         tables_dir = f"{run_dir}/tables"
-        for name, df in staged.items():
+
+        def load(item: tuple[str, DataFrame]) -> tuple[str, int]:
+            name, df = item
             obs = Observation(f"load_{name}_{uuid.uuid4().hex}")
             try:
                 df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{tables_dir}/{name}")
-                loaded.append((name, int(obs.get["rows"])))
             except Exception as exc:
                 raise LoadFailed(f"loading {name} failed; run {label} is not published") from exc
+            return name, int(obs.get["rows"])
+
+        loaded = for_each_table(load, staged.items())
     else:
         if previous is None:
             log.warning("no staged tables and no previous run: nothing to publish")

@@ -102,3 +102,25 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
 
 def env_flag(name: str) -> bool:
     return os.environ.get(name, "").lower() in ("1", "true", "yes")
+
+
+def for_each_table(work, items, max_workers: int = 4) -> list:
+    """Run ``work(item)`` for independent tables as concurrent Spark jobs; results in input order.
+
+    Spark schedules jobs submitted from several driver threads side by side,
+    so small tables share the executors instead of waiting in line. The first
+    failure is raised after pending work is cancelled.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    items = list(items)
+    if len(items) <= 1 or max_workers <= 1:
+        return [work(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(items))) as pool:
+        futures = [pool.submit(work, i) for i in items]
+        try:
+            return [f.result() for f in futures]
+        except BaseException:
+            for f in futures:
+                f.cancel()
+            raise

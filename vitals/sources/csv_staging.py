@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitals.session import list_files
+from vitals.session import for_each_table, list_files
 
 log = logging.getLogger(__name__)
 
@@ -49,14 +49,16 @@ def csv_ready(df: DataFrame) -> DataFrame:
 
 def export_staging_csv(tables: dict[str, DataFrame], staging_dir: str) -> list[tuple[str, int]]:
     """Write every table to ``<staging_dir>/<table>.csv``; return ``(table, rows written)`` pairs."""
-    out = []
-    for name, df in tables.items():
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = item
         obs = Observation(f"csv_{name}_{uuid.uuid4().hex}")
         csv_ready(df).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(
             **CSV_OPTIONS
         ).csv(f"{staging_dir.rstrip('/')}/{name}.csv")
-        out.append((name, int(obs.get["rows"])))
-    return out
+        return name, int(obs.get["rows"])
+
+    return for_each_table(write, tables.items())
 
 
 def normalize_names(names: list[str]) -> list[str]:
@@ -127,12 +129,12 @@ def ingest_csv_dir(
     if not stems:
         log.warning("no staged CSV files in %s", staging_dir)
         return []
-    out = []
-    for stem in stems:
+
+    def one(stem: str) -> tuple[str, int, list[str]]:
         df = read_csv(spark, f"{staging_dir.rstrip('/')}/{stem}.csv")
-        rows = load(stem, df)
-        out.append((stem, rows, list(df.columns)))
-    return out
+        return stem, load(stem, df), list(df.columns)
+
+    return for_each_table(one, stems)
 
 
 __all__ = [
