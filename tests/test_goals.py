@@ -83,3 +83,14 @@ def test_history_status_headline_only_on_newest_week(activities):
     assert by_week[dt.date(2024, 1, 8)]["headline_pct"] == 54
     assert by_week[dt.date(2024, 1, 1)]["headline_pct"] is None
     assert by_week[dt.date(2024, 1, 8)]["sauna_bar"] == 100.0
+
+
+def test_include_future_counts_rows_after_as_of(spark, activities):
+    later = spark.createDataFrame([(1, 99, T(2030, 1, 1), "Run", "strength_training", 10.0, 60)], SCHEMA)
+    both = activities.unionByName(later)
+    bounded = {r["goal_name"]: r["progress"] for r in week_progress(both, AS_OF).where("athlete_id = 1").collect()}
+    open_ended = {
+        r["goal_name"]: r["progress"] for r in week_progress(both, AS_OF, include_future=True).where("athlete_id = 1").collect()
+    }
+    assert bounded["Strength"] == 1.0 and open_ended["Strength"] == 2.0
+    assert open_ended["Cardio"] == bounded["Cardio"] + 60

@@ -136,3 +136,12 @@ def test_no_staged_tables_publishes_from_the_previous_run(spark, acts, scratch,
     assert refresh.refresh_run(spark, {}, root, TS(2024, 1, 11, 12), TS(2024, 1, 11)) == []
     assert "publishing from the tables of run" in caplog.text
     assert refresh.current_run(spark, root)[0] == refresh.run_label(TS(2024, 1, 11))
+
+
+def test_loaded_tables_and_views_are_queryable_by_name(spark, acts):
+    refresh.register_views(spark, {"activities": acts, "daily_stats": _daily(spark)}, TS(2024, 1, 10, 12))
+    assert spark.sql("SELECT count(*) AS n FROM activities").collect()[0]["n"] == 5
+    goals = spark.sql("SELECT DISTINCT goal_name FROM week_progress ORDER BY goal_name").collect()
+    assert [r["goal_name"] for r in goals] == ["Cardio", "Flexibility", "Sauna", "Strength"]
+    assert spark.sql("SELECT * FROM health_kpis WHERE athlete_id = 10").count() == 6
+    assert spark.sql("SELECT * FROM week_history").count() > 0

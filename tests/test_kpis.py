@@ -139,3 +139,11 @@ def test_backfill_with_partial_weeks_matches_daily_evaluations(daily):
         one = health_kpis(daily, sunday, period_days=10).collect()
         got = back.where(back.as_of == sunday).drop("as_of").collect()
         assert sorted(map(tuple, one), key=str) == sorted(map(tuple, got), key=str)
+
+
+def test_include_future_counts_later_rows_as_current(spark, daily):
+    later = spark.createDataFrame([(1, D(2037, 5, 1), 60.0, None, None, None, None, None)], SCHEMA)
+    both = daily.unionByName(later)
+    vo2 = _by_metric(health_kpis(both, AS_OF, include_future=True), 1)["VO2 Max"]
+    assert vo2["current_max"] == 60.0 and vo2["current_latest_date"] == D(2037, 5, 1)
+    assert _by_metric(health_kpis(both, AS_OF), 1)["VO2 Max"]["current_max"] == 46.0

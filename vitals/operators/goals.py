@@ -89,10 +89,13 @@ def monday_of(value) -> dt.date:
     return d - dt.timedelta(days=d.weekday())
 
 
-def week_to_date(df: DataFrame, as_of, ts_col: str = "start_time") -> DataFrame:
-    """Rows from Monday 00:00 of ``as_of``'s week up to ``as_of``, both included."""
+def week_to_date(df: DataFrame, as_of, ts_col: str = "start_time", include_future: bool = False) -> DataFrame:
+    """Rows from Monday 00:00 of ``as_of``'s week up to ``as_of``, both included (no upper bound
+    with ``include_future``)."""
     end = as_timestamp(as_of)
     start = dt.datetime.combine(monday_of(end), dt.time())
+    if include_future:
+        return df.where(F.col(ts_col) >= F.lit(start))
     return df.where(F.col(ts_col).between(F.lit(start), F.lit(end)))
 
 
@@ -122,7 +125,9 @@ def _goal_aggs(goals: Sequence[Goal], window: Column) -> list[Column]:
     return aggs
 
 
-def week_progress(activities: DataFrame, as_of, goals: Sequence[Goal] = DEFAULT_GOALS) -> DataFrame:
+def week_progress(
+    activities: DataFrame, as_of, goals: Sequence[Goal] = DEFAULT_GOALS, include_future: bool = False
+) -> DataFrame:
     """Four rows per athlete in ``activities`` (one per goal), even when idle this week.
 
     progress sums or counts the matching rows from Monday 00:00 to ``as_of``;
@@ -134,7 +139,7 @@ def week_progress(activities: DataFrame, as_of, goals: Sequence[Goal] = DEFAULT_
     left join.
     """
     roster = activities.select("athlete_id").distinct()
-    week = week_to_date(activities, as_of).groupBy("athlete_id").agg(*_goal_aggs(goals, F.lit(True)))
+    week = week_to_date(activities, as_of, include_future=include_future).groupBy("athlete_id").agg(*_goal_aggs(goals, F.lit(True)))
     totals = roster.join(week, "athlete_id", "left").select(
         "athlete_id",
         *[

@@ -106,6 +106,7 @@ def _period_stats(
     metrics: Sequence[tuple[str, str]],
     recent_days: int | None = None,
     keys: Sequence[str] = ("athlete_id",),
+    include_future: bool = False,
 ) -> DataFrame:
     """One row per key and metric with both periods' statistics, unrounded.
 
@@ -116,9 +117,11 @@ def _period_stats(
     if "is_current" not in daily_stats.columns:
         end = as_date(as_of)
         cur_start = end - dt.timedelta(days=days - 1)
-        framed = trailing_window(daily_stats, end, 2 * days).withColumn(
-            "is_current", F.col("date") >= F.lit(cur_start)
-        )
+        if include_future:
+            framed = daily_stats.where(F.col("date") >= F.lit(end - dt.timedelta(days=2 * days - 1)))
+        else:
+            framed = trailing_window(daily_stats, end, 2 * days)
+        framed = framed.withColumn("is_current", F.col("date") >= F.lit(cur_start))
         if recent_days is not None:
             framed = framed.withColumn("is_recent", F.col("date") >= F.lit(end - dt.timedelta(days=recent_days - 1)))
     else:
@@ -175,7 +178,11 @@ def _kpi_select(stats: DataFrame, days: int, keys: Sequence[str]) -> DataFrame:
 
 
 def health_kpis(
-    daily_stats: DataFrame, as_of, period_days: int = 42, metrics: Sequence[tuple[str, str]] = METRICS
+    daily_stats: DataFrame,
+    as_of,
+    period_days: int = 42,
+    metrics: Sequence[tuple[str, str]] = METRICS,
+    include_future: bool = False,
 ) -> DataFrame:
     """Per athlete and metric: average, minimum and maximum of the last ``period_days`` days against
     the ``period_days`` before, their % change, the latest reading and coverage.
@@ -183,9 +190,11 @@ def health_kpis(
     An athlete appears only with a row in the current period. NULL readings
     are ignored by the statistics; a period without rows gives NULL counts,
     one with only NULL readings gives 0. Doubles are rounded half up to two
-    decimals after the % changes are taken on unrounded values.
+    decimals after the % changes are taken on unrounded values. Rows dated
+    after ``as_of`` are ignored unless ``include_future``, which counts them
+    in the current period as a view without an upper bound does.
     """
-    stats = _period_stats(daily_stats, as_of, period_days, metrics)
+    stats = _period_stats(daily_stats, as_of, period_days, metrics, include_future=include_future)
     return _kpi_select(stats, period_days, ("athlete_id",))
 
 
@@ -195,10 +204,13 @@ def kpi_dashboard(
     period_days: int = 42,
     recent_days: int = 7,
     metrics: Sequence[tuple[str, str]] = METRICS,
+    include_future: bool = False,
 ) -> DataFrame:
     """The dashboard's three comparisons per athlete and metric: six weeks against the six before,
     the last seven days against six weeks, and the latest reading against six weeks."""
-    stats = _period_stats(daily_stats, as_of, period_days, metrics, recent_days=recent_days)
+    stats = _period_stats(
+        daily_stats, as_of, period_days, metrics, recent_days=recent_days, include_future=include_future
+    )
     latest = F.col("_latest.value")
     return stats.select(
         "athlete_id",
