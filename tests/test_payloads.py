@@ -146,3 +146,10 @@ def test_blood_pressure_keeps_complete_readings_from_the_latest_fetch(spark):
     assert set(out) == {5, 7}
     assert out[5]["label"] == "121/81 at 2024-03-01T07:25:26.0" and out[5]["measured_at"] == TS(2024, 3, 1, 7, 25, 26)
     assert out[7]["label"] == "130/85" and out[7]["date"] == d and out[7]["measured_at"] is None
+
+
+def test_out_of_range_numbers_do_not_fail_the_job(spark):
+    # A hostile payload made up for the test: numbers far outside any real range.
+    rows = [_upload(1, TS(2024, 1, 1), _activity(10, vigorousIntensityMinutes=1e20, moderateIntensityMinutes=-3.0))]
+    row = flatten_activities(spark.createDataFrame(rows, UPLOADS)).collect()[0]
+    assert row["vigorous_minutes"] is None and row["moderate_minutes"] == -3

@@ -31,12 +31,12 @@ def round_half_up(c: Column | str, digits: int) -> Column:
 def round_half_up_whole(c: Column | str) -> Column:
     """Round half away from zero to a whole number, as a bigint."""
     x = _col(c).cast("double")
-    return (F.signum(x) * F.floor(F.abs(x) + F.lit(0.5 + 1e-9))).cast("bigint")
+    return (F.signum(x) * F.floor(F.abs(x) + F.lit(0.5 + 1e-9))).try_cast("bigint")
 
 
 def round_half_even_whole(c: Column | str) -> Column:
     """Round half to even to a whole number, as a bigint."""
-    return F.bround(_col(c).cast("double"), 0).cast("bigint")
+    return F.bround(_col(c).cast("double"), 0).try_cast("bigint")
 
 
 def safe_divide(a: Column | str, b: Column | str) -> Column:

@@ -116,7 +116,7 @@ def daily_report(latest: DataFrame, default_goal: int = DEFAULT_STEP_GOAL) -> Da
 
 def hydration_progress(latest: DataFrame) -> DataFrame:
     """Days with water intake: whole ml, and the whole % of a positive goal or else 240 ml cups."""
-    intake = F.col("hydration_ml").cast("bigint")
+    intake = F.col("hydration_ml").try_cast("bigint")
     goal = F.col("hydration_goal_ml")
     has_goal = goal.isNotNull() & (goal > 0)
     return latest.where(F.col("hydration_ml").isNotNull() & (F.col("hydration_ml") != 0)).select(

@@ -81,7 +81,7 @@ def integer_text(c: Column) -> Column:
 def whole_number(c: Column) -> Column:
     """A number given as text, as bigint when it is whole (12 or 12.0), else NULL."""
     d = F.trim(c).try_cast("double")
-    return F.when(d.isNotNull() & (d == F.floor(d)), d.cast("bigint"))
+    return F.when(d.isNotNull() & (d == F.round(d, 0)), d.try_cast("bigint"))
 
 
 def local_start(c: Column) -> Column:
