@@ -145,3 +145,32 @@ def test_loaded_tables_and_views_are_queryable_by_name(spark, acts):
     assert [r["goal_name"] for r in goals] == ["Cardio", "Flexibility", "Sauna", "Strength"]
     assert spark.sql("SELECT * FROM health_kpis WHERE athlete_id = 10").count() == 6
     assert spark.sql("SELECT * FROM week_history").count() > 0
+
+
+def test_month_partitions_are_pruned_and_results_unchanged(spark, scratch):
+    from tests.test_kpis import ROWS, SCHEMA
+
+    from vitals.operators.kpis import health_kpis
+    from vitals.sources.layout import with_month
+
+    daily = spark.createDataFrame(ROWS, SCHEMA)
+    with_month(daily, "date").write.partitionBy("month").parquet(f"{scratch}/daily")
+    stored = spark.read.parquet(f"{scratch}/daily")
+    as_of = dt.date(2024, 3, 31)
+    view = health_kpis(stored, as_of)
+    plan = view._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan and "2024-01" in plan
+    assert sorted(map(tuple, view.collect()), key=str) == sorted(map(tuple, health_kpis(daily, as_of).collect()), key=str)
+
+
+def test_refresh_with_month_partitions_publishes_the_same_documents(spark, acts, scratch):
+    as_of, at = TS(2024, 1, 10, 12), TS(2024, 1, 10, 12, 5)
+    staged = {"activities": acts, "daily_stats": _daily(spark)}
+    plain = refresh.refresh_run(spark, staged, f"{scratch}/plain", as_of, at)
+    parted = refresh.refresh_run(spark, staged, f"{scratch}/parted", as_of, at, partition_facts=True)
+    assert plain == parted
+    label = refresh.run_label(at)
+    for view in refresh.VIEWS:
+        a = spark.read.json(refresh.snapshot_path(f"{scratch}/plain", view, label)).drop("updated_at")
+        b = spark.read.json(refresh.snapshot_path(f"{scratch}/parted", view, label)).drop("updated_at")
+        assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from vitals.functions import to_km, to_minutes
 from vitals.operators.goals import as_timestamp
 from vitals.operators.kpis import as_date
+from vitals.sources.layout import prune_months
 
 ACTIVITY_COLUMNS = (
     "activity_id",
@@ -84,11 +85,8 @@ def activity_stats_by_parent_type(
     """Count, total duration and distance per athlete, parent type and day (or the whole range)."""
     if grain not in ("day", "range"):
         raise ValueError("grain is 'day' or 'range'")
-    s, e = as_date(start), as_date(end)
-    inside = activities.where(
-        (F.col("start_time") >= F.lit(dt.datetime.combine(s, dt.time())))
-        & (F.col("start_time") < F.lit(dt.datetime.combine(e + dt.timedelta(days=1), dt.time())))
-    )
+    inside = between_dates(activities, start, end)
+    s = as_date(start)
     types = resolved_types(activity_types).select("type_key", "parent_type_key")
     a = inside.select(
         "athlete_id", "start_time", "duration_s", "distance_m", F.lower("activity_type").alias("_key")
@@ -118,7 +116,7 @@ def _newest_first() -> Window:
 def recent_activities(activities: DataFrame, as_of, offset: int = 0, limit: int = 100) -> DataFrame:
     """One page of each athlete's activities up to ``as_of``, newest first (ranks offset+1 to offset+limit)."""
     end = as_timestamp(as_of)
-    ranked = activities.where(F.col("start_time") <= F.lit(end)).select(
+    ranked = prune_months(activities, None, end).where(F.col("start_time") <= F.lit(end)).select(
         "athlete_id", "activity_id", "start_time", "activity_name", "activity_type",
         F.row_number().over(_newest_first()).alias("rank"),
     )
@@ -132,7 +130,8 @@ def latest_activity(activities: DataFrame, as_of) -> DataFrame:
     """Each athlete's most recent activity at or before ``as_of`` (ties to the larger id)."""
     end = as_timestamp(as_of)
     best = (
-        activities.where(F.col("start_time") <= F.lit(end))
+        prune_months(activities, None, end)
+        .where(F.col("start_time") <= F.lit(end))
         .groupBy("athlete_id")
         .agg(F.max(F.struct("start_time", "activity_id", "activity_name", "activity_type")).alias("_a"))
     )
@@ -146,7 +145,7 @@ def latest_strength_session(activities: DataFrame, as_of, lookback: int = 20) ->
     hold none gets no row even when older rows would qualify.
     """
     end = as_timestamp(as_of)
-    ranked = activities.where(F.col("start_time") <= F.lit(end)).select(
+    ranked = prune_months(activities, None, end).where(F.col("start_time") <= F.lit(end)).select(
         "athlete_id", "activity_id", "start_time", "activity_type", F.row_number().over(_newest_first()).alias("_rank")
     )
     recent = ranked.where(F.col("_rank") <= lookback)
@@ -210,7 +209,7 @@ def last_used_device(devices: DataFrame) -> DataFrame:
 def between_dates(df: DataFrame, start, end, ts_col: str = "start_time") -> DataFrame:
     """Rows whose timestamp falls on a day from ``start`` to ``end`` inclusive."""
     s, e = as_date(start), as_date(end)
-    return df.where(
+    return prune_months(df, s, e).where(
         (F.col(ts_col) >= F.lit(dt.datetime.combine(s, dt.time())))
         & (F.col(ts_col) < F.lit(dt.datetime.combine(e + dt.timedelta(days=1), dt.time())))
     )

@@ -24,6 +24,7 @@ from vitals.functions import (
     zero_if_missing,
 )
 from vitals.operators.kpis import as_date
+from vitals.sources.layout import prune_months, without_month
 
 DEFAULT_STEP_GOAL = 10000
 # Step bands: fewer than 5,000 steps is low, more than 15,000 is high.
@@ -39,6 +40,7 @@ def daily_summary_latest(daily_summary: DataFrame) -> DataFrame:
     Rows tied on ``synced_at`` are exact copies, so the choice is unique, and
     applying it again (or to the input plus its own output) changes nothing.
     """
+    daily_summary = without_month(daily_summary)
     others = [c for c in daily_summary.columns if c not in ("athlete_id", "date", "synced_at")]
     fixed_width = all(
         isinstance(daily_summary.schema[c].dataType, (T.NumericType, T.BooleanType, T.DateType, T.TimestampType))
@@ -167,7 +169,7 @@ def weekly_rollup(latest: DataFrame, activities: DataFrame, as_of, weeks: int =
     )
     act_date = F.to_date("start_time")
     acts = (
-        activities.where(
+        prune_months(activities, first, end).where(
             (F.col("start_time") >= F.lit(dt.datetime.combine(first, dt.time())))
             & (F.col("start_time") < F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())))
         )

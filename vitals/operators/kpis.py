@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitals.functions import pct_change, round_half_up
+from vitals.sources.layout import prune_months
 
 # Dashboard metric labels and the daily_stats column each one reads, in display order.
 METRICS: tuple[tuple[str, str], ...] = (
@@ -66,7 +67,7 @@ def trailing_window(df: DataFrame, as_of, days: int, date_col: str = "date") ->
     """Rows dated within the ``days`` days ending at ``as_of``, both ends included."""
     end = as_date(as_of)
     start = end - dt.timedelta(days=days - 1)
-    return df.where(F.col(date_col).between(F.lit(start), F.lit(end)))
+    return prune_months(df, start, end).where(F.col(date_col).between(F.lit(start), F.lit(end)))
 
 
 def label_period(df: DataFrame, as_of, days: int = 42, date_col: str = "date") -> DataFrame:
@@ -118,7 +119,8 @@ def _period_stats(
         end = as_date(as_of)
         cur_start = end - dt.timedelta(days=days - 1)
         if include_future:
-            framed = daily_stats.where(F.col("date") >= F.lit(end - dt.timedelta(days=2 * days - 1)))
+            first_day = end - dt.timedelta(days=2 * days - 1)
+            framed = prune_months(daily_stats, first_day, None).where(F.col("date") >= F.lit(first_day))
         else:
             framed = trailing_window(daily_stats, end, 2 * days)
         framed = framed.withColumn("is_current", F.col("date") >= F.lit(cur_start))
@@ -251,7 +253,9 @@ def health_kpis_backfill(
     empty = first > last
     span = 2 * period_days - 1
     d = F.col("date")
-    framed = daily_stats.where(d.between(F.lit(first - dt.timedelta(days=span)), F.lit(last)) & F.lit(not empty))
+    framed = prune_months(daily_stats, first - dt.timedelta(days=span), last).where(
+        d.between(F.lit(first - dt.timedelta(days=span)), F.lit(last)) & F.lit(not empty)
+    )
     if period_days % 7:
         return _backfill_daily(framed, first, last, period_days, metrics)
     long = unpivot_metrics(framed, metrics)

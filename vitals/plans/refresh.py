@@ -26,6 +26,7 @@ from vitals.operators.goals import as_timestamp, week_history, week_progress
 from vitals.operators.kpis import as_date, health_kpis
 from vitals.session import for_each_table, read_marker, write_marker
 from vitals.sources.json_export import JSON_OPTIONS
+from vitals.sources.layout import MONTH_SOURCES, PARTITION_COLUMN, with_month
 from vitals.sources.snapshots import document_summary, pack_documents, replace_documents
 
 log = logging.getLogger(__name__)
@@ -112,12 +113,16 @@ def refresh_run(
     root: str,
     as_of,
     updated_at: dt.datetime,
+    partition_facts: bool = False,
 ) -> list[tuple[str, int]]:
     """Load, evaluate, publish and mark complete; return ``(table, rows written)`` per loaded table.
 
     A table that fails to load raises ``LoadFailed``: nothing is published
     and the previous complete run stays current. With no staged tables the
-    run logs a warning and publishes from the previous run's tables.
+    run logs a warning and publishes from the previous run's tables. With
+    ``partition_facts`` the fact tables are stored partitioned by month (a
+    ``month`` column is added), so date-bounded views read only the months
+    they need; use it for large histories.
     """
     label = run_label(updated_at)
     run_dir = f"{root.rstrip('/')}/runs/{label}"
@@ -130,7 +135,12 @@ def refresh_run(
             name, df = item
             obs = Observation(f"load_{name}_{uuid.uuid4().hex}")
             try:
-                df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{tables_dir}/{name}")
+                writer = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+                if partition_facts and name in MONTH_SOURCES:
+                    writer = with_month(writer, MONTH_SOURCES[name]).write.partitionBy(PARTITION_COLUMN)
+                else:
+                    writer = writer.write
+                writer.mode("overwrite").parquet(f"{tables_dir}/{name}")
             except Exception as exc:
                 raise LoadFailed(f"loading {name} failed; run {label} is not published") from exc
             return name, int(obs.get["rows"])
