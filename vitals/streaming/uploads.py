@@ -2,10 +2,11 @@
 
 The state holds, per identity ``(athlete_id, start_time)``, the earliest
 accepted upload carrying it (by ``received_at``, then ``upload_id``) with its
-parsed activity row. After every micro-batch the activities table is
-rewritten as a new version: the base table unchanged plus every state row
-whose identity and id are not already stored, an id claimed by two
-identities going to the earlier upload. Unusable uploads are written apart
+parsed activity row. After every micro-batch the accepted rows are written
+as a new version: every state row whose identity and id the base table does
+not already hold, an id claimed by two identities going to the earlier
+upload. The activities table is the base plus the current accepted version,
+so a batch writes as much as was uploaded, never the whole table. Unusable uploads are written apart
 with their reason, per batch. The end result does not depend on batch sizes,
 stops or restarts.
 """
@@ -45,14 +46,23 @@ def upload_candidates(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, bad
 
 
-def accepted_activities(base: DataFrame, state: DataFrame) -> DataFrame:
-    """The base activities (``added`` false) plus the state rows they do not already hold (``added`` true)."""
+def accepted_rows(base: DataFrame, state: DataFrame) -> DataFrame:
+    """The state rows whose identity and id the base activities do not already hold.
+
+    Only the identity columns of the base are read, and the result is as
+    large as the accepted uploads, not as the table.
+    """
     keys = base.select("athlete_id", "start_time").distinct()
     ids = base.select("activity_id").distinct()
     fresh = state.join(keys, ["athlete_id", "start_time"], "left_anti").join(ids, "activity_id", "left_anti")
     one_per_id = reduce_rows(fresh, ["activity_id"], ["received_at", "upload_id"], latest=False)
+    return one_per_id.select(*ACTIVITY_COLUMNS)
+
+
+def accepted_activities(base: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The activities table: the base rows (``added`` false) and the accepted ones (``added`` true)."""
     return base.select(*ACTIVITY_COLUMNS, F.lit(False).alias("added")).unionByName(
-        one_per_id.select(*ACTIVITY_COLUMNS, F.lit(True).alias("added"))
+        accepted.select(*ACTIVITY_COLUMNS, F.lit(True).alias("added"))
     )
 
 
@@ -80,10 +90,9 @@ class UploadIngest:
         if state is None:
             return
         label = str(batch_id)
-        table = accepted_activities(base, state)
-        table.write.mode("overwrite").parquet(version_path(self.activities, label))
+        accepted_rows(base, state).write.mode("overwrite").parquet(version_path(self.activities, label))
         if publish_as_of is not None:
-            written = spark.read.parquet(version_path(self.activities, label)).drop("added")
+            written = accepted_activities(base, spark.read.parquet(version_path(self.activities, label))).drop("added")
             views = {
                 "week_progress": week_progress(written, publish_as_of),
                 "week_history": week_history(written, publish_as_of),
@@ -110,9 +119,11 @@ class UploadIngest:
         return writer.start()
 
     def result(self, spark: SparkSession, base: DataFrame) -> DataFrame:
-        """The current activities table (the base table before the first batch)."""
+        """The activities table: the base plus the currently accepted uploads."""
         current = read_current(spark, self.activities)
-        return current if current is not None else base.select(*ACTIVITY_COLUMNS, F.lit(False).alias("added"))
+        if current is None:
+            return base.select(*ACTIVITY_COLUMNS, F.lit(False).alias("added"))
+        return accepted_activities(base, current)
 
 
-__all__ = ["UPLOAD_SCHEMA", "UploadIngest", "accepted_activities", "upload_candidates"]
+__all__ = ["UPLOAD_SCHEMA", "UploadIngest", "accepted_activities", "accepted_rows", "upload_candidates"]
