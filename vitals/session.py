@@ -124,3 +124,28 @@ def for_each_table(work, items, max_workers: int = 4) -> list:
             for f in futures:
                 f.cancel()
             raise
+
+
+def cluster_conf(shuffle_partitions: int | None = None) -> dict[str, str]:
+    """Session settings these jobs are designed for on a large cluster.
+
+    Adaptive execution re-plans joins by measured size (a side is broadcast
+    only when it is below the threshold), coalesces small shuffle partitions
+    and splits skewed ones; instants are read and written at UTC.
+    """
+    conf = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.parquet.filterPushdown": "true",
+        "spark.scheduler.mode": "FAIR",
+    }
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    return conf
