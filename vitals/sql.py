@@ -16,8 +16,8 @@ _ROOT = Path(__file__).resolve().parent
 
 
 def sql_names() -> list[str]:
-    """Names of all statements shipped with the package."""
-    return sorted(p.stem for p in _ROOT.rglob("*.sql"))
+    """Names of the statements of jobs; ``_name`` files are shared parts, used only through ``@_name@``."""
+    return sorted(p.stem for p in _ROOT.rglob("*.sql") if not p.stem.startswith("_"))
 
 
 def load_sql(name: str, **params: str) -> str:
