@@ -21,6 +21,8 @@ def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"

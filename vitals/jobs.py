@@ -356,4 +356,5 @@ def sql_params() -> dict[str, str]:
         "range_end": RANGE_END.isoformat(),
         "backfill_start": BACKFILL_START.isoformat(),
         "backfill_end": BACKFILL_END.isoformat(),
+        "updated_at": UPDATED_AT.strftime("%Y-%m-%d %H:%M:%S"),
     }

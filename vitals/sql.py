@@ -22,11 +22,20 @@ def sql_names() -> list[str]:
 
 def load_sql(name: str, **params: str) -> str:
     """The statement ``name`` with its placeholders filled from ``vitals.jobs`` defaults and ``params``."""
+    return expand(_raw(name), **params)
+
+
+def expand(text: str, **params: str) -> str:
+    """A statement text with ``@name@`` parts replaced and placeholders filled (defaults, then ``params``)."""
     from vitals.jobs import sql_params
 
     values = sql_params()
     values.update(params)
-    return _raw(name).format(**values)
+    return _expand_parts(text).format(**values)
+
+
+def _expand_parts(text: str) -> str:
+    return re.sub(r"@(\w+)@", lambda m: "(\n" + _raw(m.group(1)) + "\n)", text)
 
 
 def _raw(name: str) -> str:
@@ -34,5 +43,4 @@ def _raw(name: str) -> str:
     matches = list(_ROOT.rglob(f"{name}.sql"))
     if not matches:
         raise KeyError(name)
-    text = matches[0].read_text(encoding="utf-8")
-    return re.sub(r"@(\w+)@", lambda m: "(\n" + _raw(m.group(1)) + "\n)", text)
+    return _expand_parts(matches[0].read_text(encoding="utf-8"))
