@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitals.session import for_each_table, list_files
+from vitals.session import for_each_table
 
 log = logging.getLogger(__name__)
 
@@ -142,7 +142,6 @@ __all__ = [
     "csv_ready",
     "export_staging_csv",
     "ingest_csv_dir",
-    "list_files",
     "normalize_columns",
     "normalize_names",
     "read_csv",

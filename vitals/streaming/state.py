@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from vitals.session import is_local_path, local_path, path_exists
-from vitals.sources.versions import current_version, publish_version, read_marker, version_path
+from vitals.sources.versions import current_version, read_marker, version_path
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -102,11 +101,7 @@ def run_available(query: StreamingQuery) -> None:
 __all__ = [
     "current_label",
     "file_stream",
-    "is_local_path",
-    "local_path",
     "merge_into_state",
-    "path_exists",
-    "publish_version",
     "read_state",
     "reduce_rows",
     "run_available",
