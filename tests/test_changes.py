@@ -29,6 +29,9 @@ EDITS = (
 )
 
 
+# Activities, edits and uploads below are made up for the test.
+
+
 def _act(aid, athlete, start, name="Run", typ="running"):
     return (aid, athlete, start, name, typ, 30.0, 5, 5, 1800.0, 5000.0, 300.0, 140.0, 9)
 

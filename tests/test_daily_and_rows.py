@@ -23,6 +23,7 @@ SUMMARY = (
 )
 D = dt.date
 TS = dt.datetime
+# Every row below is made up for the test.
 
 
 def test_latest_sync_wins_and_is_idempotent(spark):

@@ -13,6 +13,7 @@ SCHEMA = (
     "activity_type string, duration_min double, vigorous_minutes bigint"
 )
 T = dt.datetime
+# Sessions made up for the test.
 ROWS = [
     (1, 1, T(2024, 1, 7, 23, 59, 59), "Run", "running", 40.0, 30),
     (1, 2, T(2024, 1, 8, 0, 0, 0), "Run", "running", 45.0, 40),

@@ -19,6 +19,7 @@ SCHEMA = (
     "youth_bonus double, average_stress bigint, sleep_score bigint"
 )
 D = dt.date
+# Daily readings made up for the test.
 ROWS = [
     (1, D(2024, 1, 7), 99.0, 99.0, 99, 99.0, 99, 99),
     (1, D(2024, 1, 8), 40.0, 25.0, 60, -2.0, 0, None),

@@ -21,6 +21,7 @@ from vitals.operators.uploads import (
 
 TS = dt.datetime
 UPLOADS = "upload_id bigint, received_at timestamp, file_name string, payload string"
+# Every payload below is made up for the test.
 
 
 def _upload(i, received, payload):

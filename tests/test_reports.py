@@ -29,6 +29,9 @@ ACTS = (
 DEVICES = "device_id bigint, athlete_id bigint, name string, model string, software_version string, last_used_at timestamp"
 
 
+# Daily summaries, activities and devices below are made up for the test.
+
+
 def _day(athlete, day, steps):
     return (athlete, D(2024, 1, day), TS(2024, 1, day, 23), steps, 10000, 2000.0, 400.0, 5000.0, 28800, 3600, 80,
             55, 170, 25, 80, 60, 40, None, None, None)

@@ -21,6 +21,9 @@ ACTS = (
 UPLOADS = "upload_id bigint, received_at timestamp, file_name string, payload string"
 
 
+# Uploads, bundles and readings below are made up for the test.
+
+
 def _upload(i, day, aid, owner, start, name="Up"):
     body = {"activityId": aid, "ownerId": owner, "startTimeLocal": start, "activityName": name,
             "activityType": {"typeKey": "running"}, "duration": 600.0, "vigorousIntensityMinutes": 7}
