@@ -110,3 +110,22 @@ def test_read_payloads_keeps_bad_records(spark, scratch):
     good = sorted(int(r["activityId"]) for r in rows if r["activityId"] is not None)
     assert good == [1, 3]
     assert any(r["_corrupt_record"] for r in rows)
+
+
+def test_latest_reading_coverage_and_conversions(spark, scratch):
+    from vitals.functions import days_before, to_cups, to_kg
+    from vitals.operators.kpis import coverage, latest_reading
+    from vitals.sources.versions import read_current, replace_table
+
+    long = spark.createDataFrame(
+        [(1, "VO2 Max", D(2024, 1, 1), 40.0), (1, "VO2 Max", D(2024, 1, 2), None), (1, "VO2 Max", D(2024, 1, 1), 41.0)],
+        "athlete_id bigint, metric string, date date, value double",
+    )
+    assert latest_reading(long).collect()[0][2:] == (D(2024, 1, 1), 41.0)
+    assert coverage(long, 42).collect()[0][2:] == (2, 4.76)
+    r = spark.range(1).select(to_kg(F.lit(72460.0)).alias("kg"), to_cups(F.lit(600.0)).alias("cups"),
+                              days_before("2024-03-31", 41).alias("d")).collect()[0]
+    assert (r["kg"], r["cups"], r["d"]) == (72.5, 2.5, D(2024, 2, 19))
+    assert replace_table(long, f"{scratch}/t", "1") == 3
+    assert replace_table(long.limit(1), f"{scratch}/t", "2") == 1
+    assert read_current(spark, f"{scratch}/t").count() == 1

@@ -3,6 +3,7 @@
 from vitals.functions.columns import (
     blank_to_null,
     capped_pct,
+    days_before,
     element_or,
     field_or,
     format_count,
@@ -21,7 +22,9 @@ from vitals.functions.columns import (
     safe_divide,
     scaled_or_zero,
     shortest_number,
+    to_cups,
     to_hours,
+    to_kg,
     to_km,
     to_minutes,
     week_start,
@@ -31,6 +34,7 @@ from vitals.functions.columns import (
 __all__ = [
     "blank_to_null",
     "capped_pct",
+    "days_before",
     "element_or",
     "field_or",
     "format_count",
@@ -49,7 +53,9 @@ __all__ = [
     "safe_divide",
     "scaled_or_zero",
     "shortest_number",
+    "to_cups",
     "to_hours",
+    "to_kg",
     "to_km",
     "to_minutes",
     "week_start",

@@ -219,3 +219,23 @@ def field_or(c: Column | str, name: str, default=None) -> Column:
     """Struct field ``name``, or ``default`` when the struct or the field value is NULL."""
     got = _col(c).getField(name)
     return got if default is None else F.coalesce(got, F.lit(default))
+
+
+def to_kg(grams: Column | str) -> Column:
+    """Grams to kilograms at one decimal; 0 when missing."""
+    return scaled_or_zero(grams, 1000.0, 1)
+
+
+def to_cups(millilitres: Column | str, cup_ml: float = 240.0) -> Column:
+    """Millilitres to cups of ``cup_ml`` at one decimal; 0 when missing."""
+    return scaled_or_zero(millilitres, cup_ml, 1)
+
+
+def days_before(day, n: int) -> Column:
+    """The date ``n`` whole days before ``day`` (a date, or text ``YYYY-MM-DD``), as a literal."""
+    import datetime as dt
+
+    d = day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day)[:10])
+    if isinstance(d, dt.datetime):
+        d = d.date()
+    return F.lit(d - dt.timedelta(days=n))

@@ -384,11 +384,15 @@ __all__ = [
     "LOWER_IS_BETTER",
     "METRICS",
     "as_date",
+    "compare_periods",
+    "coverage",
     "health_kpis",
     "health_kpis_backfill",
     "kpi_dashboard",
     "kpi_trends",
     "label_period",
+    "latest_reading",
+    "period_stats",
     "population_kpi_quantiles",
     "sundays_between",
     "trailing_window",
@@ -396,6 +400,19 @@ __all__ = [
 ]
 
 
+def latest_reading(long: DataFrame, keys: Sequence[str] = ("athlete_id", "metric")) -> DataFrame:
+    """The newest non-NULL value per key and its date; on a repeated date, the largest value."""
+    best = long.groupBy(*keys).agg(_latest(F.lit(True)).alias("_l"))
+    return best.select(*keys, F.col("_l.date").alias("latest_date"), F.col("_l.value").alias("latest_value"))
+
+
+def coverage(long: DataFrame, days: int, keys: Sequence[str] = ("athlete_id", "metric")) -> DataFrame:
+    """Non-NULL readings per key and their share of a ``days``-day period, in percent at two decimals."""
+    return long.groupBy(*keys).agg(
+        F.count("value").alias("record_count"), r2(F.count("value") / F.lit(float(days)) * 100).alias("record_pct")
+    )
+
+
 def period_stats(long: DataFrame) -> DataFrame:
     """Average, minimum, maximum, latest reading and coverage per athlete, metric and ``period``.
 

@@ -50,9 +50,22 @@ def write_version(df: DataFrame, table_dir: str, label: str, publish: bool = Tru
     return rows
 
 
+def replace_table(df: DataFrame, table_dir: str, label: str) -> int:
+    """Replace a table with ``df`` as a new version that becomes current once written; returns its rows."""
+    return write_version(df, table_dir, label, publish=True)
+
+
 def publish_version(spark: SparkSession, table_dir: str, label: str) -> None:
     """Make version ``label`` the current one."""
     write_marker(spark, f"{table_dir.rstrip('/')}/{POINTER}", label)
 
 
-__all__ = ["POINTER", "current_version", "publish_version", "read_current", "version_path", "write_version"]
+__all__ = [
+    "POINTER",
+    "current_version",
+    "publish_version",
+    "read_current",
+    "replace_table",
+    "version_path",
+    "write_version",
+]
