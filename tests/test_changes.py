@@ -155,3 +155,16 @@ def test_append_new_activities_rejects_known_sessions(spark, activities):
     assert again.where("added").count() == 0
     assert again.count() == out.count()
     assert out.columns == [*ACTIVITY_COLUMNS, "added"]
+
+
+def test_gear_defaults_latest_request_wins(spark):
+    from vitals.operators.changes import apply_gear_defaults
+
+    defaults = spark.createDataFrame([(10, 1, "g1"), (10, 19, "g2"), (20, 1, "g3")], "athlete_id bigint, type_id int, gear_id string")
+    requests = spark.createDataFrame(
+        [(1, 10, 1, "g4", TS(2024, 1, 1)), (2, 10, 1, "g5", TS(2024, 1, 2)), (3, 10, 19, None, TS(2024, 1, 3)),
+         (4, 30, 1, "g6", TS(2024, 1, 1))],
+        "request_id bigint, athlete_id bigint, type_id int, gear_id string, requested_at timestamp",
+    )
+    got = sorted(map(tuple, apply_gear_defaults(defaults, requests).collect()))
+    assert got == [(10, 1, "g5"), (20, 1, "g3"), (30, 1, "g6")]

@@ -124,6 +124,22 @@ def apply_gear_changes(gear_links: DataFrame, edits: DataFrame, activities: Data
     return untouched.unionByName(linked).distinct()
 
 
+def apply_gear_defaults(defaults: DataFrame, requests: DataFrame) -> DataFrame:
+    """Default gear per athlete and activity type after the requests; the latest request per pair wins.
+
+    ``defaults`` holds ``(athlete_id, type_id, gear_id)``; ``requests`` adds
+    ``requested_at`` and ``request_id``. A request with a NULL ``gear_id``
+    clears the default. Pairs without requests keep their default.
+    """
+    last = requests.groupBy("athlete_id", "type_id").agg(
+        F.max_by(F.col("gear_id"), F.struct("requested_at", "request_id")).alias("gear_id")
+    )
+    untouched = defaults.select("athlete_id", "type_id", "gear_id").join(
+        last.select("athlete_id", "type_id"), ["athlete_id", "type_id"], "left_anti"
+    )
+    return untouched.unionByName(last.where(F.col("gear_id").isNotNull()))
+
+
 def manual_activities(edits: DataFrame) -> DataFrame:
     """Requested manual activities as activity rows, with defaults for missing fields."""
     creates = distinct_edits(edits).where(F.col("action") == "create")
@@ -215,6 +231,7 @@ __all__ = [
     "MANUAL_DEFAULTS",
     "append_manual_activities",
     "append_records",
+    "apply_gear_defaults",
     "append_new_activities",
     "applicable_edits",
     "apply_gear_changes",
