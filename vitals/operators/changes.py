@@ -29,6 +29,18 @@ MANUAL_DEFAULTS = {
 }
 
 
+def present_in(table: DataFrame, candidates: DataFrame, keys: list[str]) -> DataFrame:
+    """The distinct ``keys`` rows of ``candidates`` that also occur in ``table``.
+
+    The large table is streamed past the candidate keys (a semi-join whose
+    build side is the candidates), so when the candidates are small Catalyst
+    broadcasts them by measured size and the table is never shuffled; past
+    the threshold it falls back to a shuffle join.
+    """
+    wanted = candidates.select(*keys).distinct()
+    return table.select(*keys).join(wanted, keys, "left_semi").distinct()
+
+
 def append_records(table: DataFrame, new: DataFrame, defaults: dict | None = None) -> DataFrame:
     """``table`` plus ``new`` rows, matched by column name; columns ``new`` lacks take ``defaults`` (else NULL)."""
     filled = new
@@ -58,12 +70,9 @@ def distinct_edits(edits: DataFrame) -> DataFrame:
 
 def applicable_edits(edits: DataFrame, activities: DataFrame, actions: tuple[str, ...]) -> DataFrame:
     """Distinct edits of the given actions that name an existing activity of the same athlete."""
-    owned = activities.select("activity_id", "athlete_id")
-    return (
-        distinct_edits(edits)
-        .where(F.col("action").isin(*actions))
-        .join(owned, ["activity_id", "athlete_id"], "left_semi")
-    )
+    chosen = distinct_edits(edits).where(F.col("action").isin(*actions))
+    owned = present_in(activities, chosen, ["activity_id", "athlete_id"])
+    return chosen.join(owned, ["activity_id", "athlete_id"], "left_semi")
 
 
 def _order() -> F.Column:
@@ -188,8 +197,8 @@ def new_activity_candidates(activities: DataFrame, uploads: DataFrame) -> DataFr
     """Flattened uploads with each activity's first arrival, marked with why a row is rejected (or NULL)."""
     flat = flatten_activities(uploads)
     first_seen = accepted_uploads(uploads).groupBy("activity_id").agg(F.min("received_at").alias("_first"))
-    existing_keys = activities.select("athlete_id", "start_time").distinct().withColumn("_taken", F.lit(True))
-    existing_ids = activities.select("activity_id").withColumn("_known", F.lit(True))
+    existing_keys = present_in(activities, flat, ["athlete_id", "start_time"]).withColumn("_taken", F.lit(True))
+    existing_ids = present_in(activities, flat, ["activity_id"]).withColumn("_known", F.lit(True))
     c = (
         flat.join(first_seen, "activity_id")
         .join(existing_keys, ["athlete_id", "start_time"], "left")
@@ -240,5 +249,6 @@ __all__ = [
     "distinct_edits",
     "manual_activities",
     "new_activity_candidates",
+    "present_in",
     "update_activities",
 ]

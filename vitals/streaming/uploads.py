@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from vitals.operators.activities import ACTIVITY_COLUMNS
+from vitals.operators.changes import present_in
 from vitals.operators.goals import week_history, week_progress
 from vitals.operators.uploads import activity_columns, parse_uploads
 from vitals.plans.refresh import publish_snapshots
@@ -49,11 +50,12 @@ def upload_candidates(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
 def accepted_rows(base: DataFrame, state: DataFrame) -> DataFrame:
     """The state rows whose identity and id the base activities do not already hold.
 
-    Only the identity columns of the base are read, and the result is as
-    large as the accepted uploads, not as the table.
+    Only the identity columns of the base are read, streamed past the
+    uploaded keys, and the result is as large as the accepted uploads, not as
+    the table.
     """
-    keys = base.select("athlete_id", "start_time").distinct()
-    ids = base.select("activity_id").distinct()
+    keys = present_in(base, state, ["athlete_id", "start_time"])
+    ids = present_in(base, state, ["activity_id"])
     fresh = state.join(keys, ["athlete_id", "start_time"], "left_anti").join(ids, "activity_id", "left_anti")
     one_per_id = reduce_rows(fresh, ["activity_id"], ["received_at", "upload_id"], latest=False)
     return one_per_id.select(*ACTIVITY_COLUMNS)
