@@ -64,8 +64,12 @@ def delete_records(table: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def distinct_edits(edits: DataFrame) -> DataFrame:
-    """Edits with exact retries (same ``edit_id``) counted once."""
-    return edits.dropDuplicates(["edit_id"])
+    """Edits with exact retries (same ``edit_id``) counted once.
+
+    Retries are exact copies, so a plain ``distinct`` (a hash aggregate on the
+    row) removes them; no per-column ``first`` is needed.
+    """
+    return edits.distinct()
 
 
 def applicable_edits(edits: DataFrame, activities: DataFrame, actions: tuple[str, ...]) -> DataFrame:
@@ -83,34 +87,31 @@ def update_activities(activities: DataFrame, edits: DataFrame, activity_types: D
     """Apply renames and type changes; the last applicable one of each kind wins.
 
     A blank name, or a type key not in the catalogue, changes nothing and so
-    never overrides an earlier valid edit.
+    never overrides an earlier valid edit. Both kinds come from one pass over
+    the applicable edits and one aggregate per activity.
     """
-    e = applicable_edits(edits, activities, ("rename", "retype"))
-    renames = e.where((F.col("action") == "rename") & blank_to_null("new_name").isNotNull()).select(
-        "activity_id", blank_to_null("new_name").alias("value"), "requested_at", "edit_id", F.lit("name").alias("field")
-    )
-    keys = activity_types.select(F.col("type_key").alias("value"))
-    retypes = (
-        e.where(F.col("action") == "retype")
-        .select("activity_id", F.lower(F.trim("new_type_key")).alias("value"), "requested_at", "edit_id")
-        .join(keys, "value")
-        .select("activity_id", "value", "requested_at", "edit_id", F.lit("type").alias("field"))
+    e = applicable_edits(edits, activities, ("rename", "retype")).select(
+        "activity_id",
+        "action",
+        "requested_at",
+        "edit_id",
+        blank_to_null("new_name").alias("_name"),
+        F.lower(F.trim("new_type_key")).alias("_want"),
     )
-    both = renames.unionByName(retypes)
-    last = both.groupBy("activity_id").agg(
-        F.max_by(F.when(F.col("field") == "name", F.col("value")), F.when(F.col("field") == "name", _order())).alias(
-            "_name"
-        ),
-        F.max_by(F.when(F.col("field") == "type", F.col("value")), F.when(F.col("field") == "type", _order())).alias(
-            "_type"
-        ),
+    keys = activity_types.select(F.col("type_key").alias("_key"))
+    e = e.join(keys, e._want == keys._key, "left")
+    is_rename = (F.col("action") == "rename") & F.col("_name").isNotNull()
+    is_retype = (F.col("action") == "retype") & F.col("_key").isNotNull()
+    last = e.groupBy("activity_id").agg(
+        F.max_by(F.col("_name"), F.when(is_rename, _order())).alias("_new_name"),
+        F.max_by(F.col("_key"), F.when(is_retype, _order())).alias("_new_type"),
     )
     out = activities.join(last, "activity_id", "left")
     return out.select(
         *[
-            F.coalesce(F.col("_name"), F.col("activity_name")).alias(c)
+            F.coalesce(F.col("_new_name"), F.col("activity_name")).alias(c)
             if c == "activity_name"
-            else F.coalesce(F.col("_type"), F.col("activity_type")).alias(c)
+            else F.coalesce(F.col("_new_type"), F.col("activity_type")).alias(c)
             if c == "activity_type"
             else F.col(c)
             for c in ACTIVITY_COLUMNS
