@@ -155,3 +155,19 @@ def test_blood_pressure_upsert_equals_batch(spark, scratch):
     batch = flatten_blood_pressure(spark.createDataFrame(rows, schema))
     assert sorted(map(tuple, stream.result(spark).collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
     assert {r["entry_id"]: r["systolic"] for r in batch.collect()} == {5: 120, 6: 130}
+
+
+def test_delta_state_compacts_without_changing_the_result(spark, scratch):
+    from vitals.streaming.state import DeltaState
+
+    rows = [(k % 3, i, f"v{i}") for i, k in enumerate(range(12))]
+    schema = "k bigint, t bigint, v string"
+    state = DeltaState(f"{scratch}/state", ["k"], ["t"], latest=True, compact_every=2)
+    for b in range(6):
+        state.add(spark, spark.createDataFrame(rows[2 * b: 2 * b + 2], schema), b)
+    state.add(spark, spark.createDataFrame(rows[10:12], schema), 5)
+    got = sorted(map(tuple, state.read(spark).collect()))
+    assert got == [(0, 9, "v9"), (1, 10, "v10"), (2, 11, "v11")]
+    import os
+
+    assert sorted(n for n in os.listdir(f"{scratch}/state/base") if n.startswith("v=")) == ["v=1", "v=3", "v=5"]

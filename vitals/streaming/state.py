@@ -99,6 +99,7 @@ def run_available(query: StreamingQuery) -> None:
 
 
 __all__ = [
+    "DeltaState",
     "current_label",
     "file_stream",
     "merge_into_state",
@@ -106,3 +107,85 @@ __all__ = [
     "reduce_rows",
     "run_available",
 ]
+
+
+class DeltaState:
+    """Keyed stream state kept as a compacted base plus one small delta per micro-batch.
+
+    Because the merge (latest or earliest row per key) is associative and
+    idempotent, a micro-batch only writes its own reduced rows as
+    ``delta/batch=<id>``: O(batch), whatever the size of the state. Readers
+    merge the current base with every complete delta written after it. Every
+    ``compact_every`` batches the deltas are folded into a new base version,
+    made current by a pointer written last. A replayed batch rewrites the same
+    delta with the same rows.
+    """
+
+    def __init__(self, root: str, keys: Sequence[str], order: Sequence[str], latest: bool = True, compact_every: int = 20):
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.order = list(order)
+        self.latest = latest
+        self.compact_every = compact_every
+
+    def _delta_path(self, batch_id: int) -> str:
+        return f"{self.root}/delta/batch={batch_id}"
+
+    def _base_label(self, spark: SparkSession) -> int | None:
+        label = current_label(spark, f"{self.root}/base")
+        return int(label) if label is not None else None
+
+    def _complete_deltas(self, spark: SparkSession, after: int | None) -> list[str]:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/delta")
+        fs = folder.getFileSystem(conf)
+        if not fs.exists(folder):
+            return []
+        out = []
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if not name.startswith("batch="):
+                continue
+            bid = int(name.split("=", 1)[1])
+            done = fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.root}/delta/{name}/_SUCCESS"))
+            if done and (after is None or bid > after):
+                out.append(self._delta_path(bid))
+        return sorted(out)
+
+    def add(self, spark: SparkSession, batch_rows: DataFrame, batch_id: int) -> None:
+        """Write this batch's reduced rows as its delta, then compact when due."""
+        reduce_rows(batch_rows, self.keys, self.order, self.latest).write.mode("overwrite").parquet(
+            self._delta_path(batch_id)
+        )
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact(spark, batch_id)
+
+    def compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Fold the base and the deltas up to ``batch_id`` into base version ``batch_id``."""
+        base = self._base_label(spark)
+        if base is not None and base >= batch_id:
+            return
+        merged = self._merged(spark, base, upto=batch_id)
+        if merged is None:
+            return
+        merged.write.mode("overwrite").parquet(version_path(f"{self.root}/base", str(batch_id)))
+        from vitals.sources.versions import publish_version
+
+        publish_version(spark, f"{self.root}/base", str(batch_id))
+
+    def _merged(self, spark: SparkSession, base: int | None, upto: int | None = None) -> DataFrame | None:
+        paths = [p for p in self._complete_deltas(spark, base) if upto is None or int(p.rsplit("=", 1)[1]) <= upto]
+        parts = [spark.read.parquet(p) for p in paths]
+        if base is not None:
+            parts.insert(0, spark.read.parquet(version_path(f"{self.root}/base", str(base))))
+        if not parts:
+            return None
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        return reduce_rows(rows, self.keys, self.order, self.latest)
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """The current state: the base merged with every complete delta after it."""
+        return self._merged(spark, self._base_label(spark))

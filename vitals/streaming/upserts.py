@@ -1,9 +1,10 @@
 """Continuous upserts of fitness ages, weigh-ins and blood-pressure readings from arriving payloads.
 
 Every stream reduces its micro-batch to one row per key carrying the
-ordering columns of its source (bundle or fetch arrival), and merges it into
-a versioned state table keeping the latest row per key (see
-``vitals.streaming.state``). Unparsable bundles are set aside per batch. The
+ordering columns of its source (bundle or fetch arrival) and writes it as a
+delta; the state is the latest row per key over the compacted base and the
+deltas (``vitals.streaming.state.DeltaState``), so a batch costs as much as
+its own input. Unparsable bundles are set aside per batch. The
 final state equals the batch operator on the whole input.
 """
 
@@ -18,8 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from vitals.operators import blood_pressure, bundles
-from vitals.sources.versions import publish_version
-from vitals.streaming.state import current_label, file_stream, merge_into_state, read_state
+from vitals.streaming.state import DeltaState, file_stream
 
 BUNDLE_SCHEMA = T.StructType(
     [
@@ -96,23 +96,18 @@ BLOOD_PRESSURE = Upsert(
 class UpsertStream:
     """Folders of one upsert stream under ``root``: state versions, set-aside rows and the checkpoint."""
 
-    def __init__(self, spec: Upsert, root: str):
+    def __init__(self, spec: Upsert, root: str, compact_every: int = 20):
         self.spec = spec
         self.root = root.rstrip("/")
-        self.state = f"{self.root}/state"
+        self.state = DeltaState(f"{self.root}/state", spec.keys, spec.order, latest=True, compact_every=compact_every)
         self.set_aside = f"{self.root}/set_aside"
         self.checkpoint = f"{self.root}/_checkpoint"
 
     def process(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
-        if current_label(spark, self.state) == str(batch_id):
-            return
+        """Set aside unusable input, then write this batch's latest row per key as its delta."""
         if self.spec.set_aside is not None:
             self.spec.set_aside(batch).write.mode("overwrite").parquet(f"{self.set_aside}/batch={batch_id}")
-        state = merge_into_state(
-            spark, self.state, self.spec.to_rows(batch), self.spec.keys, self.spec.order, batch_id, latest=True
-        )
-        if state is not None:
-            publish_version(spark, self.state, str(batch_id))
+        self.state.add(spark, self.spec.to_rows(batch), batch_id)
 
     def start(
         self, spark: SparkSession, source_path: str, schema: T.StructType, max_files_per_trigger: int | None = None
@@ -128,7 +123,7 @@ class UpsertStream:
 
     def result(self, spark: SparkSession) -> DataFrame:
         """The upserted table: one row per key, the output columns only."""
-        state = read_state(spark, self.state)
+        state = self.state.read(spark)
         if state is None:
             raise RuntimeError(f"{self.spec.name}: no batch has been processed yet")
         return state.select(*self.spec.columns)
