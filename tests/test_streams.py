@@ -84,7 +84,7 @@ def test_upload_stream_equals_batch_across_restarts(spark, scratch):
     added = {r[0] for r in got if r[-1]}
     assert added == {60, 70, 80}
 
-    last = max(int(p.split("=")[1]) for p in os.listdir(f"{scratch}/piecewise/state") if p.startswith("v="))
+    last = max(int(p.split("=")[1]) for p in os.listdir(f"{scratch}/piecewise/activities") if p.startswith("v="))
     replay = spark.read.parquet(f"{scratch}/all/{files[-1]}")
     piecewise.process(spark, base, replay, last)
     assert sorted(map(tuple, piecewise.result(spark, base).collect()), key=str) == expected

@@ -1,15 +1,13 @@
-"""Micro-batch upserts into versioned state tables.
-
-Each stream keeps its state as a Parquet table written as a new version per
-micro-batch (``v=<batch id>``) and made current by a pointer written last.
-A batch is reduced to one row per key before it meets the state, and the
-merge keeps, per key, the row with the greatest (or least) ordering struct.
-That merge is associative, commutative and idempotent, so the end state is
-the same for any batch sizes, and a replayed batch (after a crash between
-the write and the checkpoint commit) changes nothing. The stream's
-checkpoint records which input files were taken, so a restart reads only
-unseen files. Reading the previous version from Parquet also cuts the
-lineage at every batch.
+"""Keyed state for micro-batch streams.
+
+A batch is reduced to one row per key, and the merge keeps, per key, the
+row with the greatest (or least) ordering struct. That merge is associative,
+commutative and idempotent, so the end state is the same for any batch
+sizes, and a replayed batch (after a crash between the write and the
+checkpoint commit) changes nothing. The stream's checkpoint records which
+input files were taken, so a restart reads only unseen files. State lives in
+Parquet (a compacted base and per-batch deltas), which also cuts the lineage
+at every batch.
 """
 
 from __future__ import annotations
@@ -21,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from vitals.sources.versions import current_version, read_marker, version_path
+from vitals.sources.versions import read_marker, version_path
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -57,37 +55,6 @@ def current_label(spark: SparkSession, table_dir: str) -> str | None:
     return text.strip() if text else None
 
 
-def merge_into_state(
-    spark: SparkSession,
-    state_dir: str,
-    batch_rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    batch_id: int,
-    latest: bool = True,
-) -> DataFrame | None:
-    """Merge one micro-batch into the state table as version ``batch_id``; return the new state.
-
-    Returns None when this batch id is already the current version (a replay).
-    The new version is written but not yet current; the caller publishes it
-    with ``publish_version`` once every output of the batch is written.
-    """
-    label = str(batch_id)
-    if current_label(spark, state_dir) == label:
-        return None
-    reduced = reduce_rows(batch_rows, keys, order, latest)
-    prev_path = current_version(spark, state_dir)
-    if prev_path is not None:
-        prev = spark.read.parquet(prev_path).select(*reduced.columns)
-        reduced = reduce_rows(prev.unionByName(reduced), keys, order, latest)
-    target = version_path(state_dir, label)
-    reduced.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
-
-
-def read_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    path = current_version(spark, state_dir)
-    return spark.read.parquet(path) if path else None
 
 
 def run_available(query: StreamingQuery) -> None:
@@ -102,8 +69,6 @@ __all__ = [
     "DeltaState",
     "current_label",
     "file_stream",
-    "merge_into_state",
-    "read_state",
     "reduce_rows",
     "run_available",
 ]

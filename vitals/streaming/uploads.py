@@ -26,7 +26,7 @@ from vitals.operators.goals import week_history, week_progress
 from vitals.operators.uploads import activity_columns, parse_uploads
 from vitals.plans.refresh import publish_snapshots
 from vitals.sources.versions import publish_version, read_current, version_path
-from vitals.streaming.state import current_label, file_stream, merge_into_state, reduce_rows
+from vitals.streaming.state import DeltaState, current_label, file_stream, reduce_rows
 
 UPLOAD_SCHEMA = T.StructType(
     [
@@ -73,7 +73,7 @@ class UploadIngest:
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.state = f"{self.root}/state"
+        self.state = DeltaState(f"{self.root}/state", ["athlete_id", "start_time"], ["received_at", "upload_id"], latest=False)
         self.activities = f"{self.root}/activities"
         self.quarantine = f"{self.root}/quarantine"
         self.snapshots = self.root
@@ -82,15 +82,12 @@ class UploadIngest:
     def process(
         self, spark: SparkSession, base: DataFrame, batch: DataFrame, batch_id: int, publish_as_of=None
     ) -> None:
-        if current_label(spark, self.state) == str(batch_id):
+        if current_label(spark, self.activities) == str(batch_id):
             return
         rows, bad = upload_candidates(batch)
         bad.write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch_id}")
-        state = merge_into_state(
-            spark, self.state, rows, ["athlete_id", "start_time"], ["received_at", "upload_id"], batch_id, latest=False
-        )
-        if state is None:
-            return
+        self.state.add(spark, rows, batch_id)
+        state = self.state.read(spark)
         label = str(batch_id)
         accepted_rows(base, state).write.mode("overwrite").parquet(version_path(self.activities, label))
         if publish_as_of is not None:
@@ -101,7 +98,6 @@ class UploadIngest:
             }
             publish_snapshots(spark, views, self.snapshots, f"batch{batch_id}", dt.datetime.now(dt.timezone.utc))
         publish_version(spark, self.activities, label)
-        publish_version(spark, self.state, label)
 
     def start(
         self,
