@@ -110,16 +110,21 @@ class UpsertStream:
         self.state.add(spark, self.spec.to_rows(batch), batch_id)
 
     def start(
-        self, spark: SparkSession, source_path: str, schema: T.StructType, max_files_per_trigger: int | None = None
+        self,
+        spark: SparkSession,
+        source_path: str,
+        schema: T.StructType,
+        max_files_per_trigger: int | None = None,
+        available_now: bool = True,
     ) -> StreamingQuery:
-        """Take in every unseen file of ``source_path`` and stop (``availableNow``)."""
+        """Start the upserts; with ``available_now`` it takes in every unseen file of ``source_path`` and stops,
+        otherwise it keeps running and takes in new files every minute."""
         stream = file_stream(spark, source_path, schema, max_files_per_trigger)
-        return (
-            stream.writeStream.foreachBatch(lambda df, bid: self.process(spark, df, bid))
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
-            .start()
+        writer = stream.writeStream.foreachBatch(lambda df, bid: self.process(spark, df, bid)).option(
+            "checkpointLocation", self.checkpoint
         )
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        return writer.start()
 
     def result(self, spark: SparkSession) -> DataFrame:
         """The upserted table: one row per key, the output columns only."""
