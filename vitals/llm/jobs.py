@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitals.llm import length_buckets, near_duplicates
+from vitals.llm import length_buckets, near_duplicates, quality_votes
 from vitals.llm.tables import read_table
 
 
@@ -18,3 +18,8 @@ def run_length_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document cut into power-of-two sequences, with a checksum of each sequence's ids."""
     sequences = length_buckets.length_bucketed(read_table(spark, tables_dir, "documents"))
     return sequences.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def run_quality_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures and verdict on the quality of every document."""
+    return quality_votes.quality_report(read_table(spark, tables_dir, "documents"))
