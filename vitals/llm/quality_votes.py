@@ -10,30 +10,16 @@ so one odd measure alone doesn't remove it.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitals.llm.columns import let, words_of
 from vitals.llm.tables import stored
 
-WHITE_SPACE = "\t\n\x0b\x0c\r"
-
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, which is evaluated once however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
-def words_of(text: Column) -> Column:
-    """The runs of characters other than ASCII white space."""
-    for c in WHITE_SPACE:
-        text = F.replace(text, F.lit(c), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
-
-
 def text_measures(text: Column, window: int = 8) -> Column:
     """A struct of counts over one text; a null text counts as empty.
 
