@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitals.llm import disclosure, length_buckets, near_duplicates, quality_votes
+from vitals.llm import decontamination, disclosure, length_buckets, near_duplicates, quality_votes
 from vitals.llm.tables import read_table
 
 
@@ -29,3 +29,8 @@ def run_disclosure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data and revealing words of every document, with a digest of the personal data's places."""
     report = disclosure.disclosure_report(read_table(spark, tables_dir, "documents"))
     return report.withColumn("base_sha256", F.sha2("base_spans", 256)).drop("base_spans")
+
+
+def run_decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and its place."""
+    return decontamination.contamination_report(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
