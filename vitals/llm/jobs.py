@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitals.llm import decontamination, disclosure, length_buckets, near_duplicates, quality_votes
+from vitals.llm import decontamination, disclosure, importance, length_buckets, licences, near_duplicates, packed_matrices, quality_votes, secret_scan, toxicity
 from vitals.llm.tables import read_table
 
 
@@ -34,3 +34,33 @@ def run_disclosure(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and its place."""
     return decontamination.contamination_report(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def run_packed_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document packed into rows of 2,048 token ids."""
+    return packed_matrices.packed_rows(read_table(spark, tables_dir, "documents"))
+
+
+def run_importance_sampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance weight of every document against those labelled good, and the sample drawn by it."""
+    good = read_table(spark, tables_dir, "labels").where("quality = 1")
+    return importance.importance_sampled(read_table(spark, tables_dir, "documents"), good)
+
+
+def run_secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document, with a digest of the places of those with a fixed form."""
+    found = secret_scan.secrets_found(read_table(spark, tables_dir, "documents"))
+    return found.withColumn("base_sha256", F.sha2("base_spans", 256)).drop("base_spans")
+
+
+def run_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from labelled documents outside a held-out fifth."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scored = toxicity.toxicity_scored(docs, toxicity.trained(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"), "spans")
+
+
+def run_licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in every document, with its family."""
+    return licences.licence_notices(read_table(spark, tables_dir, "documents"))

@@ -61,11 +61,9 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[in
         first = last
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(hashes, starts)``: a hash of each word in order, and where each text's words start."""
+def word_places(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(begin, end, starts)``: where each word lies, and where each text's words start among them."""
     n = len(data)
-    if not n:
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
     filled = ~_SPACE[data]
     begins, ends = filled.copy(), filled.copy()
     begins[1:] &= ~filled[:-1]
@@ -73,12 +71,27 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     edges = bounds[(bounds > 0) & (bounds < n)]
     begins[edges] = filled[edges]
     ends[edges - 1] = filled[edges - 1]
-    begin, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    size = max(BLOCK_BYTES, 1 << int(n).bit_length())
-    power, inverse = _powers(size)
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * power[:n], out=total[1:])
-    return mixed((total[end] - total[begin]) * inverse[begin]), np.searchsorted(begin, bounds)
+    begin = np.flatnonzero(begins)
+    return begin, np.flatnonzero(ends) + 1, np.searchsorted(begin, bounds)
+
+
+class SpanHashes:
+    """Hashes of any stretches of ``data``, in a few operations each."""
+
+    def __init__(self, data: np.ndarray):
+        n = len(data)
+        power, self.inverse = _powers(max(BLOCK_BYTES, 1 << n.bit_length()))
+        self.total = np.zeros(n + 1, np.uint64)
+        np.cumsum(_BYTE_CODES[data] * power[:n], out=self.total[1:])
+
+    def of(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mixed((self.total[end] - self.total[begin]) * self.inverse[begin])
+
+
+def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(hashes, starts)``: a hash of each word in order, and where each text's words start."""
+    begin, end, starts = word_places(data, bounds)
+    return SpanHashes(data).of(begin, end), starts
 
 
 def shingle_hashes(data: np.ndarray, bounds: np.ndarray, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
