@@ -157,7 +157,7 @@ def fit_spans(texts: list[str], labels: np.ndarray, toxic_share: float | None =
 
 def _logistic(x: np.ndarray, y: np.ndarray, weights: np.ndarray, rounds: int = 30) -> np.ndarray:
     """Logistic regression by Newton's method with a small ridge."""
-    w, ridge = np.zeros(len(x)), np.eye(len(x))
+    w, ridge = np.zeros(len(x)), 0.02 * np.eye(len(x))
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(w @ x, -30, 30)))
         w += np.linalg.solve((x * (weights * p * (1 - p))) @ x.T + ridge, x @ (weights * (y - p)) - w)
