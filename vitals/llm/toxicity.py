@@ -102,7 +102,11 @@ def marginals(emission: np.ndarray, moves: np.ndarray, starts: np.ndarray, pairs
 
 
 def _summary(toxic: np.ndarray, text: np.ndarray, n_texts: int) -> np.ndarray:
-    """Per text: 1, the logarithm of its expected toxic words, and the root of their share."""
+    """Per text: 1, the logarithm of its expected toxic words, and the root of their share.
+
+    Words under a probability of 0.2 don't count, or they would add up in long texts.
+    """
+    toxic = np.where(toxic >= 0.2, toxic, 0)
     expected, words = np.bincount(text, toxic, n_texts), np.bincount(text, minlength=n_texts)
     return np.stack([np.ones(n_texts), np.log(expected + 0.05), np.sqrt(expected / np.maximum(words, 1))])
 
@@ -155,12 +159,16 @@ def fit_spans(texts: list[str], labels: np.ndarray, toxic_share: float | None =
     return model
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, weights: np.ndarray, rounds: int = 30) -> np.ndarray:
-    """Logistic regression by Newton's method with a small ridge."""
-    w, ridge = np.zeros(len(x)), 0.02 * np.eye(len(x))
+def _logistic(x: np.ndarray, y: np.ndarray, weights: np.ndarray, ridge: float = 0.02, rounds: int = 50) -> np.ndarray:
+    """Weighted logistic regression by Newton's method, with steps halved until the loss falls."""
+    loss = lambda w: weights @ np.logaddexp(0, np.where(y == 1, -1, 1) * (w @ x)) + ridge / 2 * (w @ w)
+    w = np.zeros(len(x))
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(w @ x, -30, 30)))
-        w += np.linalg.solve((x * (weights * p * (1 - p))) @ x.T + ridge, x @ (weights * (y - p)) - w)
+        step = np.linalg.solve((x * (weights * p * (1 - p))) @ x.T + ridge * np.eye(len(x)), x @ (weights * (y - p)) - ridge * w)
+        while loss(w + step) > loss(w) and np.abs(step).max() > 1e-6:
+            step = step / 2
+        w = w + step
     return w
 
 
