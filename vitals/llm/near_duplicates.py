@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitals.llm.components import connected_components
@@ -23,8 +23,8 @@ from vitals.llm.word_hashes import mixed, shingle_hashes, text_blocks
 
 #: Two texts at 75 % similarity share a band with probability 1 - (1 - 0.75^5)^40 = 0.99998.
 BANDS, ROWS = 40, 5
-#: Share of signature bits that may differ. At 75 % similarity an eighth differs on average, and this is over five deviations more.
-MOST_DIFFERENT = 0.26
+#: Share of signature bits that may differ. At 75 % similarity an eighth differs on average, and this is over four deviations more.
+MOST_DIFFERENT = 0.225
 
 _SIGNED = "doc_id long, n_shingles long, set_key binary, bands array<long>, signature array<long>"
 
@@ -42,8 +42,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, bands:
 
     Equal sets are first reduced to one representative, however many copies
     there are. A representative is compared with one hub of a band it shares;
-    only documents that then still lie in different components are compared
-    with each other. So a large group of copies costs a link each, not a pair
+    only documents that then still lie in different components, and share one
+    of their rarest shingles, are compared with each other. So a large group of copies costs a link each, not a pair
     for any two, and yet no link that would join two components is left out.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -53,22 +53,25 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, bands:
     firsts = stored(able.select("doc_id", "set_key").join(copies, "set_key").where("doc_id <> first_id").select("doc_id", "first_id"), "copies")
     alone = able.join(copies, "set_key", "left").where("first_id is null or first_id = doc_id")
 
-    banded = alone.select("doc_id", "signature", F.explode("bands").alias("band"))
+    banded = alone.select("doc_id", "n_shingles", "signature", F.explode("bands").alias("band"))
     hubs = banded.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("top")).where("hub < top")
     shared = stored(banded.join(hubs.select("band", "hub"), "band"), "bands")
-    hub_signatures = alone.select(F.col("doc_id").alias("hub"), F.col("signature").alias("hub_signature"))
-    near = shared.where("doc_id <> hub").select("doc_id", "hub", "signature").distinct().join(hub_signatures, "hub")
-    near = near.where(_alike("signature", "hub_signature", bands * rows))
+    hub_signatures = alone.select(F.col("doc_id").alias("hub"), F.col("n_shingles").alias("hub_shingles"), F.col("signature").alias("hub_signature"))
+    near = shared.where("doc_id <> hub").select("doc_id", "hub", "n_shingles", "signature").distinct().join(hub_signatures, "hub")
+    near = near.where(_sizes_fit("n_shingles", "hub_shingles", percent) & _alike("signature", "hub_signature", bands * rows))
     stars = near.groupBy("doc_id").agg(F.min("hub").alias("a")).select("a", F.col("doc_id").alias("b"))
     links = stored(_confirmed(stars, texts, shingle, percent), "links")
     found = stored(connected_components(links), "components")
 
     placed = shared.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     open_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    rest = stored(placed.join(open_bands, "band").select("band", "doc_id", "component", "signature"), "open-bands")
-    other = rest.select("band", *(F.col(c).alias(f"{c}_2") for c in ("doc_id", "component", "signature")))
-    across = rest.join(other, "band").where(F.col("component") < F.col("component_2")).where(_alike("signature", "signature_2", bands * rows))
+    rest = placed.join(open_bands, "band", "left_semi").select("doc_id", "component", "n_shingles", "signature").distinct()
+    rest = _with_rarest(stored(rest, "undecided"), texts, shingle, percent)
+    other = rest.select("rare", *(F.col(c).alias(f"{c}_2") for c in ("doc_id", "component", "n_shingles", "signature")))
+    across = rest.join(other, "rare").where(F.col("component") < F.col("component_2"))
+    across = across.where(_sizes_fit("n_shingles", "n_shingles_2", percent) & _alike("signature", "signature_2", bands * rows))
     across = across.select(F.col("doc_id").alias("a"), F.col("doc_id_2").alias("b")).distinct()
+    across = stored(across, "pairs")
     more = _confirmed(across, texts, shingle, percent)
 
     # Copies of a text are already linked to its representative. An id that repeats with other texts links their groups.
@@ -95,7 +98,28 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
 
 
-def _alike(a: str, b: str, bits: int) -> F.Column:
+def _with_rarest(members: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """``members`` once for each ``rare`` shingle that a similar text could not do without.
+
+    Two sets that are similar enough share at least ``percent`` of the larger
+    one, so among the rarest shingles of each, one more than may be missing, there
+    is a common one. Texts that only share a widespread passage don't meet.
+    """
+    own = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
+    own = stored(own.mapInArrow(_lister(shingle), "doc_id long, rare long").distinct(), "shingles")
+    often = own.groupBy("rare").agg(F.count("*").alias("often")).where("often > 1")
+    n, rank = F.count("*").over(Window.partitionBy("doc_id")), F.row_number().over(Window.partitionBy("doc_id").orderBy("often", "rare"))
+    ranked = own.join(often, "rare", "left").withColumn("often", F.coalesce("often", F.lit(1))).select("doc_id", "rare", "often", n.alias("n"), rank.alias("rank"))
+    needed = ranked.where(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).where("often > 1")
+    return members.join(needed.select("doc_id", "rare"), "doc_id")
+
+
+def _sizes_fit(a: str, b: str, percent: int) -> Column:
+    """Whether two sets of these sizes can be similar enough at all."""
+    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+
+
+def _alike(a: str, b: str, bits: int) -> Column:
     """Whether two bit signatures differ in few enough places for the similarity sought."""
     differ = sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range((bits + 63) // 64)), F.lit(0))
     return differ <= int(bits * MOST_DIFFERENT)
@@ -145,6 +169,19 @@ def _signer(shingle: int, bands: int, rows: int) -> Callable:
     return sign
 
 
+def _lister(shingle: int) -> Callable:
+    """A function over Arrow batches ``(doc_id, text)`` that gives each shingle of each text."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, data, bounds in text_blocks(batch.column(1)):
+                hashes, starts = shingle_hashes(data, bounds, shingle)
+                ids = batch.column(0).slice(first, last - first).take(pa.array(np.repeat(np.arange(last - first), np.diff(starts))))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(hashes.view(np.int64))], ["doc_id", "rare"])
+
+    return listed
+
+
 def _comparer(shingle: int, percent: int) -> Callable:
     """A function over Arrow batches ``(a, b, text_b, text_a)`` that keeps the similar pairs."""
 
