@@ -27,10 +27,10 @@ def spark() -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
     )
+    # The setting cannot change once a session runs, so the tests always name their own folder.
+    builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="vitals-tests-"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="vitals-tests-"))
     return session
 
 

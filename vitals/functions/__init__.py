@@ -12,6 +12,7 @@ from vitals.functions.columns import (
     iso_date,
     iso_dates,
     iso_timestamp,
+    local_time,
     local_to_utc,
     parse_instant,
     parse_local_timestamp,
@@ -43,6 +44,7 @@ __all__ = [
     "iso_date",
     "iso_dates",
     "iso_timestamp",
+    "local_time",
     "local_to_utc",
     "parse_instant",
     "parse_local_timestamp",

@@ -6,6 +6,8 @@ expressions stay inside whole-stage code generation and never leave the JVM.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -233,9 +235,12 @@ def to_cups(millilitres: Column | str, cup_ml: float = 240.0) -> Column:
 
 def days_before(day, n: int) -> Column:
     """The date ``n`` whole days before ``day`` (a date, or text ``YYYY-MM-DD``), as a literal."""
-    import datetime as dt
-
     d = day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day)[:10])
     if isinstance(d, dt.datetime):
         d = d.date()
     return F.lit(d - dt.timedelta(days=n))
+
+
+def local_time(value: dt.datetime) -> Column:
+    """A local wall-clock time as a literal, whatever time zone this machine is set to."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitals.operators import activities as acts
+from vitals.operators import activities as acts, training, training_load
 from vitals.operators import blood_pressure, bundles, changes, daily, gear, goals, kpis, reports, uploads, workouts
 from vitals.plans import refresh
 from vitals.session import new_work_dir, use_utc
@@ -358,3 +358,11 @@ def sql_params() -> dict[str, str]:
         "backfill_end": BACKFILL_END.isoformat(),
         "updated_at": UPDATED_AT.strftime("%Y-%m-%d %H:%M:%S"),
     }
+
+
+def run_weekly_training_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return training_load.weekly_training_load(_t(spark, tables_dir, "activities"), AS_OF)
+
+
+def run_active_goals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return training.select_goals_by_status(_t(spark, tables_dir, "goals"), "active", AS_OF)

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitals.functions import to_km, to_minutes
+from vitals.functions import local_time, to_km, to_minutes
 from vitals.operators.goals import as_timestamp
 from vitals.operators.kpis import as_date
 from vitals.sources.layout import prune_months
@@ -116,7 +116,7 @@ def _newest_first() -> Window:
 def recent_activities(activities: DataFrame, as_of, offset: int = 0, limit: int = 100) -> DataFrame:
     """One page of each athlete's activities up to ``as_of``, newest first (ranks offset+1 to offset+limit)."""
     end = as_timestamp(as_of)
-    ranked = prune_months(activities, None, end).where(F.col("start_time") <= F.lit(end)).select(
+    ranked = prune_months(activities, None, end).where(F.col("start_time") <= local_time(end)).select(
         "athlete_id", "activity_id", "start_time", "activity_name", "activity_type",
         F.row_number().over(_newest_first()).alias("rank"),
     )
@@ -131,7 +131,7 @@ def latest_activity(activities: DataFrame, as_of) -> DataFrame:
     end = as_timestamp(as_of)
     best = (
         prune_months(activities, None, end)
-        .where(F.col("start_time") <= F.lit(end))
+        .where(F.col("start_time") <= local_time(end))
         .groupBy("athlete_id")
         .agg(F.max(F.struct("start_time", "activity_id", "activity_name", "activity_type")).alias("_a"))
     )
@@ -145,7 +145,7 @@ def latest_strength_session(activities: DataFrame, as_of, lookback: int = 20) ->
     hold none gets no row even when older rows would qualify.
     """
     end = as_timestamp(as_of)
-    ranked = prune_months(activities, None, end).where(F.col("start_time") <= F.lit(end)).select(
+    ranked = prune_months(activities, None, end).where(F.col("start_time") <= local_time(end)).select(
         "athlete_id", "activity_id", "start_time", "activity_type", F.row_number().over(_newest_first()).alias("_rank")
     )
     recent = ranked.where(F.col("_rank") <= lookback)
@@ -210,8 +210,8 @@ def between_dates(df: DataFrame, start, end, ts_col: str = "start_time") -> Data
     """Rows whose timestamp falls on a day from ``start`` to ``end`` inclusive."""
     s, e = as_date(start), as_date(end)
     return prune_months(df, s, e).where(
-        (F.col(ts_col) >= F.lit(dt.datetime.combine(s, dt.time())))
-        & (F.col(ts_col) < F.lit(dt.datetime.combine(e + dt.timedelta(days=1), dt.time())))
+        (F.col(ts_col) >= local_time(dt.datetime.combine(s, dt.time())))
+        & (F.col(ts_col) < local_time(dt.datetime.combine(e + dt.timedelta(days=1), dt.time())))
     )
 
 

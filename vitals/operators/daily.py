@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitals.functions import (
+    local_time,
     round_half_even_whole,
     round_half_up,
     to_hours,
@@ -170,8 +171,8 @@ def weekly_rollup(latest: DataFrame, activities: DataFrame, as_of, weeks: int =
     act_date = F.to_date("start_time")
     acts = (
         prune_months(activities, first, end).where(
-            (F.col("start_time") >= F.lit(dt.datetime.combine(first, dt.time())))
-            & (F.col("start_time") < F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())))
+            (F.col("start_time") >= local_time(dt.datetime.combine(first, dt.time())))
+            & (F.col("start_time") < local_time(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())))
         )
         .groupBy("athlete_id", week_start(act_date).alias("week_start"))
         .agg(

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitals.functions import capped_pct, round_half_up, round_half_up_whole, week_start
+from vitals.functions import capped_pct, local_time, round_half_up, round_half_up_whole, week_start
 from vitals.sources.layout import prune_months
 
 
@@ -96,8 +96,8 @@ def week_to_date(df: DataFrame, as_of, ts_col: str = "start_time", include_futur
     end = as_timestamp(as_of)
     start = dt.datetime.combine(monday_of(end), dt.time())
     if include_future:
-        return prune_months(df, start, None).where(F.col(ts_col) >= F.lit(start))
-    return prune_months(df, start, end).where(F.col(ts_col).between(F.lit(start), F.lit(end)))
+        return prune_months(df, start, None).where(F.col(ts_col) >= local_time(start))
+    return prune_months(df, start, end).where(F.col(ts_col).between(local_time(start), local_time(end)))
 
 
 def goal_sum(measure: Column, predicate: Column) -> Column:
@@ -187,7 +187,7 @@ def week_history(
     """
     end = as_timestamp(as_of)
     last_week = monday_of(end)
-    seen = prune_months(activities, None, end).where(F.col("start_time") <= F.lit(end))
+    seen = prune_months(activities, None, end).where(F.col("start_time") <= local_time(end))
     weekly = seen.groupBy("athlete_id", week_start("start_time").alias("week_start")).agg(
         *_goal_aggs(goals, F.lit(True))
     )

@@ -16,10 +16,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitals.functions import format_count
+from vitals.functions import format_count, local_time
 from vitals.operators.activities import activity_summary, device_label
 from vitals.operators.daily import daily_report
-from vitals.operators.goals import as_timestamp
 from vitals.operators.kpis import as_date
 from vitals.sources.snapshots import VIEW_ORDER
 
@@ -97,7 +96,7 @@ def health_report(latest: DataFrame, activities: DataFrame, devices: DataFrame,
     )
     newest = Window.partitionBy("athlete_id").orderBy(F.col("start_time").desc(), F.col("activity_id").desc())
     recent = (
-        activities.where(F.col("start_time") <= F.lit(as_timestamp(dt.datetime.combine(end, dt.time(23, 59, 59)))))
+        activities.where(F.col("start_time") < local_time(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())))
         .withColumn("_rank", F.row_number().over(newest))
         .where(F.col("_rank") <= REPORT_ACTIVITIES)
     )

@@ -1,7 +1,6 @@
 """Training plans and personal goals: resolving plan requests and selecting goals by status.
 
-The exported tables hold no plan catalogue or goal list, so these operators
-take those tables as arguments; they run as soon as a team exports them.
+Both take the athletes' plan or goal table as an argument.
 """
 
 from __future__ import annotations

@@ -95,7 +95,8 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     parsed = uploads.select(
         "upload_id",
         "received_at",
-        F.json_object_keys("payload").isNotNull().alias("_is_object"),
+        # In brackets, anything after the object makes the text invalid or a second element.
+        (F.json_object_keys("payload").isNotNull() & F.coalesce(F.json_array_length(F.concat(F.lit("["), "payload", F.lit("]"))) == 1, F.lit(False))).alias("_is_object"),
         p.alias("p"),
     )
     aid = integer_text(F.col("p.activityId"))

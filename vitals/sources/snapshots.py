@@ -36,7 +36,10 @@ def pack_documents(
     order_by: Sequence[str] | None = None,
     descending: bool | None = None,
 ) -> DataFrame:
-    """One document row per athlete holding the athlete's rows of ``view`` in order."""
+    """One document row per athlete holding the athlete's rows of ``view`` in order.
+
+    An ``updated_at`` without a time zone is in UTC.
+    """
     default_order, default_desc = VIEW_ORDER.get(view_name, (("athlete_id",), False))
     order = tuple(order_by or default_order)
     desc = default_desc if descending is None else descending
@@ -49,7 +52,7 @@ def pack_documents(
         "athlete_id",
         F.lit(view_name).alias("view_name"),
         F.transform("_rows", lambda x: x["r"]).alias("data"),
-        F.lit(updated_at).cast("timestamp").alias("updated_at"),
+        F.lit(updated_at if updated_at.tzinfo else updated_at.replace(tzinfo=dt.timezone.utc)).alias("updated_at"),
     )
 
 
