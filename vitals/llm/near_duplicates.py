@@ -10,6 +10,7 @@ rest, and the confirmed links are joined into connected components.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,6 +26,8 @@ from vitals.llm.word_hashes import mixed, shingle_hashes, text_blocks
 BANDS, ROWS = 40, 5
 #: Share of signature bits that may differ. At 75 % similarity an eighth differs on average, and this is over four deviations more.
 MOST_DIFFERENT = 0.225
+#: Sizes of sets are compared in classes, each this many times as wide as the one before.
+CLASS_WIDTH = 1.03
 
 _SIGNED = "doc_id long, n_shingles long, set_key binary, bands array<long>, signature array<long>"
 
@@ -41,10 +44,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, bands:
     table gives an empty result.
 
     Equal sets are first reduced to one representative, however many copies
-    there are. A representative is compared with one hub of a band it shares;
-    only documents that then still lie in different components, and share one
-    of their rarest shingles, are compared with each other. So a large group of copies costs a link each, not a pair
-    for any two, and yet no link that would join two components is left out.
+    there are. A representative is compared with the first and the closest hub of
+    the bands it shares; only documents that then still lie in different
+    components, and share one of their rarest shingles, are compared with each
+    other. So a large group of copies costs two links each, not a pair for any
+    two, and yet no link that would join two components is left out.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = stored(texts.mapInArrow(_signer(shingle, bands, rows), _SIGNED), "signatures")
@@ -52,26 +56,28 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, bands:
     copies = able.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
     firsts = stored(able.select("doc_id", "set_key").join(copies, "set_key").where("doc_id <> first_id").select("doc_id", "first_id"), "copies")
     alone = able.join(copies, "set_key", "left").where("first_id is null or first_id = doc_id")
+    alone = stored(alone.select("doc_id", "n_shingles", "signature", "bands"), "representatives")
+    signatures = alone.select("doc_id", "n_shingles", "signature")
+    alike = _sizes_fit("n_shingles", "n_shingles_2", percent) & (_differing("signature", "signature_2", bands * rows) <= int(bands * rows * MOST_DIFFERENT))
 
-    banded = alone.select("doc_id", "n_shingles", "signature", F.explode("bands").alias("band"))
+    banded = alone.select("doc_id", F.explode("bands").alias("band"))
     hubs = banded.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("top")).where("hub < top")
     shared = stored(banded.join(hubs.select("band", "hub"), "band"), "bands")
-    hub_signatures = alone.select(F.col("doc_id").alias("hub"), F.col("n_shingles").alias("hub_shingles"), F.col("signature").alias("hub_signature"))
-    near = shared.where("doc_id <> hub").select("doc_id", "hub", "n_shingles", "signature").distinct().join(hub_signatures, "hub")
-    near = near.where(_sizes_fit("n_shingles", "hub_shingles", percent) & _alike("signature", "hub_signature", bands * rows))
-    stars = near.groupBy("doc_id").agg(F.min("hub").alias("a")).select("a", F.col("doc_id").alias("b"))
+    texts = stored(texts.join(shared.select("doc_id").distinct(), "doc_id", "left_semi"), "texts")
+    near = shared.where("doc_id <> hub").select("doc_id", "hub").distinct().join(signatures, "doc_id").join(_second(signatures).withColumnRenamed("doc_id_2", "hub"), "hub").where(alike)
+    differing = _differing("signature", "signature_2", bands * rows)
+    stars = near.groupBy("doc_id").agg(F.min("hub").alias("first"), F.min(F.struct(differing.alias("bits"), "hub")).alias("closest"))
+    stars = stars.select(F.explode(F.array_distinct(F.array("first", "closest.hub"))).alias("a"), F.col("doc_id").alias("b"))
     links = stored(_confirmed(stars, texts, shingle, percent), "links")
     found = stored(connected_components(links), "components")
 
     placed = shared.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     open_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    rest = placed.join(open_bands, "band", "left_semi").select("doc_id", "component", "n_shingles", "signature").distinct()
-    rest = _with_rarest(stored(rest, "undecided"), texts, shingle, percent)
-    other = rest.select("rare", *(F.col(c).alias(f"{c}_2") for c in ("doc_id", "component", "n_shingles", "signature")))
-    across = rest.join(other, "rare").where(F.col("component") < F.col("component_2"))
-    across = across.where(_sizes_fit("n_shingles", "n_shingles_2", percent) & _alike("signature", "signature_2", bands * rows))
-    across = across.select(F.col("doc_id").alias("a"), F.col("doc_id_2").alias("b")).distinct()
-    across = stored(across, "pairs")
+    rest = stored(placed.join(open_bands, "band", "left_semi").select("doc_id", "component").distinct().join(signatures, "doc_id"), "undecided")
+    rare = stored(_rarest(texts.join(rest.select("doc_id").distinct(), "doc_id", "left_semi"), shingle, percent).join(rest, "doc_id"), "rarest")
+    meet = (F.col("rare") == F.col("rare_2")) & (F.col("size_class") == F.col("partner_class_2")) & (F.col("partner_class") == F.col("size_class_2"))
+    across = rare.join(_second(rare), meet & (F.col("component") < F.col("component_2")) & alike)
+    across = stored(across.select(F.col("doc_id").alias("a"), F.col("doc_id_2").alias("b")).distinct(), "pairs")
     more = _confirmed(across, texts, shingle, percent)
 
     # Copies of a text are already linked to its representative. An id that repeats with other texts links their groups.
@@ -98,20 +104,31 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
 
 
-def _with_rarest(members: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """``members`` once for each ``rare`` shingle that a similar text could not do without.
+def _second(rows: DataFrame) -> DataFrame:
+    """``rows`` as the other side of a pair."""
+    return rows.select(*(F.col(c).alias(f"{c}_2") for c in rows.columns))
 
-    Two sets that are similar enough share at least ``percent`` of the larger
-    one, so among the rarest shingles of each, one more than may be missing, there
-    is a common one. Texts that only share a widespread passage don't meet.
+
+def _rarest(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The ``rare`` shingles that a text shares with any similar text of a size class.
+
+    Similar sets of ``n`` and ``m`` shingles have at least ``percent * (n + m) /
+    (100 + percent)`` in common. So with all shingles in one order, the rarest
+    first, there is a common one among the first ``n`` less that many plus one of
+    the one set, and likewise of the other. Texts that only share a widespread
+    passage, or that each changed too much of one original, don't meet. Returns
+    ``doc_id``, ``rare``, the text's ``size_class`` and the ``partner_class``.
     """
-    own = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
-    own = stored(own.mapInArrow(_lister(shingle), "doc_id long, rare long").distinct(), "shingles")
+    own = stored(texts.select("doc_id", "text").mapInArrow(_lister(shingle), "doc_id long, set long, n int, rare long"), "shingles")
     often = own.groupBy("rare").agg(F.count("*").alias("often")).where("often > 1")
-    n, rank = F.count("*").over(Window.partitionBy("doc_id")), F.row_number().over(Window.partitionBy("doc_id").orderBy("often", "rare"))
-    ranked = own.join(often, "rare", "left").withColumn("often", F.coalesce("often", F.lit(1))).select("doc_id", "rare", "often", n.alias("n"), rank.alias("rank"))
-    needed = ranked.where(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).where("often > 1")
-    return members.join(needed.select("doc_id", "rare"), "doc_id")
+    same_set = Window.partitionBy("doc_id", "set")
+    alone = F.col("n") - F.count("*").over(same_set)
+    ranked = own.join(often, "rare").withColumn("rank", alone + F.row_number().over(same_set.orderBy("often", "rare")))
+    size_class = lambda n: F.floor(F.log(n) / math.log(CLASS_WIDTH)).cast("int")
+    common = lambda c: F.ceil(percent * (F.col("n") + F.floor(F.pow(F.lit(CLASS_WIDTH), c))) / (100 + percent))
+    classes = F.sequence(size_class(F.greatest(F.floor(F.col("n") * percent / 100), F.lit(1))), size_class(F.ceil(F.col("n") * 100 / percent)))
+    partners = F.filter(classes, lambda c: F.col("rank") <= F.col("n") - common(c) + 1)
+    return ranked.select("doc_id", "rare", size_class(F.col("n")).alias("size_class"), F.explode(partners).alias("partner_class")).distinct()
 
 
 def _sizes_fit(a: str, b: str, percent: int) -> Column:
@@ -119,10 +136,9 @@ def _sizes_fit(a: str, b: str, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
-def _alike(a: str, b: str, bits: int) -> Column:
-    """Whether two bit signatures differ in few enough places for the similarity sought."""
-    differ = sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range((bits + 63) // 64)), F.lit(0))
-    return differ <= int(bits * MOST_DIFFERENT)
+def _differing(a: str, b: str, bits: int) -> Column:
+    """In how many places two bit signatures differ."""
+    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range((bits + 63) // 64)), F.lit(0))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -170,14 +186,17 @@ def _signer(shingle: int, bands: int, rows: int) -> Callable:
 
 
 def _lister(shingle: int) -> Callable:
-    """A function over Arrow batches ``(doc_id, text)`` that gives each shingle of each text."""
+    """A function over Arrow batches ``(doc_id, text)`` that gives each distinct shingle of each text, with a key and the size of its set."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, data, bounds in text_blocks(batch.column(1)):
+            for first, _, data, bounds in text_blocks(batch.column(1)):
                 hashes, starts = shingle_hashes(data, bounds, shingle)
-                ids = batch.column(0).slice(first, last - first).take(pa.array(np.repeat(np.arange(last - first), np.diff(starts))))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(hashes.view(np.int64))], ["doc_id", "rare"])
+                for row, (i, j) in enumerate(zip(starts[:-1], starts[1:]), first):
+                    found = np.unique(hashes[i:j])
+                    n, key = len(found), found.sum(dtype=np.uint64).view(np.int64)
+                    columns = [np.full(n, batch.column(0)[row].as_py(), np.int64), np.full(n, key), np.full(n, n, np.int32), found.view(np.int64)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "set", "n", "rare"])
 
     return listed
 
