@@ -76,7 +76,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, bands:
     rest = stored(placed.join(open_bands, "band", "left_semi").select("doc_id", "component").distinct().join(signatures, "doc_id"), "undecided")
     rare = stored(_rarest(texts.join(rest.select("doc_id").distinct(), "doc_id", "left_semi"), shingle, percent).join(rest, "doc_id"), "rarest")
     meet = (F.col("rare") == F.col("rare_2")) & (F.col("size_class") == F.col("partner_class_2")) & (F.col("partner_class") == F.col("size_class_2"))
-    across = rare.join(_second(rare), meet & (F.col("component") < F.col("component_2")) & alike)
+    common = F.ceil(percent * (F.col("n_shingles") + F.col("n_shingles_2")) / (100 + percent))
+    early = (F.col("rank") <= F.col("n_shingles") - common + 1) & (F.col("rank_2") <= F.col("n_shingles_2") - common + 1)
+    across = rare.join(_second(rare), meet & (F.col("component") < F.col("component_2")) & early & alike)
     across = stored(across.select(F.col("doc_id").alias("a"), F.col("doc_id_2").alias("b")).distinct(), "pairs")
     more = _confirmed(across, texts, shingle, percent)
 
@@ -117,7 +119,8 @@ def _rarest(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     first, there is a common one among the first ``n`` less that many plus one of
     the one set, and likewise of the other. Texts that only share a widespread
     passage, or that each changed too much of one original, don't meet. Returns
-    ``doc_id``, ``rare``, the text's ``size_class`` and the ``partner_class``.
+    ``doc_id``, ``rare``, its ``rank`` in that order, the text's ``size_class``
+    and the ``partner_class``.
     """
     own = stored(texts.select("doc_id", "text").mapInArrow(_lister(shingle), "doc_id long, set long, n int, rare long"), "shingles")
     often = own.groupBy("rare").agg(F.count("*").alias("often")).where("often > 1")
@@ -128,7 +131,7 @@ def _rarest(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     common = lambda c: F.ceil(percent * (F.col("n") + F.floor(F.pow(F.lit(CLASS_WIDTH), c))) / (100 + percent))
     classes = F.sequence(size_class(F.greatest(F.floor(F.col("n") * percent / 100), F.lit(1))), size_class(F.ceil(F.col("n") * 100 / percent)))
     partners = F.filter(classes, lambda c: F.col("rank") <= F.col("n") - common(c) + 1)
-    return ranked.select("doc_id", "rare", size_class(F.col("n")).alias("size_class"), F.explode(partners).alias("partner_class")).distinct()
+    return ranked.select("doc_id", "rare", "rank", size_class(F.col("n")).alias("size_class"), F.explode(partners).alias("partner_class")).distinct()
 
 
 def _sizes_fit(a: str, b: str, percent: int) -> Column:
