@@ -71,6 +71,13 @@ def test_words_that_reveal_an_entity(spark):
     assert all(clean[i].text == t for i, t, *_ in revealing_corpus() if i >= 5)
 
 
+def test_copies_of_a_text_do_not_hide_a_revealing_word(spark):
+    rows = [f"on day {d} the sailor Quimby wrote from q.imby@mail.example" for d in "abcde" for _ in range(40)]
+    rows += [f"the sea was calm on day {i} and the sailor wrote home from port" for i in range(300)]
+    report = {r.doc_id: r.spans for r in disclosure_report(spark.createDataFrame([(i, t, None, None) for i, t in enumerate(rows)], SCHEMA)).collect()}
+    assert all("removed:20:26" in report[i] for i in range(200)) and not any(report[i] for i in range(200, 500))
+
+
 def test_sanitised_rows_keep_their_shape(spark):
     rows = [(1, "call +1 555 010 7788 or a@b.cd", "s", 2), (None, None, None, None), (3, "", "t", 3), (3, "", "t", 3)]
     found = sanitised(spark.createDataFrame(rows, SCHEMA))

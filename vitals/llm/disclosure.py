@@ -30,6 +30,8 @@ PUNCTUATION = ".,;:!?\"'()[]"
 
 #: A word reveals an entity by the share of its information that it provides; the pair must occur in so many different lines.
 GENERALISE, REMOVE, LEAST_LINES = 0.75, 0.9, 3
+#: One in so many different lines is searched first for words that are too common to reveal anything.
+SIEVE = 16
 
 _SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 
@@ -93,8 +95,9 @@ def _placed_words(lines: DataFrame) -> DataFrame:
 def revealing_words(lines: DataFrame, docs: DataFrame, generalise: float = GENERALISE, least_lines: int = LEAST_LINES) -> DataFrame:
     """``value``, ``word`` and ``share``: how much of an entity's information a word provides.
 
-    A word counts wherever it occurs in the corpus. An entity, and a word beside
-    it, count once for each different line, so copies of one text are no evidence.
+    A word counts wherever it occurs in the corpus. Words, entities and words
+    beside an entity all count once for each different line, so copies of one text
+    are no evidence either way.
     """
     key = F.xxhash64("line").alias("line_key")
     values = lines.select(key, F.explode(F.array_distinct(F.transform("entities", lambda s: s.value))).alias("value")).distinct()
@@ -102,12 +105,22 @@ def revealing_words(lines: DataFrame, docs: DataFrame, generalise: float = GENER
     words = _words(lines.select(key, "line").distinct(), "line").select("line_key", "word").distinct()
     pairs = values.join(entities, "value").join(words, "line_key").groupBy("value", "word").agg(F.count("*").alias("joint"), F.first("entity_lines").alias("entity_lines"))
     pairs = stored(pairs.where(F.col("joint") >= least_lines), "word-pairs")
-    hashed = lambda words: words.select(F.xxhash64("word").alias("word_key"))
-    wanted = stored(hashed(pairs).distinct(), "words")
-    counts = hashed(_words(docs, "text")).join(wanted, "word_key", "left_semi").groupBy("word_key").agg(F.count("*").alias("times"))
-    total = docs.agg(F.sum(F.size(F.split("text", "\n")))).first()[0] or 1
-    share = 1 - F.log(F.greatest(F.col("times") / F.col("joint"), F.lit(1.0))) / F.log(F.greatest(F.lit(float(total)) / F.col("entity_lines"), F.lit(1.000001)))
-    return pairs.withColumn("word_key", F.xxhash64("word")).join(counts, "word_key").select("value", "word", share.alias("share")).where(F.col("share") >= generalise)
+    corpus = docs.select(F.explode(F.split("text", "\n")).alias("line")).where("line <> ''").select(F.xxhash64("line").alias("line_key"), "line")
+    total = float(corpus.select("line_key").distinct().count() or 1)
+    information = F.log(F.greatest(F.lit(total) / F.col("entity_lines"), F.lit(1.000001)))
+    pairs = pairs.withColumn("word_key", F.xxhash64("word")).withColumn("most", F.col("joint") * F.exp((1 - generalise) * information))
+    # Few of the different lines are enough to tell that a word is too common to reveal anything.
+    wanted = stored(pairs.groupBy("word_key").agg(F.max("most").alias("most")), "words")
+    common = _line_counts(corpus.where(F.col("line_key") % SIEVE == 0), wanted).join(wanted, "word_key").where(F.col("times") > F.col("most") + 1)
+    counts = _line_counts(corpus, stored(wanted.join(common, "word_key", "left_anti"), "rare-words"))
+    share = 1 - F.log(F.greatest(F.col("times") / F.col("joint"), F.lit(1.0))) / information
+    return pairs.join(counts, "word_key").select("value", "word", share.alias("share")).where(F.col("share") >= generalise)
+
+
+def _line_counts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``word_key`` and ``times``: in how many different lines each wanted word occurs."""
+    words = _words(lines, "line").select("line_key", F.xxhash64("word").alias("word_key"))
+    return words.join(wanted, "word_key", "left_semi").distinct().groupBy("word_key").agg(F.count("*").alias("times"))
 
 
 def with_revealing_words(found: DataFrame, texts: DataFrame, generalise: float = GENERALISE, remove: float = REMOVE, least_lines: int = LEAST_LINES) -> DataFrame:
