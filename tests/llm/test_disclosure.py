@@ -78,6 +78,14 @@ def test_copies_of_a_text_do_not_hide_a_revealing_word(spark):
     assert all("removed:20:26" in report[i] for i in range(200)) and not any(report[i] for i in range(200, 500))
 
 
+def test_words_that_reveal_an_entity_seen_once(spark):
+    rows = ["the sailor Quimby wrote from q.imby@mail.example and +1 555 010 7788"]
+    rows += [f"the sea was calm on day {i} and the sailor wrote home from port" for i in range(300)]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(rows)], SCHEMA)
+    report = {r.doc_id: r.spans for r in disclosure_report(docs).collect()}
+    assert report[0] == "email:29:48,phone:53:68,general:11:17" and not any(report[i] for i in range(1, 301))
+
+
 def test_sanitised_rows_keep_their_shape(spark):
     rows = [(1, "call +1 555 010 7788 or a@b.cd", "s", 2), (None, None, None, None), (3, "", "t", 3), (3, "", "t", 3)]
     found = sanitised(spark.createDataFrame(rows, SCHEMA))

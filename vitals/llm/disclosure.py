@@ -4,7 +4,8 @@ Fixed patterns find e-mail addresses, network addresses, card numbers and phone
 numbers. Removing only those can leave words that point to the same person. How
 strongly a word reveals an entity is estimated from the corpus: the share of the
 entity's information content that seeing the word in a line provides, which is
-their pointwise mutual information over the entity's own information. Words
+their pointwise mutual information over the entity's own information. The
+estimate is smoothed, so it holds for entities that occur only once, too. Words
 above one threshold are generalised, words above a higher one removed.
 """
 
@@ -28,8 +29,10 @@ IP_VALUE = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?[
 #: Words are runs of characters other than white space, without the punctuation around them.
 PUNCTUATION = ".,;:!?\"'()[]"
 
-#: A word reveals an entity by the share of its information that it provides; the pair must occur in so many different lines.
-GENERALISE, REMOVE, LEAST_LINES = 0.75, 0.9, 3
+#: A word reveals an entity by the share of its information that it provides.
+GENERALISE, REMOVE = 0.75, 0.9
+#: Each word counts as if it had been in so many more lines, which hold an entity as often as any line does.
+DOUBT = 2
 #: One in so many different lines is searched first for words that are too common to reveal anything.
 SIEVE = 16
 
@@ -92,29 +95,37 @@ def _placed_words(lines: DataFrame) -> DataFrame:
     return words.withColumn("end", F.col("start") + F.char_length("written"))
 
 
-def revealing_words(lines: DataFrame, docs: DataFrame, generalise: float = GENERALISE, least_lines: int = LEAST_LINES) -> DataFrame:
-    """``value``, ``word`` and ``share``: how much of an entity's information a word provides.
+def revealing_words(words: DataFrame, places: DataFrame, docs: DataFrame, generalise: float = GENERALISE) -> DataFrame:
+    """``place``, ``word`` and ``share``: how much of an entity's information a word provides.
 
-    A word counts wherever it occurs in the corpus. Words, entities and words
-    beside an entity all count once for each different line, so copies of one text
-    are no evidence either way.
+    ``words`` has the ``word`` of each ``line_key``, ``places`` is from
+    ``_places``. A word counts wherever it occurs in the corpus. Words, entities
+    and words beside an entity all count once for each different line, so copies
+    of one text are no evidence either way.
     """
-    key = F.xxhash64("line").alias("line_key")
-    values = lines.select(key, F.explode(F.array_distinct(F.transform("entities", lambda s: s.value))).alias("value")).distinct()
-    entities = values.groupBy("value").agg(F.count("*").alias("entity_lines")).where(F.col("entity_lines") >= least_lines)
-    words = _words(lines.select(key, "line").distinct(), "line").select("line_key", "word").distinct()
-    pairs = values.join(entities, "value").join(words, "line_key").groupBy("value", "word").agg(F.count("*").alias("joint"), F.first("entity_lines").alias("entity_lines"))
-    pairs = stored(pairs.where(F.col("joint") >= least_lines), "word-pairs")
+    pairs = places.join(words.distinct(), "line_key").groupBy("place", "word").agg(F.count("*").alias("joint"), F.first("entity_lines").alias("entity_lines"))
     corpus = docs.select(F.explode(F.split("text", "\n")).alias("line")).where("line <> ''").select(F.xxhash64("line").alias("line_key"), "line")
     total = float(corpus.select("line_key").distinct().count() or 1)
-    information = F.log(F.greatest(F.lit(total) / F.col("entity_lines"), F.lit(1.000001)))
-    pairs = pairs.withColumn("word_key", F.xxhash64("word")).withColumn("most", F.col("joint") * F.exp((1 - generalise) * information))
+    chance = F.least(F.col("entity_lines") / total, F.lit(0.999999))
+    together = F.col("joint") + DOUBT * chance
+    pairs = stored(pairs.select("place", "word", F.xxhash64("word").alias("word_key"), chance.alias("chance"), together.alias("together")), "word-pairs")
     # Few of the different lines are enough to tell that a word is too common to reveal anything.
-    wanted = stored(pairs.groupBy("word_key").agg(F.max("most").alias("most")), "words")
+    most = F.col("together") / F.pow("chance", F.lit(1 - generalise)) - DOUBT
+    wanted = stored(pairs.groupBy("word_key").agg(F.max(most).alias("most")), "words")
     common = _line_counts(corpus.where(F.col("line_key") % SIEVE == 0), wanted).join(wanted, "word_key").where(F.col("times") > F.col("most") + 1)
     counts = _line_counts(corpus, stored(wanted.join(common, "word_key", "left_anti"), "rare-words"))
-    share = 1 - F.log(F.greatest(F.col("times") / F.col("joint"), F.lit(1.0))) / information
-    return pairs.join(counts, "word_key").select("value", "word", share.alias("share")).where(F.col("share") >= generalise)
+    share = 1 - F.log(F.col("together") / (F.col("times") + DOUBT)) / F.log("chance")
+    return pairs.join(counts, "word_key").select("place", "word", share.alias("share")).where(F.col("share") >= generalise)
+
+
+def _places(lines: DataFrame) -> DataFrame:
+    """The sets of lines that hold an entity: ``line_key``, ``place`` and its number of ``entity_lines``.
+
+    Entities in the same lines are revealed by the same words, so they share one place.
+    """
+    values = lines.select("line_key", F.explode(F.transform("entities", lambda s: s.value)).alias("value")).distinct()
+    entities = values.groupBy("value").agg(F.count("*").alias("entity_lines"), F.bit_xor("line_key").alias("place"))
+    return values.join(entities, "value").select("line_key", "place", "entity_lines").distinct()
 
 
 def _line_counts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -123,17 +134,18 @@ def _line_counts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
     return words.join(wanted, "word_key", "left_semi").distinct().groupBy("word_key").agg(F.count("*").alias("times"))
 
 
-def with_revealing_words(found: DataFrame, texts: DataFrame, generalise: float = GENERALISE, remove: float = REMOVE, least_lines: int = LEAST_LINES) -> DataFrame:
+def with_revealing_words(found: DataFrame, texts: DataFrame, generalise: float = GENERALISE, remove: float = REMOVE) -> DataFrame:
     """``found``, made by ``with_personal_data``, with ``_revealing``: the words that reveal its personal data.
 
     Such a word lies in the same line as the entity and outside all personal
     data. Its kind is ``general`` or ``removed``. ``texts`` is the whole corpus.
     """
-    lines = stored(_private_lines(found), "private-lines")
-    revealing = revealing_words(lines, texts.select(F.col("text").cast("string").alias("text")), generalise, least_lines)
+    lines = stored(_private_lines(found).withColumn("line_key", F.xxhash64("line")), "private-lines")
+    places = stored(_places(lines), "places")
     words = _placed_words(lines).where(~F.exists("entities", lambda s: (s.start < F.col("end")) & (s.end > F.col("start"))))
-    words = words.select("text_key", F.explode("entities.value").alias("value"), F.lower("written").alias("word"), "start", "end", "written")
-    hits = words.join(revealing, ["value", "word"]).groupBy("text_key", "start", "end", "written").agg(F.max("share").alias("share"))
+    words = stored(words.select("text_key", "line_key", F.lower("written").alias("word"), "start", "end", "written"), "placed-words")
+    revealing = revealing_words(words.select("line_key", "word"), places, texts.select(F.col("text").cast("string").alias("text")), generalise)
+    hits = words.join(places, "line_key").join(revealing, ["place", "word"]).groupBy("text_key", "start", "end", "written").agg(F.max("share").alias("share"))
     kind = F.when(F.col("share") >= remove, "removed").otherwise("general")
     hits = hits.groupBy(F.col("text_key").alias("_text_key")).agg(F.array_sort(F.collect_list(F.struct(kind.alias("kind"), "start", "end", F.col("written").alias("value")))).alias("_revealing"))
     joined = found.withColumn("_text_key", F.md5("_private.text")).join(stored(hits, "revealing-words"), "_text_key", "left")
