@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from vitals.llm.components import connected_components
-from vitals.llm.near_duplicates import near_duplicates, without_near_duplicates
+from vitals.llm.near_duplicates import BANDS, MOST_DIFFERENT, ROWS, _signer, near_duplicates, without_near_duplicates
 
 SCHEMA = "doc_id long, text string, component_id string"
 
@@ -53,6 +56,16 @@ def test_groups_match_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_signatures_of_short_similar_texts_are_alike():
+    """Texts of 8 and 7 random words share 3 of 4 shingles, which is exactly 75 %."""
+    rnd, n = random.Random(7), 5000
+    texts = [" ".join(words[:k]) for words in ([f"w{rnd.randrange(10**6)}" for _ in range(8)] for _ in range(n)) for k in (8, 7)]
+    signed = next(_signer(5, BANDS, ROWS)(iter([pa.RecordBatch.from_arrays([pa.array(range(2 * n)), pa.array(texts)], ["doc_id", "text"])])))
+    signatures = np.array(signed.column("signature").values).reshape(2 * n, -1)
+    differing = np.bitwise_count((signatures[::2] ^ signatures[1::2]).view(np.uint64)).sum(axis=1)
+    assert (differing > int(BANDS * ROWS * MOST_DIFFERENT)).sum() <= n // 1000
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = made_up_texts()
     repeated = [rows[0], (None, "no id", "x"), (None, "no id", "x")]

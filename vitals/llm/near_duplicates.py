@@ -179,9 +179,10 @@ def _signer(shingle: int, bands: int, rows: int) -> Callable:
                 continue
             table = np.array(least)
             keyed = (table.reshape(-1, bands, rows).astype(np.uint64) * place).sum(axis=2, dtype=np.uint64)
+            # The lowest bit of a minimum is only the parity of its shingle, so each minimum is mixed before a bit is taken.
+            bits = mixed(table + np.arange(n, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(63)
             keyed = mixed(keyed + np.arange(bands, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
-            bits = np.pad((table & 1).astype(np.uint8), ((0, 0), (0, pad)))
-            signature = np.packbits(bits, axis=1).view(np.int64)
+            signature = np.packbits(np.pad(bits.astype(np.uint8), ((0, 0), (0, pad))), axis=1).view(np.int64)
             lists = [pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1], x.ravel()) for x in (keyed, signature)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), *lists], ["doc_id", "n_shingles", "set_key", "bands", "signature"])
 
