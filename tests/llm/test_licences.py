@@ -24,5 +24,37 @@ def test_notices_are_found_and_named(spark):
     assert None in named and not {500, 501} & set(named)
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+
+
+def test_full_and_wrapped_notices(spark):
+    held = "Copyright 2021 Acme Corp. All rights reserved."
+    within = "The ducks swam on the pond, and this text is released under the MIT License as the sailor said in May"
+    texts = [f"MIT License\n\n{held}\n\n{MIT}\n\nthe end", GPL, BSD, MIT.replace("\n", " "), within, "Released under the MIT License\nAll rights reserved"]
+    found = licence_notices(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)).collect()
+    named = sorted((r.doc_id, r.line, r.family, r.notice) for r in found if r.family != "unknown")
+    assert named == [
+        (0, 2, "proprietary", held),
+        (0, 4, "mit", MIT),
+        (1, 0, "gpl", GPL),
+        (2, 0, "bsd", BSD),
+        (3, 0, "mit", texts[3]),
+        (4, 0, "mit", within),
+        (5, 0, "mit", "Released under the MIT License"),
+        (5, 1, "proprietary", "All rights reserved"),
+    ]
+
+
 def test_empty_table(spark):
     assert licence_notices(spark.createDataFrame([], SCHEMA)).collect() == []

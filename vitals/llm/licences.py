@@ -1,11 +1,11 @@
 """Licence notices in texts.
 
-A paragraph is classified by multinomial logistic regression over its words and
+A passage is classified by multinomial logistic regression over its words and
 word pairs. The model is fitted on templates of common notices, whole and with
 words left out, and on sentences that mention licences without granting one. Its
-probabilities are tempered on templates held back, and a paragraph that no
-family clearly claims is unknown. A claim counts only if the paragraph also
-shares most of its words with a template of that family.
+probabilities are tempered on templates held back, and a passage that no family
+clearly claims is unknown. A claim counts only if the passage also contains most
+of a template of that family, whatever else it says.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitals.llm.columns import let
+from vitals.llm.tables import stored
 
 #: Usual short notices of each licence family.
 TEMPLATES = {
@@ -45,9 +46,13 @@ OTHERS = [
     "They were granted a licence to sell wine.",
     "The apache helicopter landed near the creative commons garden.",
 ]
-#: A paragraph without any of these words is not taken for a notice.
+#: A line without any of these words is not taken for a notice.
 ANCHORS = ("licens", "licenc", "copyright", "rights", "permission", "permitted", "redistribut", "public domain")
 UNKNOWN = "unknown"
+#: Stands between a line's number and its text.
+MARK = "\x01"
+#: Where a passage ends in numbered lines: before and after a blank line, and after a line that ends a sentence.
+PASSAGE_END = r"""\n(?=[0-9]+\x01\s*(?:\n|$))|(?<=[\x01.!?:;]["')\]]{0,2}[ \t\r]{0,9})\n"""
 
 
 def _tokens(text: str) -> list[str]:
@@ -88,43 +93,61 @@ def fit_licences(rounds: int = 300, copies: int = 12, seed: int = 1) -> tuple[li
     return classes, {g: (weights[i] * heat).tolist() for g, i in vocabulary.items()}, (bias * heat).tolist()
 
 
-def licence_notices(docs: DataFrame, least: float = 0.5, overlap: float = 0.6) -> DataFrame:
-    """Every paragraph that reads like a licence notice.
+def licence_notices(docs: DataFrame, least: float = 0.5, contained: float = 0.75) -> DataFrame:
+    """Every line or wrapped passage that reads like a licence notice.
 
     Returns ``doc_id``, ``line`` (its number from 0), ``family``, ``probability``
     and ``notice``. ``family`` is ``unknown`` where no family reaches ``least``,
-    or where the paragraph shares less than ``overlap`` of its words with each of
-    the family's templates. Paragraphs are lines. A null or empty text has none,
+    or where less than ``contained`` of the words and word pairs of each of the
+    family's templates is there. Lines are judged alone first. Where none of a
+    wrapped passage has a family but the whole has, the passage is one notice, at
+    its first line with a word on licences. A null or empty text has none,
     repeated rows have theirs each time, a null ``doc_id`` stays null, other
     columns are left out, and an empty table gives no rows.
     """
-    classes, weights, bias = fit_licences()
+    found = stored(_candidates(docs), "licence-lines")
+    notices = found.select("notice").union(found.select("passage")).distinct()
+    scored = stored(_classified(notices, least, contained), "licence-families")
+    known = scored.where(F.col("family") != UNKNOWN)
+    named = found.select("passage", "notice").distinct().join(known, "notice", "left_semi").select("passage").distinct()
+    whole = known.join(named.withColumnRenamed("passage", "notice"), "notice", "left_anti").select(F.col("notice").alias("passage"), F.struct("family", "probability", "notice").alias("whole"))
+    judged = found.join(scored, "notice", "left").join(whole, "passage", "left").where("whole is null or line = first_line")
+    best = lambda c, otherwise: F.coalesce(F.col(f"whole.{c}"), F.col(c), F.lit(otherwise)).alias(c)
+    return judged.select("doc_id", "line", best("family", UNKNOWN), best("probability", 0.0), best("notice", ""))
+
+
+def _candidates(docs: DataFrame) -> DataFrame:
+    """Each line with a word on licences: ``doc_id``, ``line``, ``notice``, its ``passage`` and that one's ``first_line``."""
     anchors = "(?i)" + "|".join(ANCHORS)
-    lines = F.filter(F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("line"), x.alias("notice"))), lambda x: x.notice.rlike(anchors))
-    found = docs.where(F.col("text").rlike(anchors)).select("doc_id", F.inline(lines))
+    numbered = F.array_join(F.transform(F.split("text", "\n"), lambda x, i: F.concat(i.cast("string"), F.lit(MARK), x)), "\n")
+    passages = F.filter(F.split(numbered, PASSAGE_END), lambda x: x.rlike(anchors))
+    found = docs.where(F.col("text").rlike(anchors)).select("doc_id", F.explode(passages).alias("passage"))
+    number = lambda x: F.substring_index(x, MARK, 1)
+    line = lambda x: F.struct(number(x).cast("int").alias("line"), x.substr(F.char_length(number(x)) + 2, F.char_length(x)).alias("notice"))
+    found = found.select("doc_id", F.transform(F.split("passage", "\n"), line).alias("lines"))
+    found = found.select("doc_id", F.array_join("lines.notice", "\n").alias("passage"), F.filter("lines", lambda x: x.notice.rlike(anchors)).alias("lines"))
+    return found.select("doc_id", "passage", F.get("lines.line", F.lit(0)).alias("first_line"), F.inline("lines"))
+
+
+def _classified(notices: DataFrame, least: float, contained: float) -> DataFrame:
+    """``notice``, ``family`` and ``probability`` of different texts, without those that have no known word."""
+    classes, weights, bias = fit_licences()
     words = F.array_remove(F.split(F.lower("notice"), "[^a-z0-9]+"), "")
     pairs = lambda w: F.array_compact(F.transform(w, lambda x, i: F.concat(x, F.lit(" "), F.get(w, i + 1))))
-    found = found.withColumn("words", F.array_distinct(words))
     grams = F.array_distinct(let(words, lambda w: F.concat(w, pairs(w))))
-
-    model = docs.sparkSession.createDataFrame(list(weights.items()), "gram string, weights array<double>")
-    notices = found.select("notice", "words", grams.alias("grams")).dropDuplicates(["notice"])
-    scored = notices.select("notice", "words", F.explode("grams").alias("gram")).join(model, "gram")
+    templates = [(family, sorted(_grams(_tokens(t)))) for family in TEMPLATES for t in TEMPLATES[family]]
+    there = [F.when(F.size(F.array_intersect("grams", F.array(*map(F.lit, t)))) >= contained * len(t), F.struct(F.lit(family).alias("family"), F.array(*map(F.lit, t)).alias("grams"))) for family, t in templates]
+    notices = notices.select("notice", grams.alias("grams")).withColumn("there", F.array_compact(F.array(*there)))
+    # Beside a template, the other words of a long passage say nothing about the family.
+    telling = F.when(F.size("there") > 0, F.array_intersect("grams", F.flatten("there.grams"))).otherwise(F.col("grams"))
+
+    model = notices.sparkSession.createDataFrame(list(weights.items()), "gram string, weights array<double>")
+    scored = notices.select("notice", F.col("there.family").alias("families"), F.explode(telling).alias("gram")).join(model, "gram")
     total = [F.sum(F.col("weights")[i]).alias(f"w{i}") for i in range(len(classes))]
-    scored = scored.groupBy("notice").agg(F.first("words").alias("words"), F.count("*").alias("n"), *total)
+    scored = scored.groupBy("notice").agg(F.first("families").alias("families"), F.count("*").alias("n"), *total)
     odds = F.array(*(F.exp(F.col(f"w{i}") / F.sqrt("n") + b) for i, b in enumerate(bias)))
     share = let(odds, lambda o: F.transform(o, lambda x: x / F.aggregate(o, F.lit(0.0), lambda a, y: a + y)))
     scored = scored.withColumn("shares", share).withColumn("probability", F.array_max("shares"))
     scored = scored.withColumn("family", F.array(*map(F.lit, classes))[F.array_position("shares", F.col("probability")).cast("int") - 1])
-    sure = (F.col("probability") >= least) & F.coalesce(_overlap(F.col("family"), F.col("words")) >= overlap, F.lit(False))
-    scored = scored.select("notice", F.when(sure, F.col("family")).otherwise(UNKNOWN).alias("family"), "probability")
-    return found.join(scored, "notice", "left").select("doc_id", "line", F.coalesce("family", F.lit(UNKNOWN)).alias("family"), F.coalesce("probability", F.lit(0.0)).alias("probability"), "notice")
-
-
-def _overlap(family: Column, words: Column) -> Column:
-    """The best share of common words with a template of the family."""
-    best = F.lit(None).cast("double")
-    for name, templates in TEMPLATES.items():
-        own = [F.array(*(F.lit(w) for w in sorted(set(_tokens(t))))) for t in templates]
-        best = F.when(family == name, F.greatest(F.lit(0.0), *(F.size(F.array_intersect(words, t)) / F.size(F.array_union(words, t)) for t in own))).otherwise(best)
-    return best
+    sure = (F.col("probability") >= least) & F.array_contains("families", F.col("family"))
+    return scored.select("notice", F.when(sure, F.col("family")).otherwise(UNKNOWN).alias("family"), "probability")
