@@ -33,8 +33,6 @@ PUNCTUATION = ".,;:!?\"'()[]"
 GENERALISE, REMOVE = 0.75, 0.9
 #: Each word counts as if it had been in so many more lines, which hold an entity as often as any line does.
 DOUBT = 2
-#: One in so many different lines is searched first for words that are too common to reveal anything.
-SIEVE = 16
 
 _SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 
@@ -79,12 +77,6 @@ def _private_lines(found: DataFrame) -> DataFrame:
     return lines.where(F.size("entities") > 0)
 
 
-def _words(texts: DataFrame, column: str) -> DataFrame:
-    """``texts`` once for each ``word`` of a column, in lower case."""
-    words = texts.withColumn("word", F.explode(words_of(F.lower(column))))
-    return words.withColumn("word", F.btrim("word", F.lit(PUNCTUATION))).where("word <> ''")
-
-
 def _placed_words(lines: DataFrame) -> DataFrame:
     """``lines`` once for each ``written`` word, with its ``start`` and ``end`` in the text."""
     parts = lines.select("*", F.posexplode(F.split("line", r"\s")).alias("at", "part"))
@@ -104,18 +96,26 @@ def revealing_words(words: DataFrame, places: DataFrame, docs: DataFrame, genera
     of one text are no evidence either way.
     """
     pairs = places.join(words.distinct(), "line_key").groupBy("place", "word").agg(F.count("*").alias("joint"), F.first("entity_lines").alias("entity_lines"))
-    corpus = docs.select(F.explode(F.split("text", "\n")).alias("line")).where("line <> ''").select(F.xxhash64("line").alias("line_key"), "line")
-    total = float(corpus.select("line_key").distinct().count() or 1)
-    chance = F.least(F.col("entity_lines") / total, F.lit(0.999999))
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("line")).where("line <> ''").select(F.xxhash64("line").alias("line_key"), "line")
+    copies = stored(lines.groupBy("line_key").agg(F.count("*").alias("n")), "line-copies")
+    chance = F.least(F.col("entity_lines") / float(copies.count() or 1), F.lit(0.999999))
     together = F.col("joint") + DOUBT * chance
-    pairs = stored(pairs.select("place", "word", F.xxhash64("word").alias("word_key"), chance.alias("chance"), together.alias("together")), "word-pairs")
-    # Few of the different lines are enough to tell that a word is too common to reveal anything.
-    most = F.col("together") / F.pow("chance", F.lit(1 - generalise)) - DOUBT
-    wanted = stored(pairs.groupBy("word_key").agg(F.max(most).alias("most")), "words")
-    common = _line_counts(corpus.where(F.col("line_key") % SIEVE == 0), wanted).join(wanted, "word_key").where(F.col("times") > F.col("most") + 1)
-    counts = _line_counts(corpus, stored(wanted.join(common, "word_key", "left_anti"), "rare-words"))
-    share = 1 - F.log(F.col("together") / (F.col("times") + DOUBT)) / F.log("chance")
-    return pairs.join(counts, "word_key").select("place", "word", share.alias("share")).where(F.col("share") >= generalise)
+    share = 1 - F.log(together / (F.col("times") + DOUBT)) / F.log(chance)
+    pairs = stored(pairs.withColumn("word_key", F.xxhash64("word")), "word-pairs")
+    return pairs.join(_line_counts(lines, copies), "word_key").select("place", "word", share.alias("share")).where(F.col("share") >= generalise)
+
+
+def _line_counts(lines: DataFrame, copies: DataFrame) -> DataFrame:
+    """``word_key`` and ``times``: in how many different lines each word occurs.
+
+    All lines are counted, and the surplus of those with copies is taken off, so
+    that only these lines have to be brought together.
+    """
+    repeated = lines.join(stored(copies.where("n > 1"), "repeated-lines"), "line_key").dropDuplicates(["line_key"])
+    keys = F.array_distinct(F.transform(words_of(F.lower("line")), lambda w: F.xxhash64(F.btrim(w, F.lit(PUNCTUATION)))))
+    counted = lambda part, n: part.select(F.explode(keys).alias("word_key"), n.alias("n"))
+    words = counted(lines, F.lit(1).cast("long")).union(counted(repeated, 1 - F.col("n")))
+    return words.groupBy("word_key").agg(F.sum("n").alias("times"))
 
 
 def _places(lines: DataFrame) -> DataFrame:
@@ -128,12 +128,6 @@ def _places(lines: DataFrame) -> DataFrame:
     return values.join(entities, "value").select("line_key", "place", "entity_lines").distinct()
 
 
-def _line_counts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``word_key`` and ``times``: in how many different lines each wanted word occurs."""
-    words = _words(lines, "line").select("line_key", F.xxhash64("word").alias("word_key"))
-    return words.join(wanted, "word_key", "left_semi").distinct().groupBy("word_key").agg(F.count("*").alias("times"))
-
-
 def with_revealing_words(found: DataFrame, texts: DataFrame, generalise: float = GENERALISE, remove: float = REMOVE) -> DataFrame:
     """``found``, made by ``with_personal_data``, with ``_revealing``: the words that reveal its personal data.
 
