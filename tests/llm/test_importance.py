@@ -36,6 +36,11 @@ def test_weights_and_sample(spark):
     assert likely > 0.9 * sum(found[i].selected for i in range(300))
 
 
+def test_all_wanted_texts_teach_the_target_model(spark):
+    docs = spark.range(20_500).selectExpr("id AS doc_id", "'a b' AS text")
+    assert importance_sampled(docs, docs.select("doc_id")).where("abs(log_weight) > 1e-9").count() == 0
+
+
 def test_ties_empty_tables_and_no_wanted_texts(spark):
     docs = spark.createDataFrame([(1, "a b")] * 5 + [(None, "c")], "doc_id long, text string")
     nothing = spark.createDataFrame([], "doc_id long")
