@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitals.llm import decontamination, disclosure, importance, length_buckets, licences, near_duplicates, packed_matrices, quality_votes, secret_scan, toxicity
+from vitals.llm import decontamination, disclosure, fill_in_middle, hard_negatives, importance, length_buckets, licences, near_duplicates, packed_matrices, quality_votes, secret_scan, top_scores, toxicity
 from vitals.llm.tables import read_table
 
 
@@ -64,3 +64,22 @@ def run_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every licence notice in every document, with its family."""
     return licences.licence_notices(read_table(spark, tables_dir, "documents"))
+
+
+def run_fill_in_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-middle example, by digest, and the digest of the text restored from it."""
+    examples = fill_in_middle.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def run_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding, with a seventh of the labels changed to stand for labelling errors."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
+def run_top_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding with all others."""
+    return top_scores.top_scores(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
