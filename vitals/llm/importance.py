@@ -21,20 +21,23 @@ from vitals.llm.tables import stored
 from vitals.llm.word_hashes import mixed, text_blocks, word_hashes
 
 BUCKETS = 1 << 14
+#: Texts that teach the target model. Their ids are small enough to send to every executor, so no text has to move.
+TEACHERS = 100_000
 
 
-def importance_sampled(docs: DataFrame, wanted: DataFrame, share: float = 0.85, seed: int = 1, buckets: int = BUCKETS) -> DataFrame:
+def importance_sampled(docs: DataFrame, wanted: DataFrame, share: float = 0.85, seed: int = 1, buckets: int = BUCKETS, teachers: int = TEACHERS) -> DataFrame:
     """Every document with its weight and whether the sample holds it.
 
-    ``wanted`` lists the ``doc_id`` of texts of the kind sought, which all teach
-    the target model. Returns one row per row of ``docs``: ``doc_id``, ``log_weight`` and ``selected``.
+    ``wanted`` lists the ``doc_id`` of texts of the kind sought. At most
+    ``teachers`` of them, chosen by hash, teach the target model. Returns one row per row of ``docs``: ``doc_id``, ``log_weight`` and ``selected``.
     ``share`` of the rows is selected, and rows that tie with the last one too.
     A null or empty text has weight 1. A null ``doc_id`` stays null. Without
     wanted texts all weights are near 1. An empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     ids = wanted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    target = _bucket_counts(texts.join(stored(ids, "wanted"), "doc_id", "left_semi"), buckets)
+    ids = stored(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(teachers), "wanted")
+    target = _bucket_counts(texts.join(F.broadcast(ids), "doc_id", "left_semi"), buckets)
     raw = _bucket_counts(texts, buckets)
     ratio = np.log((target + 1) / (target.sum() + buckets)) - np.log((raw + 1) / (raw.sum() + buckets))
     scored = texts.mapInArrow(_scorer(ratio), "doc_id long, log_weight double")
