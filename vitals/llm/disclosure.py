@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitals.llm.columns import let, located, words_of
+from vitals.llm.columns import as_row, let, located, words_of
 from vitals.llm.tables import stored
 
 #: The kinds of personal data, in the order in which they are reported.
@@ -70,11 +70,16 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
 
 def _private_lines(found: DataFrame) -> DataFrame:
     """Each line that holds personal data: ``text_key``, ``line_start``, ``line`` and the ``entities`` in it."""
-    private = found.select("_private.*").where("text is not null")
-    lines = private.select(F.md5("text").alias("text_key"), "spans", F.explode(located(F.col("text"), "[^\n]+")).alias("part")).distinct()
-    inside = F.filter("spans", lambda s: (s.start < F.col("part.end")) & (s.end > F.col("part.start")))
-    lines = lines.select("text_key", F.col("part.start").alias("line_start"), F.col("part.value").alias("line"), inside.alias("entities"))
-    return lines.where(F.size("entities") > 0)
+    texts = found.select("_private.*").where("text is not null").withColumn("text_key", F.md5("text")).dropDuplicates(["text_key"])
+    texts = stored(texts, "private-texts")
+    parts = texts.select("text_key", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    before = Window.partitionBy("text_key").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    lines = parts.select("text_key", F.coalesce(F.sum(F.char_length("line") + 1).over(before), F.lit(0)).cast("int").alias("start"), "line")
+    # No personal data goes on in the next line, so each lies in the last line that starts before it.
+    spans = texts.select("text_key", F.explode("spans").alias("span")).select("text_key", F.col("span.start").alias("start"), F.lit(None).cast("string").alias("line"), "span")
+    so_far = Window.partitionBy("text_key").orderBy("start", F.col("span").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    placed = lines.withColumn("span", F.lit(None).cast(spans.schema["span"].dataType)).union(spans).withColumn("line_start", F.last(F.when(F.col("line").isNotNull(), F.col("start")), True).over(so_far))
+    return placed.groupBy("text_key", "line_start").agg(F.max("line").alias("line"), F.collect_list("span").alias("entities")).where(F.size("entities") > 0)
 
 
 def _placed_words(lines: DataFrame) -> DataFrame:
@@ -167,7 +172,8 @@ def disclosure_report(docs: DataFrame) -> DataFrame:
 def sanitised(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data replaced by its kind and revealing words generalised or removed.
 
-    Other columns, rows and null texts stay as they are.
+    Other columns, rows and null texts stay as they are. Only texts that hold
+    personal data are brought together with the words that reveal it.
     """
     spans = F.array_sort(F.transform(F.concat("_personal", "_revealing"), lambda s: F.struct(s.start.alias("start"), s.end.alias("end"), s.kind.alias("kind"), s.value.alias("value"))))
     general = lambda s: F.when(s.value.rlike(r"^\p{N}+$"), "[number]").when(s.value.rlike(r"^\p{Lu}"), "[name]").otherwise("[word]")
@@ -180,5 +186,7 @@ def sanitised(docs: DataFrame) -> DataFrame:
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
     text = let(spans, lambda s: F.aggregate(s, start, replace, lambda a: F.concat(a.text, F.substring(F.col("text"), a.at + 1, F.char_length("text")))))
-    changed = F.when(F.size("_personal") > 0, text).otherwise(F.col("text"))
-    return with_revealing_words(with_personal_data(docs), docs).select(*((changed.alias(c) if c == "text" else F.col(f"`{c}`")) for c in docs.columns))
+    found = with_personal_data(docs.select(as_row(docs), F.col("text").cast("string").alias("text")))
+    private = F.col("_private.text").isNotNull()
+    changed = with_revealing_words(found.where(private), docs).select(F.col("row").withField("text", text).alias("row"))
+    return found.where(~private).select("row").union(changed).select("row.*")
