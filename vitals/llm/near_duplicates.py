@@ -14,10 +14,12 @@ import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitals.llm.columns import as_row
 from vitals.llm.components import connected_components
 from vitals.llm.tables import stored
 from vitals.llm.word_hashes import mixed, shingle_hashes, text_blocks
@@ -28,6 +30,8 @@ BANDS, ROWS = 40, 5
 MOST_DIFFERENT = 0.225
 #: Sizes of sets are compared in classes, each this many times as wide as the one before.
 CLASS_WIDTH = 1.03
+#: Bits that mark ids to look up. With more ids than bits, more rows are looked up in vain.
+SLOTS = 1 << 26
 
 _SIGNED = "doc_id long, n_shingles long, set_key binary, bands array<long>, signature array<long>"
 
@@ -98,12 +102,31 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest id.
 
     All columns stay. Rows without an id stay. Of rows that repeat an id, one stays.
+    A bitmap of fixed size tells most rows that stay at once, and only the others
+    are joined to the list of those to drop.
     """
-    groups = stored(near_duplicates(docs).select("doc_id", "kept"), "groups")
-    kept = docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
+    groups = near_duplicates(docs).where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n"), F.max("kept").alias("kept"))
+    doubtful = stored(groups.where("n > 1 or not kept"), "doubtful")
+    rows = docs.select(as_row(docs), F.col("doc_id").cast("long").alias("id"))
+    marked = _marked(doubtful, F.col("id"))
+    joined = stored(rows.where(marked).join(doubtful, F.col("id") == F.col("doc_id"), "left").where("kept or kept is null").drop("kept", "doc_id"), "doubtful-rows")
+    once = joined.where("n > 1").dropDuplicates(["id"])
+    return rows.where(~marked).select("row").union(joined.where("n = 1 or n is null").select("row")).union(once.select("row")).select("row.*")
+
+
+def _marked(ids: DataFrame, doc_id: Column, slots: int = SLOTS) -> Column:
+    """Whether ``doc_id`` may be in ``ids``: false for most ids that aren't, and for null."""
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(slots))
+    words = ids.select(slot(F.col("doc_id")).alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toArrow()
+    bitmap = np.zeros(slots // 64, np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+
+    @F.pandas_udf("boolean")
+    def marked(slot: pd.Series) -> pd.Series:
+        at = slot.to_numpy()
+        return pd.Series(bitmap[at >> 6] >> (at & 63) & 1 == 1)
+
+    return doc_id.isNotNull() & marked(slot(doc_id))
 
 
 def _second(rows: DataFrame) -> DataFrame:
