@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitals.llm.columns import let, words_of
+from vitals.llm.columns import as_row, let, words_of
 from vitals.llm.tables import stored
 
 #: Fingerprints of passages at 75 % similarity differ in about 10 of 64 bits, unrelated ones in about 32.
@@ -107,4 +107,4 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose texts hold no benchmark item, with their columns unchanged."""
     found = stored(benchmark_passages(docs, benchmark).select(F.col("text_key").alias("_text_key")).distinct(), "passages")
-    return docs.withColumn("_text_key", F.xxhash64("text")).join(found, "_text_key", "left_anti").select(docs.columns)
+    return docs.select(as_row(docs), F.xxhash64("text").alias("_text_key")).join(found, "_text_key", "left_anti").select("row.*")

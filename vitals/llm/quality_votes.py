@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitals.llm.columns import let, words_of
+from vitals.llm.columns import as_row, let, words_of
 from vitals.llm.tables import stored
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -172,4 +172,4 @@ def good_documents(docs: DataFrame) -> DataFrame:
     need no shuffle and no key.
     """
     odds = good_odds(measured(docs.select("text")))
-    return measured(docs).where(~base_failed() & (odds >= 0)).select(docs.columns)
+    return measured(docs.select(as_row(docs), "text")).where(~base_failed() & (odds >= 0)).select("row.*")

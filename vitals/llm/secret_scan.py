@@ -41,7 +41,12 @@ def fixed_forms(text: str) -> list[tuple[int, int, str]]:
     folded = text.lower()
     if any(word in folded for word in ASSIGN_WORDS):
         found += [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
-    return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
+    return sorted(found, key=_order)
+
+
+def _order(span: tuple[int, int, str]) -> tuple[int, int]:
+    """By start; of spans that start together, those with a fixed form come first."""
+    return span[0], (*KINDS, "random").index(span[2])
 
 
 def random_strings(text: str, n_tokens: Callable[[str], int], ratio: float = CHARS_PER_TOKEN) -> list[tuple[int, int, str]]:
@@ -76,7 +81,7 @@ def _scanner(path: str, ratio: float) -> Callable:
                 for kind, n in zip(KINDS, counts):
                     n.append(sum(k == kind for _, _, k in fixed))
                 base.append(written(fixed))
-                every.append(written([*fixed, *other]))
+                every.append(written(sorted([*fixed, *other], key=_order)))
             arrays = [batch.column(0), *(pa.array(n, pa.int64()) for n in counts), pa.array(base, pa.string()), pa.array(every, pa.string())]
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", *(f"n_{k}" for k in KINDS), "base_spans", "spans"])
 

@@ -25,7 +25,7 @@ class TokenEncoder:
     Texts within Latin-1 go through ``tiktoken`` with the file's own vocabulary,
     which gives the same ids several times faster. For other scripts the two
     libraries may follow different versions of Unicode, so ``tokenizers`` itself
-    encodes those texts. A special token's string in a text becomes its id.
+    encodes those texts, and also those with runs too long for ``tiktoken``. A special token's string in a text becomes its id.
     """
 
     def __init__(self, path: str):
@@ -40,10 +40,10 @@ class TokenEncoder:
     def encode(self, text: str) -> np.ndarray:
         try:
             text.encode("latin-1")
-        except UnicodeEncodeError:
+            named = {s for s in self.special if s in text}
+            return self.fast.encode_to_numpy(text, allowed_special=named, disallowed_special=())
+        except ValueError:
             return np.array(self.exact.encode(text, add_special_tokens=False).ids, np.uint32)
-        named = {s for s in self.special if s in text}
-        return self.fast.encode_to_numpy(text, allowed_special=named, disallowed_special=())
 
 
 @lru_cache(maxsize=2)
