@@ -58,7 +58,9 @@ def test_csv_staging_round_trip(spark, acts, scratch):
     assert [(t, n) for t, n, _ in report] == [("activities", 5), ("nested", 1)]
     names = {r["activity_id"]: r["activity_name"] for r in loaded["activities"].collect()}
     assert names[1] == 'Run, "easy"' and names[2] == "Line one\nline two" and names[3] == "Kōhoku  Pool Swim "
-    assert names[4] is None
+    assert names[4] is None and names[5] == ""
+    assert loaded["activities"].schema == acts.schema
+    assert sorted(map(tuple, loaded["activities"].collect())) == ROWS
     assert loaded["nested"].collect()[0]["xs"] == "[1,2]"
 
 
@@ -86,7 +88,7 @@ def test_snapshot_round_trip_follows_document_order(spark, acts, scratch):
     root = f"{scratch}/snap"
     summary = refresh.publish_snapshots(spark, {"week_progress": view}, root, "r1", TS(2024, 1, 10, 12, 5))
     assert {r["row_count"] for r in summary.collect()} == {4}
-    back = read_snapshot(spark, refresh.snapshot_path(root, "week_progress", "r1"), text_schema(view))
+    back = read_snapshot(spark, refresh.published_path(spark, root, "week_progress"), text_schema(view))
     expected = sorted(
         (r["athlete_id"], r["goal_name"], r["progress"], r["target"],
          r["last_recorded"].strftime("%Y-%m-%dT%H:%M:%S") if r["last_recorded"] else None, r["percentage"])
@@ -113,11 +115,61 @@ def test_refresh_run_publishes_and_reruns_identically(spark, acts, scratch):
     staged = {"activities": acts, "daily_stats": _daily(spark)}
     first = refresh.refresh_run(spark, staged, root, as_of, at)
     assert first == [("activities", 5), ("daily_stats", 1)]
-    label, _ = refresh.current_run(spark, root)
-    docs = sorted(os.listdir(f"{root}/snapshots"))
-    assert docs == ["health_kpis", "week_history", "week_progress"]
+    run = refresh.current_run(spark, root)
+    assert sorted(run.views) == ["health_kpis", "week_history", "week_progress"]
+    rows = sorted(map(tuple, refresh.published_elements(spark, root).collect()))
     second = refresh.refresh_run(spark, staged, root, as_of, at)
-    assert second == first and refresh.current_run(spark, root)[0] == label
+    again = refresh.current_run(spark, root)
+    assert second == first and again.label == run.label and again.folder != run.folder
+    assert sorted(map(tuple, refresh.published_elements(spark, root).collect())) == rows
+
+
+def test_reruns_keep_documents_and_tables_of_earlier_runs(spark, acts, scratch):
+    root = f"{scratch}/carried"
+    days = [TS(2024, 1, d, 12) for d in (10, 11)]
+    refresh.refresh_run(spark, {"activities": acts, "daily_stats": _daily(spark)}, root, days[0], days[0])
+    only = acts.where("athlete_id = 20")
+    for _ in range(3):
+        refresh.refresh_run(spark, {"activities": only}, root, days[1], days[1])
+        published = refresh.read_published(spark, root, "week_progress", "athlete_id long, updated_at timestamp")
+        assert {(r.athlete_id, r.updated_at.day) for r in published.collect()} == {(10, 10), (20, 11)}
+        assert spark.table("daily_stats").count() == 1 and spark.table("activities").count() == 3
+    broken = acts.where("athlete_id = 20").selectExpr("*", "assert_true(false) AS v")
+    before = refresh.current_run(spark, root)
+    with pytest.raises(refresh.LoadFailed):
+        refresh.refresh_run(spark, {"activities": broken}, root, days[1], days[1])
+    assert refresh.current_run(spark, root) == before
+
+
+def test_refresh_from_a_folder_of_csv_files(spark, acts, scratch, caplog):
+    stage, root = f"{scratch}/csv", f"{scratch}/from-csv"
+    as_of = TS(2024, 1, 10, 12)
+    # Versions and codes made up for the test.
+    devices = spark.createDataFrame([(1, "12.10", "007"), (2, "12.1", ""), (3, None, None)], "device_id long, software_version string, code string")
+    tables = {"activities": acts, "daily_stats": _daily(spark), "devices": devices}
+    csv_staging.export_staging_csv(tables, stage)
+    assert refresh.refresh_from_staging(spark, stage, root, as_of, as_of) == [("activities", 5), ("daily_stats", 1), ("devices", 3)]
+    assert sorted(map(tuple, spark.table("devices").collect())) == sorted(map(tuple, devices.collect()))
+    views = refresh.evaluate_views(_daily(spark), acts, as_of)
+    expected = [(r["athlete_id"], name, str(r[label]), r[value]) for name, (label, value) in refresh.ELEMENTS.items() for r in views[name].collect()]
+    found = refresh.published_elements(spark, root).collect()
+    assert sorted(expected, key=str) == sorted(((r.athlete_id, r.view_name, r.label, r.value) for r in found), key=str)
+
+    os.makedirs(f"{scratch}/none")
+    assert refresh.refresh_from_staging(spark, f"{scratch}/none", root, as_of, TS(2024, 1, 11)) == []
+    assert "publishing from the tables of run" in caplog.text and refresh.published_elements(spark, root).count() == len(found)
+    before = refresh.current_run(spark, root)
+    with open(f"{scratch}/none/activities.csv", "w", encoding="utf-8") as f:
+        f.write("x,y\n1,2\n3,4,5\n")
+    with pytest.raises(refresh.LoadFailed):
+        refresh.refresh_from_staging(spark, f"{scratch}/none", root, as_of, TS(2024, 1, 12))
+    assert refresh.current_run(spark, root) == before
+
+
+def test_column_types_lose_nothing(spark):
+    rows = [("1", "1.5", "1.50", "2024-01-02", "2024-01-02T03:04:05", "true", "-1", "", None), (None, "2.0E10", "2", "2023-12-31", "2024-01-02T03:04:05.250000", "false", "01", "7", None)]
+    found = csv_staging.lossless_types(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in "abcdefghi")))
+    assert list(found.values()) == ["bigint", "double", "string", "date", "timestamp_ntz", "boolean", "string", "string", "bigint"]
 
 
 def test_failed_load_keeps_the_previous_run(spark, acts, scratch):
@@ -135,7 +187,7 @@ def test_no_staged_tables_publishes_from_the_previous_run(spark, acts, scratch,
     refresh.refresh_run(spark, {"activities": acts, "daily_stats": _daily(spark)}, root, TS(2024, 1, 10, 12), TS(2024, 1, 10))
     assert refresh.refresh_run(spark, {}, root, TS(2024, 1, 11, 12), TS(2024, 1, 11)) == []
     assert "publishing from the tables of run" in caplog.text
-    assert refresh.current_run(spark, root)[0] == refresh.run_label(TS(2024, 1, 11))
+    assert refresh.current_run(spark, root).label == refresh.run_label(TS(2024, 1, 11))
 
 
 def test_loaded_tables_and_views_are_queryable_by_name(spark, acts):
@@ -169,8 +221,6 @@ def test_refresh_with_month_partitions_publishes_the_same_documents(spark, acts,
     plain = refresh.refresh_run(spark, staged, f"{scratch}/plain", as_of, at)
     parted = refresh.refresh_run(spark, staged, f"{scratch}/parted", as_of, at, partition_facts=True)
     assert plain == parted
-    label = refresh.run_label(at)
     for view in refresh.VIEWS:
-        a = spark.read.json(refresh.snapshot_path(f"{scratch}/plain", view, label)).drop("updated_at")
-        b = spark.read.json(refresh.snapshot_path(f"{scratch}/parted", view, label)).drop("updated_at")
+        a, b = (spark.read.json(refresh.published_path(spark, f"{scratch}/{name}", view)).drop("updated_at") for name in ("plain", "parted"))
         assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))

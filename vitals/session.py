@@ -34,23 +34,18 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/vitals-{label}-{uuid.uuid4().hex[:12]}"
 
 
-
-
-
-
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file through the Hadoop file system (atomic rename on local and HDFS)."""
-    jvm = spark.sparkContext._jvm
+    """Write a small marker file through Hadoop. The old one stays readable until the new one takes its place."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    final, new = hadoop.Path(path), hadoop.Path(f"{path}.{uuid.uuid4().hex[:8]}.tmp")
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    final = jvm.org.apache.hadoop.fs.Path(path)
-    fs = final.getFileSystem(conf)
-    tmp = jvm.org.apache.hadoop.fs.Path(path + f".{uuid.uuid4().hex[:8]}.tmp")
-    out = fs.create(tmp, True)
+    out = new.getFileSystem(conf).create(new, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(final):
-        fs.delete(final, False)
-    fs.rename(tmp, final)
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    hadoop.FileContext.getFileContext(final.toUri(), conf).rename(new, final, options)
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
@@ -71,7 +66,6 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
-
 def for_each_table(work, items, max_workers: int = 4) -> list:
     """Run ``work(item)`` for independent tables as concurrent Spark jobs; results in input order.
 

@@ -2,9 +2,9 @@
 
 Each staged table is one CSV dataset named ``<table>.csv`` (a file, or a
 folder of part files as Spark writes it), UTF-8, with a header row, ``"``
-quoting with doubled inner quotes, and NULL as an empty field. Nested
-columns travel as JSON text. Loading infers types, fails the whole load on a
-malformed record and replaces each table with the file's rows.
+quoting with doubled inner quotes, NULL as an empty field and empty text as ``""``. Nested
+columns travel as JSON text. Loading finds types that lose nothing, fails the
+whole load on a malformed record and replaces each table with the file's rows.
 """
 
 from __future__ import annotations
@@ -87,19 +87,63 @@ def normalize_columns(df: DataFrame, names: list[str] | None = None) -> DataFram
     return df.toDF(*normalize_names(names if names is not None else df.columns))
 
 
+# A quoted empty field is read as this text, which no file holds, to tell it from NULL.
+_EMPTY = "\x00empty\x00"
+
+# The types a column can have, the narrowest first, each with the texts that its values are written as.
+_WRITTEN_AS = {
+    "bigint": ("string",),
+    "double": ("string",),
+    "boolean": ("string",),
+    "date": ("string",),
+    "timestamp_ntz": ("string", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
+    "timestamp": ("yyyy-MM-dd'T'HH:mm:ssXXX", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"),
+}
+
+
+def lossless_types(texts: DataFrame) -> dict[str, str]:
+    """For each text column, the narrowest type whose values are written exactly as the column's texts.
+
+    So numbers become numbers, but ``12.10``, ``007`` and an empty text stay
+    text. All columns are tested in one pass over the rows.
+    """
+
+    def kept(name: str, to: str) -> F.Column:
+        value = F.col(name).try_cast(to)
+        written = [value.cast("string") if form == "string" else F.date_format(value, form) for form in _WRITTEN_AS[to]]
+        same = F.coalesce(F.array_contains(F.array(*written), F.col(name)), F.lit(False))
+        return F.coalesce(F.bool_and(F.col(name).isNull() | same), F.lit(True))
+
+    tests = [kept(name, to).alias(f"{i}_{to}") for i, name in enumerate(texts.columns) for to in _WRITTEN_AS]
+    found = texts.agg(*tests).first()
+    return {name: next((to for to in _WRITTEN_AS if found[f"{i}_{to}"]), "string") for i, name in enumerate(texts.columns)}
+
+
+def _spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a field holds a line break. Its record then begins with a line whose quotes don't pair up."""
+    n_quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """One staged CSV dataset: header row, inferred types unless ``schema`` is given, fail on a bad record.
+    """One staged CSV dataset with a header row; a bad record fails the load.
 
-    ``multiLine`` keeps a quoted newline inside its field.
+    Values stay as staged: a quoted empty field is an empty text and an unquoted
+    one is NULL. Types are those of ``schema`` if given, else see ``lossless_types``.
+    Large files are read in pieces, unless a field holds a line break.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").option("multiLine", "true")
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    raw_header = spark.read.options(**CSV_OPTIONS).option("header", "false").option("multiLine", "true").csv(path)
-    first = raw_header.limit(1).collect()
-    header = [str(v) if v is not None else "" for v in first[0]] if first else []
-    df = reader.option("inferSchema", "true").csv(path)
-    return normalize_columns(df, header) if header else df
+    reader = spark.read.options(**CSV_OPTIONS).option("emptyValue", _EMPTY).option("mode", "FAILFAST").option("multiLine", _spans_lines(spark, path))
+    header = [v if v and v != _EMPTY else "" for v in next(iter(reader.option("header", "false").csv(path).take(1)), [])]
+    if not header:
+        return spark.createDataFrame([], schema or T.StructType())
+    names = normalize_names(header)
+    fields = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    texts = reader.option("header", "true").schema(fields).csv(path)
+    texts = texts.select(*(F.when(F.col(name) == _EMPTY, "").otherwise(F.col(name)).alias(name) for name in names))
+    types = {f.name: f.dataType for f in schema} if schema is not None else lossless_types(texts)
+    nested = lambda t: isinstance(t, (T.ArrayType, T.StructType, T.MapType))
+    typed = lambda name, t: F.from_json(F.col(name), t) if nested(t) else F.col(name).cast(t)
+    return texts.select(*(typed(name, t).alias(name) for name, t in types.items()))
 
 
 def staged_tables(spark: SparkSession, staging_dir: str) -> list[str]:
@@ -142,6 +186,7 @@ __all__ = [
     "csv_ready",
     "export_staging_csv",
     "ingest_csv_dir",
+    "lossless_types",
     "normalize_columns",
     "normalize_names",
     "read_csv",
