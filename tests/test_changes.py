@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from random import Random
 
 import pytest
 
-from vitals.operators.activities import ACTIVITY_COLUMNS
+from vitals.operators.activities import ACTIVITY_COLUMNS, personal_records
 from vitals.operators.changes import (
     append_manual_activities,
     append_new_activities,
+    apply_gear_defaults,
     apply_gear_changes,
     delete_activities,
     manual_activities,
     update_activities,
 )
+from vitals.operators.uploads import uploaded_activities
 
 TS = dt.datetime
 ACTS = (
@@ -145,26 +148,70 @@ def test_append_new_activities_rejects_known_sessions(spark, activities):
         ],
         UPLOADS,
     )
-    out, rejected = append_new_activities(activities, uploads)
+    out, rejected = append_new_activities(activities, uploaded_activities(uploads))
     added = {r["activity_id"]: r for r in out.where("added").collect()}
     assert set(added) == {61, 70}
     assert added[61]["activity_name"] == "Resent"
     assert out.where("not added").count() == 3
     assert {r["activity_id"] for r in rejected.collect()} == {1, 50, 60}
-    again, _ = append_new_activities(out.drop("added"), uploads)
+    again, _ = append_new_activities(out.drop("added"), uploaded_activities(uploads))
     assert again.where("added").count() == 0
     assert again.count() == out.count()
     assert out.columns == [*ACTIVITY_COLUMNS, "added"]
 
 
-def test_gear_defaults_latest_request_wins(spark):
-    from vitals.operators.changes import apply_gear_defaults
-
-    defaults = spark.createDataFrame([(10, 1, "g1"), (10, 19, "g2"), (20, 1, "g3")], "athlete_id bigint, type_id int, gear_id string")
-    requests = spark.createDataFrame(
-        [(1, 10, 1, "g4", TS(2024, 1, 1)), (2, 10, 1, "g5", TS(2024, 1, 2)), (3, 10, 19, None, TS(2024, 1, 3)),
-         (4, 30, 1, "g6", TS(2024, 1, 1))],
-        "request_id bigint, athlete_id bigint, type_id int, gear_id string, requested_at timestamp",
-    )
-    got = sorted(map(tuple, apply_gear_defaults(defaults, requests).collect()))
-    assert got == [(10, 1, "g5"), (20, 1, "g3"), (30, 1, "g6")]
+def _defaults_in_turn(defaults, requests, owned, types):
+    """The requests applied one after the other."""
+    held = {(d.athlete_id, d.type_id): d.gear_id for d in defaults}
+    for r in sorted(set(requests), key=lambda r: (r.requested_at, r.request_id)):
+        key = (r.athlete_id, r.type_id)
+        if r.action != "set_default" or r.type_id is None or r.gear_id is None:
+            continue
+        if r.default_gear is False:
+            if held.get(key) == r.gear_id:
+                del held[key]
+        elif (r.gear_id, r.athlete_id) in owned and r.type_id in types:
+            held[key] = r.gear_id
+    return sorted((*key, gear) for key, gear in held.items())
+
+
+def test_gear_defaults_equal_requests_in_turn(spark):
+    # Requests made up for the test: few athletes, types and items, so that many of them meet.
+    random = Random(3)
+    defaults = [(a, t, f"g{a}") for a in range(8) for t in (1, 2)] + [(0, 1, "g0")]
+    requests = [
+        (i, a, random.choice(["set_default"] * 5 + ["open_plan"]), random.choice([1, 2, 3, 9, None]), random.choice([f"g{a}", f"h{a}", "g1", None]), random.choice([True, False, False, None]), TS(2024, 1, random.randint(1, 9)))
+        for i in range(400)
+        for a in [random.randrange(8)]
+    ]
+    requests += requests[:50]
+    owned = [(f"{g}{a}", a) for g in "gh" for a in range(8)]
+    tables = [
+        spark.createDataFrame(defaults, "athlete_id bigint, type_id bigint, gear_id string"),
+        spark.createDataFrame(requests, "request_id bigint, athlete_id bigint, action string, type_id bigint, gear_id string, default_gear boolean, requested_at timestamp"),
+        spark.createDataFrame(owned, "gear_id string, athlete_id bigint"),
+        spark.createDataFrame([(1,), (2,), (3,)], "type_id int"),
+    ]
+    expected = _defaults_in_turn(tables[0].collect(), tables[1].collect(), set(owned), {1, 2, 3})
+    found = apply_gear_defaults(*tables)
+    assert sorted(map(tuple, found.collect())) == expected and len(expected) > 8
+    assert sorted(map(tuple, apply_gear_defaults(found, *tables[1:]).collect())) == expected
+
+
+def test_personal_records_by_hand(spark):
+    # Activities made up for the test, with ties, nulls and an unknown type.
+    rows = [
+        (1, 10, TS(2024, 1, 2), "Running", 900.0, 5000.0),
+        (2, 10, TS(2024, 1, 1), "trail", 900.0, 4000.0),
+        (3, 10, TS(2024, 1, 1), "trail", 900.0, float("nan")),
+        (4, 10, TS(2024, 1, 3), "odd", None, 0.0),
+        (5, 10, TS(2025, 1, 1), "running", 9999.0, 99999.0),
+        (6, 20, TS(2024, 1, 1), "odd", 1.0, None),
+    ]
+    acts = spark.createDataFrame(rows, "activity_id bigint, athlete_id bigint, start_time timestamp_ntz, activity_type string, duration_s double, distance_m double")
+    types = spark.createDataFrame([(1, "running", None), (2, "trail", 1)], "type_id int, type_key string, parent_type_id int")
+    assert sorted(map(tuple, personal_records(acts, types, TS(2024, 6, 1)).collect())) == [
+        (10, "running", "distance", 5000.0, 1, TS(2024, 1, 2)),
+        (10, "running", "duration", 900.0, 2, TS(2024, 1, 1)),
+        (20, "unknown", "duration", 1.0, 6, TS(2024, 1, 1)),
+    ]

@@ -11,15 +11,18 @@ from vitals.operators.training import resolve_training_plans, select_goals_by_st
 
 def test_plans_by_id_last_and_unknown(spark):
     plans = spark.createDataFrame(
-        [(1, 10, "Base 5k", "FBT_ADAPTIVE"), (1, 12, "Half", "RUN"), (2, 20, "Ride", None)],
-        "athlete_id bigint, plan_id bigint, name string, category string",
-    )
-    requests = spark.createDataFrame(
-        [(100, 1, 10), (101, 1, None), (102, 1, 99), (103, 3, None)], "request_id bigint, athlete_id bigint, plan_id bigint"
+        [(1, 10, " Base 5k ", "fbt_adaptive", 7), (1, 12, "Half", "RUN", 3), (2, 20, "  ", None, 1)],
+        "athlete_id bigint, plan_id bigint, name string, category string, position int",
     )
+    asked = [(100, 1, 12), (101, 1, None), (102, 1, 99), (103, 3, None), (104, 2, 20), (104, 2, 20), (105, 2, 10)]
+    rows = [(*r, "open_plan") for r in asked] + [(106, 1, 10, "set_default")]
+    requests = spark.createDataFrame(rows, "request_id bigint, athlete_id bigint, plan_id bigint, action string")
     out = {r["request_id"]: r for r in resolve_training_plans(requests, plans).collect()}
-    assert (out[100]["plan_name"], out[100]["adaptive"]) == ("Base 5k", True)
-    assert (out[101]["plan_id"], out[101]["plan_name"], out[101]["adaptive"]) == (12, "Half", False)
+    assert sorted(out) == [100, 101, 102, 103, 104, 105]
+    assert (out[100]["plan_name"], out[100]["adaptive"]) == ("Half", False)
+    assert (out[101]["plan_id"], out[101]["plan_name"], out[101]["adaptive"]) == (10, "Base 5k", True)
+    assert (out[104]["plan_name"], out[104]["known"]) == ("Plan 20", True)
+    assert (out[105]["plan_name"], out[105]["known"]) == ("Plan 10", False)
     assert (out[102]["plan_name"], out[102]["known"]) == ("Plan 99", False)
     assert out[103]["plan_name"] is None
 

@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitals.operators import activities as acts, training, training_load
 from vitals.operators import blood_pressure, bundles, changes, daily, gear, goals, kpis, reports, uploads, workouts
-from vitals.plans import refresh
+from vitals.plans import activity_store, refresh
 from vitals.session import new_work_dir, use_utc
 from vitals.sources import csv_staging, json_export
+from vitals.sources.store import TableStore
 from vitals.sources.tables import TABLE_NAMES, read_table, table_path
+from vitals.sources.versions import read_current, replace_table
 from vitals.streaming import upserts
 from vitals.streaming.state import run_available
-from vitals.streaming.uploads import UploadIngest
+from vitals.streaming.uploads import UploadIngest, accepted_activities
 
 # Default evaluation point: a Wednesday noon inside the exported period, so
 # week-to-date views see a partial week and the KPI periods are full.
@@ -198,9 +200,10 @@ def run_activity_exercise_sets(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_latest_strength_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return uploads.latest_strength_sets(
-        run_activity_exercise_sets(spark, tables_dir), run_latest_strength_session(spark, tables_dir)
-    )
+    """Exercise sets of the latest strength session among the stored activities and the new uploads."""
+    uploaded = uploads.uploaded_activities(_t(spark, tables_dir, "activity_uploads"))
+    known, _rejected = changes.append_new_activities(_t(spark, tables_dir, "activities"), uploaded)
+    return uploads.latest_strength_sets(run_activity_exercise_sets(spark, tables_dir), acts.latest_strength_session(known, AS_OF))
 
 
 def _entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,11 +275,21 @@ def run_append_manual_activities(spark: SparkSession, tables_dir: str) -> DataFr
     return changes.manual_activities(_t(spark, tables_dir, "activity_edits"))
 
 
+def _activity_store(spark: SparkSession, tables_dir: str) -> TableStore:
+    root = new_work_dir(spark, "activity-store")
+    return activity_store.open_store(spark, root, _t(spark, tables_dir, "activities"), _t(spark, tables_dir, "gear_links"))
+
+
 def run_append_new_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    added, _rejected = changes.append_new_activities(
-        _t(spark, tables_dir, "activities"), _t(spark, tables_dir, "activity_uploads")
-    )
-    return added
+    """Adds the uploads to a new activity store; returns the stored activities, marked if added."""
+    added, _rejected = activity_store.add_uploads(_activity_store(spark, tables_dir), _t(spark, tables_dir, "activity_uploads"))
+    return accepted_activities(_t(spark, tables_dir, "activities"), added)
+
+
+def run_apply_activity_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replays the log of edits over a new activity store; returns what became of each edit."""
+    store = _activity_store(spark, tables_dir)
+    return activity_store.apply_activity_edits(store, _t(spark, tables_dir, "activity_edits"), _t(spark, tables_dir, "activity_types"))
 
 
 def run_clone_workouts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -366,3 +379,19 @@ def run_weekly_training_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_active_goals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training.select_goals_by_status(_t(spark, tables_dir, "goals"), "active", AS_OF)
+
+
+def run_personal_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return acts.personal_records(_t(spark, tables_dir, "activities"), _t(spark, tables_dir, "activity_types"), AS_OF)
+
+
+def run_apply_gear_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the default gear after all requests as a new version of the table, and returns it."""
+    tables = (_t(spark, tables_dir, name) for name in ("gear_defaults", "athlete_requests", "gear", "activity_types"))
+    folder = new_work_dir(spark, "gear-defaults")
+    replace_table(changes.apply_gear_defaults(*tables), folder, refresh.run_label(UPDATED_AT))
+    return read_current(spark, folder)
+
+
+def run_resolve_training_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return training.resolve_training_plans(_t(spark, tables_dir, "athlete_requests"), _t(spark, tables_dir, "training_plans"))

@@ -104,6 +104,23 @@ def activity_stats_by_parent_type(
     )
 
 
+def personal_records(activities: DataFrame, activity_types: DataFrame, as_of) -> DataFrame:
+    """Per athlete and parent type, the longest distance and duration up to ``as_of`` and the activity that holds each.
+
+    Only values above 0 count. Of equal values the earliest holds the record,
+    then the one with the smallest id. Types not in the catalogue count as ``unknown``.
+    """
+    end = as_timestamp(as_of)
+    done = prune_months(activities, None, end).where(F.col("start_time") <= local_time(end))
+    types = resolved_types(activity_types).select("type_key", "parent_type_key")
+    typed = done.join(types, F.lower("activity_type") == F.col("type_key"), "left")
+    measures = F.array(*(F.struct(F.lit(name).alias("record"), F.col(c).alias("value")) for name, c in (("distance", "distance_m"), ("duration", "duration_s"))))
+    values = typed.select("athlete_id", F.coalesce("parent_type_key", F.lit("unknown")).alias("parent_type_key"), "start_time", "activity_id", F.inline(measures))
+    best = F.min(F.struct((-F.col("value")).alias("less"), "start_time", "activity_id")).alias("best")
+    held = values.where((F.col("value") > 0) & ~F.isnan("value")).groupBy("athlete_id", "parent_type_key", "record").agg(best)
+    return held.select("athlete_id", "parent_type_key", "record", (-F.col("best.less")).alias("value"), "best.activity_id", "best.start_time")
+
+
 def activity_counts(activities: DataFrame) -> DataFrame:
     """Activities per athlete, every stored row counted."""
     return activities.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("activities"))

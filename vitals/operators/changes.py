@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from vitals.functions import blank_to_null, parse_local_timestamp
 from vitals.operators.activities import ACTIVITY_COLUMNS
-from vitals.operators.uploads import accepted_uploads, flatten_activities
 
 # Defaults for a manual activity's missing fields.
 MANUAL_DEFAULTS = {
@@ -134,20 +133,23 @@ def apply_gear_changes(gear_links: DataFrame, edits: DataFrame, activities: Data
     return untouched.unionByName(linked).distinct()
 
 
-def apply_gear_defaults(defaults: DataFrame, requests: DataFrame) -> DataFrame:
-    """Default gear per athlete and activity type after the requests; the latest request per pair wins.
+def apply_gear_defaults(defaults: DataFrame, requests: DataFrame, gear: DataFrame, activity_types: DataFrame) -> DataFrame:
+    """Default gear per athlete and activity type after all requests, in order of ``requested_at`` and ``request_id``.
 
-    ``defaults`` holds ``(athlete_id, type_id, gear_id)``; ``requests`` adds
-    ``requested_at`` and ``request_id``. A request with a NULL ``gear_id``
-    clears the default. Pairs without requests keep their default.
+    Switching an item on makes it the default, if the athlete owns it and the
+    type exists. Switching it off removes it only if it is the default at that
+    moment. So the last valid switch-on decides the item (the stored default, if
+    there is none), and a later switch-off of that same item removes it.
     """
-    last = requests.groupBy("athlete_id", "type_id").agg(
-        F.max_by(F.col("gear_id"), F.struct("requested_at", "request_id")).alias("gear_id")
-    )
-    untouched = defaults.select("athlete_id", "type_id", "gear_id").join(
-        last.select("athlete_id", "type_id"), ["athlete_id", "type_id"], "left_anti"
-    )
-    return untouched.unionByName(last.where(F.col("gear_id").isNotNull()))
+    key = ["athlete_id", "type_id"]
+    order = F.struct("requested_at", "request_id")
+    asked = requests.dropDuplicates(["request_id"]).where("action = 'set_default' AND type_id IS NOT NULL AND gear_id IS NOT NULL")
+    on = asked.where("coalesce(default_gear, true)").join(gear.select("gear_id", "athlete_id"), ["gear_id", "athlete_id"], "left_semi")
+    on = on.join(activity_types.select("type_id"), "type_id", "left_semi").groupBy(*key).agg(F.max(order).alias("_on"), F.max_by("gear_id", order).alias("_gear_id"))
+    off = asked.where("NOT default_gear").groupBy(*key, "gear_id").agg(F.max(order).alias("_off"))
+    current = defaults.select(*key, "gear_id").distinct().join(on, key, "full").select(*key, F.coalesce("_gear_id", "gear_id").alias("gear_id"), "_on")
+    kept = current.join(off, [*key, "gear_id"], "left").where("_off IS NULL OR _off < _on")
+    return kept.select(F.col("athlete_id").cast("bigint"), F.col("type_id").cast("bigint"), "gear_id")
 
 
 def manual_activities(edits: DataFrame) -> DataFrame:
@@ -168,7 +170,12 @@ def manual_activities(edits: DataFrame) -> DataFrame:
 
 
 def append_manual_activities(activities: DataFrame, manual: DataFrame) -> DataFrame:
-    """Activities plus the manual rows under fresh ids.
+    """Activities plus the manual rows under fresh ids."""
+    return activities.select(*ACTIVITY_COLUMNS).unionByName(numbered_activities(activities, manual))
+
+
+def numbered_activities(activities: DataFrame, manual: DataFrame) -> DataFrame:
+    """The manual rows as activities with ids that ``activities`` does not use.
 
     A new id is the largest existing id plus the edit's offset from the
     smallest create edit id: unique, stable across reruns, and computed from
@@ -176,7 +183,7 @@ def append_manual_activities(activities: DataFrame, manual: DataFrame) -> DataFr
     """
     top = activities.agg(F.max("activity_id")).first()[0] or 0
     base = manual.agg(F.min("edit_id")).first()[0] or 0
-    fresh = manual.select(
+    return manual.select(
         (F.lit(top) + F.col("edit_id") - F.lit(base) + F.lit(1)).cast("bigint").alias("activity_id"),
         "athlete_id",
         "start_time",
@@ -191,38 +198,32 @@ def append_manual_activities(activities: DataFrame, manual: DataFrame) -> DataFr
         F.lit(None).cast("double").alias("average_hr"),
         F.lit(None).cast("bigint").alias("device_id"),
     )
-    return activities.select(*ACTIVITY_COLUMNS).unionByName(fresh)
-
-
-def new_activity_candidates(activities: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Flattened uploads with each activity's first arrival, marked with why a row is rejected (or NULL)."""
-    flat = flatten_activities(uploads)
-    first_seen = accepted_uploads(uploads).groupBy("activity_id").agg(F.min("received_at").alias("_first"))
-    existing_keys = present_in(activities, flat, ["athlete_id", "start_time"]).withColumn("_taken", F.lit(True))
-    existing_ids = present_in(activities, flat, ["activity_id"]).withColumn("_known", F.lit(True))
-    c = (
-        flat.join(first_seen, "activity_id")
-        .join(existing_keys, ["athlete_id", "start_time"], "left")
-        .join(existing_ids, "activity_id", "left")
-    )
+
+
+def new_activity_candidates(activities: DataFrame, uploaded: DataFrame) -> DataFrame:
+    """Uploaded activities, marked with why a row is rejected (or NULL)."""
+    existing_keys = present_in(activities, uploaded, ["athlete_id", "start_time"]).withColumn("_taken", F.lit(True))
+    existing_ids = present_in(activities, uploaded, ["activity_id"]).withColumn("_known", F.lit(True))
+    c = uploaded.join(existing_keys, ["athlete_id", "start_time"], "left").join(existing_ids, "activity_id", "left")
     return c.withColumn(
         "reject_reason",
         F.when(F.col("_taken"), F.lit("identity_exists")).when(F.col("_known"), F.lit("id_exists")),
     ).drop("_taken", "_known")
 
 
-def append_new_activities(activities: DataFrame, uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
+def append_new_activities(activities: DataFrame, uploaded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Activities plus the new uploaded ones, and the rejected uploads with their identity.
 
     A new activity is rejected when its (athlete, start time) is already
     stored (or its id is). Among new rows sharing an identity, the one whose
     first upload arrived first (then the smaller id) is kept. Running it again
-    over its own output adds nothing.
+    over its own output adds nothing. ``uploaded`` is from ``uploaded_activities``
+    and is used several times, so store it first if there are many uploads.
     """
-    cand = new_activity_candidates(activities, uploads)
+    cand = new_activity_candidates(activities, uploaded)
     fresh = cand.where(F.col("reject_reason").isNull())
     winner = fresh.groupBy("athlete_id", "start_time").agg(
-        F.min(F.struct(F.col("_first"), F.col("activity_id"))).getField("activity_id").alias("activity_id")
+        F.min(F.struct("first_received_at", "activity_id")).getField("activity_id").alias("activity_id")
     )
     kept = fresh.join(winner, ["athlete_id", "start_time", "activity_id"], "left_semi")
     losers = fresh.join(winner, ["athlete_id", "start_time", "activity_id"], "left_anti").withColumn(
@@ -250,6 +251,7 @@ __all__ = [
     "distinct_edits",
     "manual_activities",
     "new_activity_candidates",
+    "numbered_activities",
     "present_in",
     "update_activities",
 ]

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitals.functions import blank_to_null
 from vitals.operators.kpis import as_date
 
 # The plan category the vendor uses for adaptive plans.
@@ -16,31 +17,28 @@ GOAL_STATUSES = ("active", "future", "past")
 
 
 def resolve_training_plans(requests: DataFrame, training_plans: DataFrame) -> DataFrame:
-    """Resolve ``(request_id, athlete_id, plan_id)`` requests against the athlete's plans.
+    """Each ``open_plan`` request with the plan that it opens.
 
-    A request with a plan id gets that plan; one without gets the athlete's
-    last plan (greatest plan id). An unknown id is kept as ``Plan <id>``.
-    ``adaptive`` flags plans of the adaptive category.
+    A request with a plan id gets that plan of the athlete; one without gets the
+    athlete's last plan in list order. An id that the athlete lacks, or a plan
+    without a name, is shown as ``Plan <id>``. ``adaptive`` flags plans of the
+    adaptive category, and ``known`` those that exist.
     """
-    plans = training_plans.select("athlete_id", "plan_id", "name", "category")
-    last = plans.groupBy("athlete_id").agg(F.max("plan_id").alias("_last_id"))
-    wanted = requests.join(last, "athlete_id", "left").select(
-        "request_id", "athlete_id", F.col("plan_id").alias("requested_id"),
-        F.coalesce(F.col("plan_id"), F.col("_last_id")).alias("plan_id"),
+    plans = training_plans.select("athlete_id", "plan_id", blank_to_null("name").alias("name"), blank_to_null("category").alias("category"), F.lit(True).alias("_known"))
+    last = training_plans.groupBy("athlete_id").agg(F.max(F.struct("position", "plan_id")).getField("plan_id").alias("_last_id"))
+    opened = requests.where("action = 'open_plan'").dropDuplicates(["request_id"]).join(last, "athlete_id", "left").select(
+        "request_id", "athlete_id", F.col("plan_id").alias("requested_id"), F.coalesce("plan_id", "_last_id").alias("plan_id")
     )
-    found = wanted.join(plans, ["athlete_id", "plan_id"], "left")
+    found = opened.join(plans, ["athlete_id", "plan_id"], "left")
     return found.select(
         "request_id",
         "athlete_id",
         "requested_id",
         "plan_id",
-        F.coalesce(
-            F.col("name"),
-            F.when(F.col("plan_id").isNotNull(), F.concat(F.lit("Plan "), F.col("plan_id").cast("string"))),
-        ).alias("plan_name"),
-        F.col("category"),
-        F.coalesce(F.col("category") == F.lit(ADAPTIVE_CATEGORY), F.lit(False)).alias("adaptive"),
-        F.col("name").isNotNull().alias("known"),
+        F.coalesce("name", F.concat(F.lit("Plan "), F.col("plan_id").cast("string"))).alias("plan_name"),
+        "category",
+        F.coalesce(F.upper("category") == ADAPTIVE_CATEGORY, F.lit(False)).alias("adaptive"),
+        F.col("_known").isNotNull().alias("known"),
     )
 
 

@@ -129,16 +129,15 @@ def accepted_uploads(uploads: DataFrame) -> DataFrame:
     return parse_uploads(uploads).where(F.col("reason").isNull()).drop("reason")
 
 
-def latest_uploads(uploads: DataFrame) -> DataFrame:
-    """Per activity id, the accepted upload received last (then the larger upload id)."""
-    best = (
-        accepted_uploads(uploads)
-        .groupBy("activity_id")
-        .agg(F.max(F.struct("received_at", "upload_id", "athlete_id", "start_time", "p")).alias("_u"))
-    )
-    return best.select(
-        "activity_id", "_u.athlete_id", "_u.start_time", "_u.received_at", "_u.upload_id", "_u.p"
-    )
+def latest_uploads(accepted: DataFrame) -> DataFrame:
+    """Per activity id, the row received last (then the larger upload id), and when the first one arrived.
+
+    Select the fields needed before, so that no more than these are shuffled.
+    """
+    others = [c for c in accepted.columns if c not in ("activity_id", "received_at", "upload_id")]
+    best = F.max(F.struct("received_at", "upload_id", *others)).alias("_u")
+    latest = accepted.groupBy("activity_id").agg(best, F.min("received_at").alias("first_received_at"))
+    return latest.select("activity_id", "_u.*", "first_received_at")
 
 
 def activity_columns(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -162,9 +161,15 @@ def activity_columns(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     )
 
 
+def uploaded_activities(uploads: DataFrame) -> DataFrame:
+    """``flatten_activities`` with ``first_received_at``, when the activity's first upload arrived."""
+    rows = activity_columns(accepted_uploads(uploads), keep=("received_at", "upload_id"))
+    return latest_uploads(rows).select(*ACTIVITY_COLUMNS, "first_received_at")
+
+
 def flatten_activities(uploads: DataFrame) -> DataFrame:
     """One canonical activity row per distinct activity id in the accepted uploads."""
-    return activity_columns(latest_uploads(uploads)).select(*ACTIVITY_COLUMNS)
+    return uploaded_activities(uploads).select(*ACTIVITY_COLUMNS)
 
 
 def activity_hr_zones(uploads: DataFrame) -> DataFrame:
@@ -172,18 +177,14 @@ def activity_hr_zones(uploads: DataFrame) -> DataFrame:
     zones = F.array(
         *[F.struct(F.lit(z).alias("zone"), F.col(f"p.hrTimeInZone_{z}").alias("seconds")) for z in range(1, 6)]
     )
-    return (
-        latest_uploads(uploads)
-        .select("activity_id", "athlete_id", F.inline(zones))
-        .where(F.col("seconds").isNotNull())
-    )
+    read = accepted_uploads(uploads).select("activity_id", "received_at", "upload_id", "athlete_id", zones.alias("zones"))
+    return latest_uploads(read).select("activity_id", "athlete_id", F.inline("zones")).where(F.col("seconds").isNotNull())
 
 
 def activity_exercise_sets(uploads: DataFrame) -> DataFrame:
     """One row per summarized exercise set of each activity's latest upload, in list order."""
-    sets = latest_uploads(uploads).select(
-        "activity_id", "athlete_id", F.posexplode("p.summarizedExerciseSets").alias("position", "s")
-    )
+    read = accepted_uploads(uploads).select("activity_id", "received_at", "upload_id", "athlete_id", F.col("p.summarizedExerciseSets").alias("exercises"))
+    sets = latest_uploads(read).select("activity_id", "athlete_id", F.posexplode("exercises").alias("position", "s"))
     return sets.select(
         "activity_id",
         "athlete_id",
@@ -216,5 +217,6 @@ __all__ = [
     "local_start",
     "parse_uploads",
     "quarantine_uploads",
+    "uploaded_activities",
     "whole_number",
 ]
