@@ -11,7 +11,7 @@ from vitals.operators.goals import week_progress
 from vitals.plans import refresh
 from vitals.sources import csv_staging, json_export
 from vitals.sources.snapshots import read_snapshot, text_schema
-from vitals.sources.versions import write_version
+from vitals.sources.versions import read_split, write_split, write_version
 
 TS = dt.datetime
 ACTS = (
@@ -64,6 +64,13 @@ def test_csv_staging_round_trip(spark, acts, scratch):
     assert loaded["nested"].collect()[0]["xs"] == "[1,2]"
 
 
+def test_rows_written_apart_are_read_on_their_own(spark, acts, scratch):
+    write_split(acts, f"{scratch}/apart", "activity_name")
+    assert [r.activity_id for r in read_split(spark, f"{scratch}/apart").collect()] == [4]
+    write_split(acts, f"{scratch}/types", "activity_type")
+    assert sorted(r.activity_id for r in read_split(spark, f"{scratch}/types", "other").collect()) == [4, 5]
+
+
 def test_header_names_are_normalized():
     assert csv_staging.normalize_names(["a b", "a_b", "a-b", "ok", "é"]) == ["a_b", "a_b_2", "a_b_3", "ok", "_"]
 

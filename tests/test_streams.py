@@ -48,6 +48,18 @@ def _flat_files(spark, folder, out):
         shutil.copy(path, f"{out}/{path.split('/')[-2]}.parquet")
 
 
+class ReplayedIngest(UploadIngest):
+    """An intake that keeps the rows of its last batch, to process them again."""
+
+    def process(self, spark, base, batch, batch_id, publish_as_of=None):
+        self.last = batch.collect(), batch_id, publish_as_of
+        super().process(spark, base, batch, batch_id, publish_as_of)
+
+    def replay(self, spark, base):
+        rows, batch_id, publish_as_of = self.last
+        self.process(spark, base, spark.createDataFrame(rows, UPLOADS), batch_id, publish_as_of)
+
+
 def test_upload_stream_equals_batch_across_restarts(spark, scratch):
     base = spark.createDataFrame([(1, 10, TS(2024, 1, 1, 7), "Run", "running", 30.0, 5, 5, 1800.0, None, None, None, None)], ACTS)
     rows = [
@@ -74,7 +86,7 @@ def test_upload_stream_equals_batch_across_restarts(spark, scratch):
     files = sorted(os.listdir(f"{scratch}/all"))
     for name in files[:2]:
         shutil.copy(f"{scratch}/all/{name}", f"{scratch}/partial/{name}")
-    piecewise = UploadIngest(f"{scratch}/piecewise")
+    piecewise = ReplayedIngest(f"{scratch}/piecewise")
     run_available(piecewise.start(spark, f"{scratch}/partial", base, max_files_per_trigger=1))
     for name in files[2:]:
         shutil.copy(f"{scratch}/all/{name}", f"{scratch}/partial/{name}")
@@ -84,9 +96,7 @@ def test_upload_stream_equals_batch_across_restarts(spark, scratch):
     added = {r[0] for r in got if r[-1]}
     assert added == {60, 70, 80}
 
-    last = max(int(p.split("=")[1]) for p in os.listdir(f"{scratch}/piecewise/activities") if p.startswith("v="))
-    replay = spark.read.parquet(f"{scratch}/all/{files[-1]}")
-    piecewise.process(spark, base, replay, last)
+    piecewise.replay(spark, base)
     assert sorted(map(tuple, piecewise.result(spark, base).collect()), key=str) == expected
 
     quarantined = spark.read.parquet(f"{scratch}/piecewise/quarantine").collect()
@@ -99,13 +109,32 @@ def test_refresh_stream_republishes_week_progress(spark, scratch):
     _landing(spark, rows, UPLOADS, f"{scratch}/g", [[1], [2]])
     _flat_files(spark, f"{scratch}/g", f"{scratch}/all")
     as_of = TS(2024, 3, 6, 12)
-    ingest = UploadIngest(f"{scratch}/rs")
+    ingest = ReplayedIngest(f"{scratch}/rs")
     run_available(ingest.start(spark, f"{scratch}/all", base, max_files_per_trigger=1, publish_as_of=as_of))
     got = week_progress(ingest.result(spark, base).drop("added"), as_of).where("goal_name = 'Cardio'")
     assert sorted((r["athlete_id"], r["progress"]) for r in got.collect()) == [(10, 12.0), (20, 7.0)]
-    import os
+    documents = lambda: {r.athlete_id: (r.updated_at, r.data) for r in ingest.published(spark, "week_progress").collect()}
+    before = documents()
+    # Each athlete's document is as old as the last batch that changed it.
+    assert {a: at for a, (at, _) in before.items()} == {10: TS(2024, 3, 1), 20: TS(2024, 3, 2)}
+    assert {a: next(g.progress for g in data if g.goal_name == "Cardio") for a, (_, data) in before.items()} == {10: 12.0, 20: 7.0}
+    assert ingest.published(spark, "week_history").count() == 2
+    ingest.replay(spark, base)
+    assert documents() == before
+
 
-    assert sorted(os.listdir(f"{scratch}/rs/snapshots")) == ["week_history", "week_progress"]
+def test_sessions_that_trade_ids_equal_one_batch(spark, scratch):
+    base = spark.createDataFrame([(1, 10, TS(2024, 1, 1, 7), "Run", "running", 30.0, 5, 5, 1800.0, None, None, None, None)], ACTS)
+    a, b, c = (f"2024-03-0{d} 07:00:00" for d in (1, 2, 3))
+    # The last upload arrived first: it takes session a from id 60, which then is free for session b.
+    rows = [_upload(5, 5, 60, 10, a), _upload(6, 6, 60, 10, b), _upload(7, 7, 61, 10, c), _upload(1, 1, 61, 10, a)]
+    found = []
+    for name, batches in (("one", [rows]), ("each", [[r] for r in rows]), ("back", [[r] for r in rows[::-1]])):
+        ingest = UploadIngest(f"{scratch}/{name}")
+        for i, batch in enumerate(batches):
+            ingest.process(spark, base, spark.createDataFrame(batch, UPLOADS), i)
+        found.append(sorted((r.activity_id, r.start_time) for r in ingest.result(spark, base).collect()))
+    assert found[0] == found[1] == found[2] == [(1, TS(2024, 1, 1, 7)), (60, TS(2024, 3, 2, 7)), (61, TS(2024, 3, 1, 7))]
 
 
 BUNDLES = "bundle_id bigint, athlete_id bigint, received_at timestamp, bundle string"

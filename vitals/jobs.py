@@ -20,7 +20,7 @@ from vitals.session import new_work_dir, use_utc
 from vitals.sources import csv_staging, json_export
 from vitals.sources.store import TableStore
 from vitals.sources.tables import TABLE_NAMES, read_table, table_path
-from vitals.sources.versions import read_current, replace_table
+from vitals.sources.versions import read_current, replace_table, write_split
 from vitals.streaming import upserts
 from vitals.streaming.state import run_available
 from vitals.streaming.uploads import UploadIngest, accepted_activities
@@ -44,6 +44,20 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def _replaced(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as the new version of a table, and read back from it."""
+    folder = new_work_dir(df.sparkSession, name)
+    replace_table(df, folder, refresh.run_label(UPDATED_AT))
+    return read_current(df.sparkSession, folder)
+
+
+def _split(df: DataFrame, name: str, by: str) -> DataFrame:
+    """``df`` written apart by the values of a column, and read back as a whole."""
+    folder = new_work_dir(df.sparkSession, name)
+    write_split(df, folder, by)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(df.columns)
+
+
 def run_health_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.health_kpis(_t(spark, tables_dir, "daily_stats"), AS_OF_DATE)
 
@@ -80,38 +94,43 @@ def run_history_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return goals.history_status(run_week_history(spark, tables_dir), AS_OF)
 
 
-def run_daily_summary_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _latest_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.daily_summary_latest(_t(spark, tables_dir, "daily_summary"))
 
 
+def run_daily_summary_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the merged days as the new version of the table, and returns them."""
+    return _replaced(_latest_days(spark, tables_dir), "daily-summary")
+
+
 def run_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily.daily_totals(run_daily_summary_latest(spark, tables_dir))
+    return daily.daily_totals(_latest_days(spark, tables_dir))
 
 
 def run_wellness_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily.wellness_metrics(run_daily_summary_latest(spark, tables_dir))
+    return daily.wellness_metrics(_latest_days(spark, tables_dir))
 
 
 def run_step_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily.step_progress(run_daily_summary_latest(spark, tables_dir))
+    return daily.step_progress(_latest_days(spark, tables_dir))
 
 
 def run_hydration_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily.hydration_progress(run_daily_summary_latest(spark, tables_dir))
+    return daily.hydration_progress(_latest_days(spark, tables_dir))
 
 
 def run_daily_step_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily.daily_step_series(run_daily_summary_latest(spark, tables_dir), RANGE_START, RANGE_END)
+    return daily.daily_step_series(_latest_days(spark, tables_dir), RANGE_START, RANGE_END)
 
 
 def run_weekly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.weekly_rollup(
-        run_daily_summary_latest(spark, tables_dir), _t(spark, tables_dir, "activities"), AS_OF_DATE
+        _latest_days(spark, tables_dir), _t(spark, tables_dir, "activities"), AS_OF_DATE
     )
 
 
 def run_latest_body_battery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily.latest_body_battery(run_daily_summary_latest(spark, tables_dir), AS_OF_DATE)
+    return daily.latest_body_battery(_latest_days(spark, tables_dir), AS_OF_DATE)
 
 
 def run_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,7 +176,7 @@ def run_last_used_device(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_export_activity_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return acts.export_activity_files(_t(spark, tables_dir, "activities"), RANGE_START, RANGE_END)
+    return _split(acts.export_activity_files(_t(spark, tables_dir, "activities"), RANGE_START, RANGE_END), "export-activity-files", "format")
 
 
 def run_gear_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,13 +197,13 @@ def run_preferred_gear(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.health_report(
-        run_daily_summary_latest(spark, tables_dir), _t(spark, tables_dir, "activities"), _t(spark, tables_dir, "devices"),
+        _latest_days(spark, tables_dir), _t(spark, tables_dir, "activities"), _t(spark, tables_dir, "devices"),
         AS_OF_DATE,
     )
 
 
 def run_quarantine_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return uploads.quarantine_uploads(_t(spark, tables_dir, "activity_uploads"))
+    return _split(uploads.quarantine_uploads(_t(spark, tables_dir, "activity_uploads")), "quarantine-uploads", "reason")
 
 
 def run_flatten_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,7 +246,7 @@ def run_normalize_weigh_ins(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_validate_weigh_ins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bundles.validate_weigh_ins(run_normalize_weigh_ins(spark, tables_dir))
+    return _split(bundles.validate_weigh_ins(run_normalize_weigh_ins(spark, tables_dir)), "validate-weigh-ins", "reject_reason")
 
 
 def run_body_composition_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,7 +256,7 @@ def run_body_composition_daily(spark: SparkSession, tables_dir: str) -> DataFram
 def run_build_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     entries = _entries(spark, tables_dir)
     return daily.build_daily_stats(
-        run_daily_summary_latest(spark, tables_dir),
+        _latest_days(spark, tables_dir),
         bundles.normalize_weigh_ins(entries),
         bundles.fitness_age_daily(entries),
     )
@@ -252,27 +271,30 @@ def run_flatten_blood_pressure(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_validate_blood_pressure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return blood_pressure.validate_blood_pressure(_t(spark, tables_dir, "bp_payloads"))
+    return _split(blood_pressure.validate_blood_pressure(_t(spark, tables_dir, "bp_payloads")), "validate-blood-pressure", "reject_reason")
 
 
 def run_update_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.update_activities(
+    return _replaced(changes.update_activities(
         _t(spark, tables_dir, "activities"), _t(spark, tables_dir, "activity_edits"), _t(spark, tables_dir, "activity_types")
-    )
+    ), "activities")
 
 
 def run_delete_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.delete_activities(_t(spark, tables_dir, "activities"), _t(spark, tables_dir, "activity_edits"))
+    return _replaced(changes.delete_activities(_t(spark, tables_dir, "activities"), _t(spark, tables_dir, "activity_edits")), "activities")
 
 
 def run_apply_gear_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.apply_gear_changes(
+    return _replaced(changes.apply_gear_changes(
         _t(spark, tables_dir, "gear_links"), _t(spark, tables_dir, "activity_edits"), _t(spark, tables_dir, "activities")
-    )
+    ), "gear-links")
 
 
 def run_append_manual_activities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return changes.manual_activities(_t(spark, tables_dir, "activity_edits"))
+    """Appends the requested activities to a new version of the table; returns the requests as they were filled in."""
+    manual = changes.manual_activities(_t(spark, tables_dir, "activity_edits"))
+    _replaced(changes.append_manual_activities(_t(spark, tables_dir, "activities"), manual), "activities")
+    return manual
 
 
 def _activity_store(spark: SparkSession, tables_dir: str) -> TableStore:
@@ -386,11 +408,8 @@ def run_personal_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_apply_gear_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes the default gear after all requests as a new version of the table, and returns it."""
     tables = (_t(spark, tables_dir, name) for name in ("gear_defaults", "athlete_requests", "gear", "activity_types"))
-    folder = new_work_dir(spark, "gear-defaults")
-    replace_table(changes.apply_gear_defaults(*tables), folder, refresh.run_label(UPDATED_AT))
-    return read_current(spark, folder)
+    return _replaced(changes.apply_gear_defaults(*tables), "gear-defaults")
 
 
 def run_resolve_training_plans(spark: SparkSession, tables_dir: str) -> DataFrame:

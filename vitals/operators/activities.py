@@ -254,11 +254,6 @@ def export_activity_files(activities: DataFrame, start, end, formats: Sequence[s
     return entries.select("activity_id", "athlete_id", "format", name.alias("file_name"))
 
 
-def write_activity_exports(entries: DataFrame, out_dir: str) -> None:
-    """Write export entries grouped by format, one folder per format."""
-    entries.write.mode("overwrite").partitionBy("format").parquet(out_dir)
-
-
 __all__ = [
     "ACTIVITY_COLUMNS",
     "EXPORT_EXTENSIONS",
@@ -273,8 +268,8 @@ __all__ = [
     "last_used_device",
     "latest_activity",
     "latest_strength_session",
+    "personal_records",
     "recent_activities",
     "resolve_activity_types",
     "resolved_types",
-    "write_activity_exports",
 ]

@@ -55,6 +55,16 @@ def replace_table(df: DataFrame, table_dir: str, label: str) -> int:
     return write_version(df, table_dir, label, publish=True)
 
 
+def write_split(df: DataFrame, path: str, by: str) -> None:
+    """Write ``df`` in one pass with a folder for each value of the column ``by``, which can be read on their own."""
+    df.withColumn("part", F.coalesce(F.col(by).cast("string"), F.lit("none"))).write.partitionBy("part").parquet(path)
+
+
+def read_split(spark: SparkSession, path: str, value: str = "none") -> DataFrame:
+    """The rows that ``write_split`` put apart for one value; ``none`` stands for NULL."""
+    return spark.read.parquet(f"{path}/part={value}")
+
+
 def publish_version(spark: SparkSession, table_dir: str, label: str) -> None:
     """Make version ``label`` the current one."""
     write_marker(spark, f"{table_dir.rstrip('/')}/{POINTER}", label)
@@ -65,7 +75,9 @@ __all__ = [
     "current_version",
     "publish_version",
     "read_current",
+    "read_split",
     "replace_table",
     "version_path",
+    "write_split",
     "write_version",
 ]

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from vitals.sources.versions import read_marker, version_path
+from vitals.session import read_marker, write_marker
+from vitals.sources.versions import publish_version, version_path
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -55,8 +56,6 @@ def current_label(spark: SparkSession, table_dir: str) -> str | None:
     return text.strip() if text else None
 
 
-
-
 def run_available(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to take in everything present, then surface its error if any."""
     query.awaitTermination()
@@ -103,28 +102,35 @@ class DeltaState:
     def _complete_deltas(self, spark: SparkSession, after: int | None) -> list[str]:
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
-        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/delta")
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/done")
         fs = folder.getFileSystem(conf)
         if not fs.exists(folder):
             return []
         out = []
         for status in fs.listStatus(folder):
             name = status.getPath().getName()
-            if not name.startswith("batch="):
+            if not name.startswith("batch=") or name.endswith(".tmp"):
                 continue
             bid = int(name.split("=", 1)[1])
-            done = fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.root}/delta/{name}/_SUCCESS"))
-            if done and (after is None or bid > after):
+            if after is None or bid > after:
                 out.append(self._delta_path(bid))
         return sorted(out)
 
     def add(self, spark: SparkSession, batch_rows: DataFrame, batch_id: int) -> None:
         """Write this batch's reduced rows as its delta, then compact when due."""
-        reduce_rows(batch_rows, self.keys, self.order, self.latest).write.mode("overwrite").parquet(
-            self._delta_path(batch_id)
-        )
+        self.write(spark, reduce_rows(batch_rows, self.keys, self.order, self.latest), batch_id)
+
+    def write(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Write rows that have one per key as this batch's delta and return them as written."""
+        rows.write.mode("overwrite").parquet(self._delta_path(batch_id))
+        write_marker(spark, f"{self.root}/done/batch={batch_id}", "")
         if (batch_id + 1) % self.compact_every == 0:
             self.compact(spark, batch_id)
+        return self.delta(spark, batch_id)
+
+    def delta(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return spark.read.parquet(self._delta_path(batch_id))
 
     def compact(self, spark: SparkSession, batch_id: int) -> None:
         """Fold the base and the deltas up to ``batch_id`` into base version ``batch_id``."""
@@ -135,8 +141,6 @@ class DeltaState:
         if merged is None:
             return
         merged.write.mode("overwrite").parquet(version_path(f"{self.root}/base", str(batch_id)))
-        from vitals.sources.versions import publish_version
-
         publish_version(spark, f"{self.root}/base", str(batch_id))
 
     def _merged(self, spark: SparkSession, base: int | None, upto: int | None = None) -> DataFrame | None:

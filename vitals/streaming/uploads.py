@@ -2,13 +2,14 @@
 
 The state holds, per identity ``(athlete_id, start_time)``, the earliest
 accepted upload carrying it (by ``received_at``, then ``upload_id``) with its
-parsed activity row. After every micro-batch the accepted rows are written
-as a new version: every state row whose identity and id the base table does
-not already hold, an id claimed by two identities going to the earlier
-upload. The activities table is the base plus the current accepted version,
-so a batch writes as much as was uploaded, never the whole table. Unusable uploads are written apart
-with their reason, per batch. The end result does not depend on batch sizes,
-stops or restarts.
+parsed activity row. A batch can change only the sessions that share an identity
+or an id with its uploads, so after each one just these are judged again: a
+session joins the activities if the base table holds neither its identity nor
+its id, and an id claimed by two identities goes to the earlier upload. The
+dashboard documents are recomputed for the athletes of these sessions only.
+Every batch writes its own changes, so a replay writes the same ones again.
+Unusable uploads are written apart with their reason, per batch. The end result
+does not depend on batch sizes, stops or restarts.
 """
 
 from __future__ import annotations
@@ -24,9 +25,8 @@ from vitals.operators.activities import ACTIVITY_COLUMNS
 from vitals.operators.changes import present_in
 from vitals.operators.goals import week_history, week_progress
 from vitals.operators.uploads import activity_columns, parse_uploads
-from vitals.plans.refresh import publish_snapshots
-from vitals.sources.versions import publish_version, read_current, version_path
-from vitals.streaming.state import DeltaState, current_label, file_stream, reduce_rows
+from vitals.sources.snapshots import pack_documents
+from vitals.streaming.state import DeltaState, file_stream
 
 UPLOAD_SCHEMA = T.StructType(
     [
@@ -47,18 +47,18 @@ def upload_candidates(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, bad
 
 
-def accepted_rows(base: DataFrame, state: DataFrame) -> DataFrame:
-    """The state rows whose identity and id the base activities do not already hold.
+def judged_rows(base: DataFrame, sessions: DataFrame) -> DataFrame:
+    """``sessions`` with ``accepted``: whether the base holds neither identity nor id, and no earlier session claims the id.
 
-    Only the identity columns of the base are read, streamed past the
-    uploaded keys, and the result is as large as the accepted uploads, not as
-    the table.
+    Only the identity columns of the base are read, streamed past the uploaded keys.
     """
-    keys = present_in(base, state, ["athlete_id", "start_time"])
-    ids = present_in(base, state, ["activity_id"])
-    fresh = state.join(keys, ["athlete_id", "start_time"], "left_anti").join(ids, "activity_id", "left_anti")
-    one_per_id = reduce_rows(fresh, ["activity_id"], ["received_at", "upload_id"], latest=False)
-    return one_per_id.select(*ACTIVITY_COLUMNS)
+    keys = present_in(base, sessions, ["athlete_id", "start_time"]).withColumn("_taken", F.lit(True))
+    ids = present_in(base, sessions, ["activity_id"]).withColumn("_known", F.lit(True))
+    judged = sessions.join(keys, ["athlete_id", "start_time"], "left").join(ids, "activity_id", "left")
+    free = judged.withColumn("_free", F.col("_taken").isNull() & F.col("_known").isNull())
+    first = free.where("_free").groupBy("activity_id").agg(F.min(F.struct("received_at", "upload_id")).alias("_first"))
+    won = F.col("_free") & (F.col("_first") == F.struct("received_at", "upload_id"))
+    return free.join(first, "activity_id", "left").select(*sessions.columns, F.coalesce(won, F.lit(False)).alias("accepted"))
 
 
 def accepted_activities(base: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -69,35 +69,52 @@ def accepted_activities(base: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 class UploadIngest:
-    """Folders of one upload intake under ``root``: state, activities versions and quarantine."""
+    """Folders of one upload intake under ``root``: uploaded sessions, those accepted, documents and quarantine."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.state = DeltaState(f"{self.root}/state", ["athlete_id", "start_time"], ["received_at", "upload_id"], latest=False)
-        self.activities = f"{self.root}/activities"
+        identity = ["athlete_id", "start_time"]
+        self.state = DeltaState(f"{self.root}/state", identity, ["received_at", "upload_id"], latest=False)
+        self.judged = DeltaState(f"{self.root}/activities", identity, ["batch"])
+        self.documents = {view: DeltaState(f"{self.root}/documents/{view}", ["athlete_id"], ["batch"]) for view in ("week_progress", "week_history")}
         self.quarantine = f"{self.root}/quarantine"
-        self.snapshots = self.root
         self.checkpoint = f"{self.root}/_checkpoint"
 
     def process(
         self, spark: SparkSession, base: DataFrame, batch: DataFrame, batch_id: int, publish_as_of=None
     ) -> None:
-        if current_label(spark, self.activities) == str(batch_id):
-            return
         rows, bad = upload_candidates(batch)
         bad.write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch_id}")
+        first = self.judged.read(spark) is None
         self.state.add(spark, rows, batch_id)
-        state = self.state.read(spark)
-        label = str(batch_id)
-        accepted_rows(base, state).write.mode("overwrite").parquet(version_path(self.activities, label))
+        changed = self.judged.write(spark, judged_rows(base, self._touched(spark, batch_id)).withColumn("batch", F.lit(batch_id)), batch_id)
         if publish_as_of is not None:
-            written = accepted_activities(base, spark.read.parquet(version_path(self.activities, label))).drop("added")
-            views = {
-                "week_progress": week_progress(written, publish_as_of),
-                "week_history": week_history(written, publish_as_of),
-            }
-            publish_snapshots(spark, views, self.snapshots, f"batch{batch_id}", dt.datetime.now(dt.timezone.utc))
-        publish_version(spark, self.activities, label)
+            arrived = batch.agg(F.max("received_at")).first()[0] or publish_as_of
+            self._publish(spark, base, None if first else changed.select("athlete_id").distinct(), batch_id, publish_as_of, arrived)
+
+    def _touched(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The sessions that share an identity with the batch, or an id with one of these now or before."""
+        state, identity = self.state.read(spark), ["athlete_id", "start_time"]
+        batch = self.state.delta(spark, batch_id)
+        ids = batch.select("activity_id")
+        judged = self.judged.read(spark)
+        if judged is not None:
+            ids = ids.union(judged.join(batch.select(*identity), identity, "left_semi").select("activity_id"))
+        ids = ids.union(state.join(batch.select(*identity), identity, "left_semi").select("activity_id")).distinct()
+        return state.join(ids, "activity_id", "left_semi")
+
+    def _publish(self, spark: SparkSession, base: DataFrame, athletes: DataFrame | None, batch_id: int, as_of, updated_at: dt.datetime) -> None:
+        """Replace the documents of ``athletes``, or write those of all athletes the first time."""
+        table = self.result(spark, base).drop("added")
+        if athletes is not None:
+            table = table.join(athletes, "athlete_id", "left_semi")
+        for name, view in (("week_progress", week_progress(table, as_of)), ("week_history", week_history(table, as_of))):
+            self.documents[name].write(spark, pack_documents(view, name, updated_at).withColumn("batch", F.lit(batch_id)), batch_id)
+
+    def published(self, spark: SparkSession, view: str) -> DataFrame | None:
+        """The current documents of a view, one per athlete."""
+        found = self.documents[view].read(spark)
+        return None if found is None else found.drop("batch")
 
     def start(
         self,
@@ -118,10 +135,10 @@ class UploadIngest:
 
     def result(self, spark: SparkSession, base: DataFrame) -> DataFrame:
         """The activities table: the base plus the currently accepted uploads."""
-        current = read_current(spark, self.activities)
-        if current is None:
+        judged = self.judged.read(spark)
+        if judged is None:
             return base.select(*ACTIVITY_COLUMNS, F.lit(False).alias("added"))
-        return accepted_activities(base, current)
+        return accepted_activities(base, judged.where("accepted"))
 
 
-__all__ = ["UPLOAD_SCHEMA", "UploadIngest", "accepted_activities", "accepted_rows", "upload_candidates"]
+__all__ = ["UPLOAD_SCHEMA", "UploadIngest", "accepted_activities", "judged_rows", "upload_candidates"]
