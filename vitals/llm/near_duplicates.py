@@ -57,7 +57,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, bands:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = stored(texts.mapInArrow(_signer(shingle, bands, rows), _SIGNED), "signatures")
     able = signed.where("n_shingles > 0 and doc_id is not null")
-    copies = able.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Stored, so that the joins with it can split the rows of a text that has very many copies.
+    copies = stored(able.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"), "copied-sets")
     firsts = stored(able.select("doc_id", "set_key").join(copies, "set_key").where("doc_id <> first_id").select("doc_id", "first_id"), "copies")
     alone = able.join(copies, "set_key", "left").where("first_id is null or first_id = doc_id")
     alone = stored(alone.select("doc_id", "n_shingles", "signature", "bands"), "representatives")
