@@ -31,6 +31,8 @@ PUNCTUATION = ".,;:!?\"'()[]"
 
 #: A word reveals an entity by the share of its information that it provides.
 GENERALISE, REMOVE = 0.75, 0.9
+#: Beside a word that reveals an entity, the entity is found at least this often, however rare it is elsewhere.
+LIKELY = 0.25
 #: Each word counts as if it had been in so many more lines, which hold an entity as often as any line does.
 DOUBT = 2
 
@@ -105,7 +107,8 @@ def revealing_words(words: DataFrame, places: DataFrame, docs: DataFrame, genera
     copies = stored(lines.groupBy("line_key").agg(F.count("*").alias("n")), "line-copies")
     chance = F.least(F.col("entity_lines") / float(copies.count() or 1), F.lit(0.999999))
     together = F.col("joint") + DOUBT * chance
-    share = 1 - F.log(together / (F.col("times") + DOUBT)) / F.log(chance)
+    likely = together / (F.col("times") + DOUBT)
+    share = F.when(likely >= LIKELY, 1 - F.log(likely) / F.log(chance))
     pairs = stored(pairs.withColumn("word_key", F.xxhash64("word")), "word-pairs")
     return pairs.join(_line_counts(lines, copies), "word_key").select("place", "word", share.alias("share")).where(F.col("share") >= generalise)
 
