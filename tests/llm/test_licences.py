@@ -13,6 +13,14 @@ def test_notices_are_found_and_named(spark):
         "This work is licensed under the GNU General Public License version 2.": "gpl",
         "Code released under the MIT license": "mit",
         "licensed under the apache license version 2.0": "apache",
+        "This library is licensed under the GNU Lesser General Public License version 2.1": "lgpl",
+        "Licensed under the GNU Affero General Public License, version 3": "agpl",
+        "The text is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": "cc-by-nc-sa",
+        "Photo: CC BY-ND 4.0": "cc-by-nd",
+        "CC BY 4.0": "cc-by",
+        "All materials are available under the terms of the Eclipse Public License 2.0": "eclipse",
+        "This project is not licensed under the MIT License": "unknown",
+        "The code is no longer released under the Apache License, Version 2.0": "unknown",
         "Licensed under the Frobnicate Community Terms 7 with odd clauses on ducks": "unknown",
         "A dog license is needed in this town for any animal over a year": "unknown",
     } | {t: "unknown" for t in OTHERS}

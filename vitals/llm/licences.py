@@ -3,8 +3,8 @@
 A passage is classified by multinomial logistic regression over its words and
 word pairs. The model is fitted on templates of common notices, whole and with
 words left out, and on sentences that mention licences without granting one. Its
-probabilities are tempered on templates held back, and a passage that no family
-clearly claims is unknown. A claim counts only if the passage also contains most
+probabilities are tempered on notices that it never saw, and a passage that no
+family clearly claims, or that says it is not under a licence, is unknown. A claim counts only if the passage also contains most
 of a template of that family, whatever else it says.
 """
 
@@ -20,16 +20,23 @@ from pyspark.sql import functions as F
 from vitals.llm.columns import let
 from vitals.llm.tables import stored
 
+UNKNOWN = "unknown"
 #: Usual short notices of each licence family.
 TEMPLATES = {
     "apache": ["Licensed under the Apache License, Version 2.0.", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.", "SPDX-License-Identifier: Apache-2.0"],
     "mit": ["Released under the MIT License.", "This project is licensed under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction.", "SPDX-License-Identifier: MIT"],
     "gpl": ["This work is licensed under the GNU General Public License, version 3.", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.", "SPDX-License-Identifier: GPL-3.0-or-later"],
+    "lgpl": ["This work is licensed under the GNU Lesser General Public License, version 3.", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.", "SPDX-License-Identifier: LGPL-3.0-or-later"],
+    "agpl": ["This work is licensed under the GNU Affero General Public License, version 3.", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation.", "SPDX-License-Identifier: AGPL-3.0-or-later"],
     "bsd": ["Released under the BSD 3-Clause License.", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met.", "SPDX-License-Identifier: BSD-3-Clause"],
     "mozilla": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "SPDX-License-Identifier: MPL-2.0"],
-    "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "eclipse": ["Licensed under the Eclipse Public License 2.0.", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.", "SPDX-License-Identifier: EPL-2.0"],
+    "cc-by": ["CC BY 4.0", "Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+    "cc-by-sa": ["CC BY-SA 4.0", "Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+    "cc-by-nc": ["CC BY-NC 4.0", "Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "cc-by-nd": ["CC BY-ND 4.0", "Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
+    "cc-by-nc-sa": ["CC BY-NC-SA 4.0", "Licensed under CC BY-NC-SA 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."],
+    "cc-by-nc-nd": ["CC BY-NC-ND 4.0", "Licensed under CC BY-NC-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."],
     "cc0": ["Released into the public domain under CC0 1.0.", "To the extent possible under law, the author has waived all copyright and related rights to this work."],
     "proprietary": ["All rights reserved.", "Copyright. All rights reserved. No part of this work may be reproduced without permission."],
 }
@@ -46,9 +53,27 @@ OTHERS = [
     "They were granted a licence to sell wine.",
     "The apache helicopter landed near the creative commons garden.",
 ]
+#: Notices that are not learnt from, on which the confidence is set.
+HELD_BACK = {
+    "apache": "Distributed under the terms of the Apache License 2.0",
+    "mit": "The code is available under the MIT License",
+    "gpl": "Distributed under the GNU General Public License v3",
+    "lgpl": "Distributed under the GNU Lesser General Public License v3",
+    "agpl": "Distributed under the GNU Affero General Public License v3",
+    "bsd": "The code is available under the BSD License",
+    "mozilla": "Distributed under the Mozilla Public License 2.0",
+    "eclipse": "Distributed under the Eclipse Public License",
+    "cc-by": "Text available under the Creative Commons Attribution License",
+    "cc-by-sa": "Text available under the Creative Commons Attribution-ShareAlike License",
+    "cc-by-nc-sa": "Text available under CC BY-NC-SA",
+    "cc-by-nd": "Text available under CC BY-ND",
+    "proprietary": "Copyright 2020. All rights are reserved.",
+    UNKNOWN: "Renew your driving licence before the end of the month",
+}
+#: Words that turn a notice into its opposite.
+DENIED = r"(?i)\b(?:not|never|no longer|isn't|aren't|wasn't)\s+(?:\w+\s+){0,3}(?:licen[sc]ed|released|distributed|available|covered|published)\b"
 #: A line without any of these words is not taken for a notice.
-ANCHORS = ("licens", "licenc", "copyright", "rights", "permission", "permitted", "redistribut", "public domain")
-UNKNOWN = "unknown"
+ANCHORS = ("cc by", "cc-by", "cc0", "creative commons", "licens", "licenc", "copyright", "rights", "permission", "permitted", "redistribut", "public domain")
 #: Stands between a line's number and its text.
 MARK = "\x01"
 #: Where a passage ends in numbered lines: before and after a blank line, and after a line that ends a sentence.
@@ -68,7 +93,8 @@ def fit_licences(rounds: int = 300, copies: int = 12, seed: int = 1) -> tuple[li
     rnd, classes = random.Random(seed), [*TEMPLATES, UNKNOWN]
     thinned = lambda words: [w for w in words if rnd.random() > 0.15]
     texts = [(_tokens(t), i) for i, c in enumerate(TEMPLATES) for t in TEMPLATES[c]] + [(_tokens(t), len(TEMPLATES)) for t in OTHERS]
-    rows, held = [(w, c) for w, c in texts for w in (w, *(thinned(w) for _ in range(copies)))], [(thinned(w), c) for w, c in texts for _ in range(4)]
+    rows = [(w, c) for w, c in texts for w in (w, *(thinned(w) for _ in range(copies)))]
+    held = [(_tokens(t), classes.index(c)) for c, t in HELD_BACK.items()]
     vocabulary = {g: i for i, g in enumerate(sorted(set().union(*(_grams(w) for w, _ in texts))))}
 
     def table(rows: list) -> tuple[np.ndarray, np.ndarray]:
@@ -149,5 +175,5 @@ def _classified(notices: DataFrame, least: float, contained: float) -> DataFrame
     share = let(odds, lambda o: F.transform(o, lambda x: x / F.aggregate(o, F.lit(0.0), lambda a, y: a + y)))
     scored = scored.withColumn("shares", share).withColumn("probability", F.array_max("shares"))
     scored = scored.withColumn("family", F.array(*map(F.lit, classes))[F.array_position("shares", F.col("probability")).cast("int") - 1])
-    sure = (F.col("probability") >= least) & F.array_contains("families", F.col("family"))
+    sure = (F.col("probability") >= least) & F.array_contains("families", F.col("family")) & ~F.col("notice").rlike(DENIED)
     return scored.select("notice", F.when(sure, F.col("family")).otherwise(UNKNOWN).alias("family"), "probability")
