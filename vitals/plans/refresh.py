@@ -195,12 +195,14 @@ def refresh_from_staging(
     found from the values. A file that can't be read stops the run like any
     other failed load.
     """
-    staged = {}
-    for name in staged_tables(spark, staging_dir):
+
+    def read(name: str) -> tuple[str, DataFrame]:
         try:
-            staged[name] = read_csv(spark, f"{staging_dir.rstrip('/')}/{name}.csv", (schemas or {}).get(name))
+            return name, read_csv(spark, f"{staging_dir.rstrip('/')}/{name}.csv", (schemas or {}).get(name))
         except Exception as exc:
             raise LoadFailed(f"reading {name} failed; nothing is published") from exc
+
+    staged = dict(for_each_table(read, staged_tables(spark, staging_dir)))
     return refresh_run(spark, staged, root, as_of, updated_at, partition_facts)
 
 
