@@ -18,6 +18,9 @@ def held(text: str | None, items: list[tuple]) -> set[int]:
     """Items whose length in words, laid anywhere over the text, is similar enough."""
     words, found = (text or "").lower().split(), set()
     for i, item, _ in items:
+        short = (item or "").lower().split()
+        if 0 < len(short) < 5 and any(words[at : at + len(short)] == short for at in range(len(words))):
+            found.add(i)
         b = shingles((item or "").lower().split())
         n = len((item or "").split())
         for at in range(max(0, len(words) - 4)) if b else ():
@@ -31,7 +34,7 @@ def test_planted_passages_match_brute_force(spark):
     rnd = random.Random(8)
     word = lambda: "".join(rnd.choice("abcdefgh") for _ in range(rnd.randint(2, 7)))
     items = [(i, " ".join(word() for _ in range(rnd.randint(12, 60))), None) for i in range(30)]
-    items += [(90, None, 1), (91, "", 1), (92, "too short here", 1)]
+    items += [(90, None, 1), (91, "", 1), (92, "too short here", 1), (93, "Short HERE", 1)]
     rows = []
     for i in range(150):
         passage = rnd.choice(items[:30])[1].split()
@@ -41,7 +44,7 @@ def test_planted_passages_match_brute_force(spark):
             passage = passage[: len(passage) // 2]
         text = [word() for _ in range(rnd.randint(0, 80))] + passage * (i % 7 > 0) + [word() for _ in range(rnd.randint(0, 80))]
         rows.append((i, (" " if i % 2 else "\n").join(text).upper() if i % 3 == 0 else " ".join(text), "x", 1))
-    rows += [(200, None, None, None), (201, "", "", 0), (202, "too short here", "", 0), (203, rows[1][1], "", 0), (203, rows[1][1], "", 0), (None, rows[1][1], "", 0)]
+    rows += [(200, None, None, None), (201, "", "", 0), (202, "too short here", "", 0), (204, "a text too\nSHORT here, not short", "", 0), (205, "short  here", "", 0), (206, "here", "", 0), (203, rows[1][1], "", 0), (203, rows[1][1], "", 0), (None, rows[1][1], "", 0)]
     docs, benchmark = spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, ITEMS)
     found = contamination_report(docs, benchmark).collect()
     expected = [(d, i) for d, t, *_ in rows for i in held(t, items)]

@@ -29,7 +29,7 @@ def test_fixed_forms_match_the_plain_patterns(spark):
     for i, text, _ in rows:
         assert found[i].base_spans == expected(text), text
         assert (found[i].n_assign, found[i].n_access, found[i].n_hex) == tuple(expected(text).count(k) for k in PLAIN)
-        assert found[i].spans.startswith(found[i].base_spans)
+        assert set(found[i].base_spans.split(",")) <= {*found[i].spans.split(","), ""}
 
 
 def test_random_strings_but_no_names_or_digests(spark):
@@ -41,5 +41,12 @@ def test_random_strings_but_no_names_or_digests(spark):
     assert "random" not in "".join(found[i] for i in range(1, 5))
 
 
+def test_strings_of_letters_are_held_to_a_stricter_ratio(spark):
+    words = "Donaudampfschifffahrtsgesellschaft verantwoordelijkheid jarjestelmallisyys PNEUMONOULTRAMICROSCOPIC see_the_other_document"
+    rows = [(0, "login qzkxvwpjmtrbnhgdqx now"), (1, words), (2, "XQZJKVWPGTBHXNRD and deadbeefdeadbeef")]
+    found = {r.doc_id: r.spans for r in secrets_found(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert found == {0: "random:6:24", 1: "", 2: "random:0:16,hex:21:37"}
+
+
 def test_empty_table(spark):
     assert secrets_found(spark.createDataFrame([], "doc_id long, text string")).collect() == []

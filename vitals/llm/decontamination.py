@@ -5,7 +5,8 @@ words. Fingerprints are cut into one block more than the bits that may differ,
 so two of them within that radius agree in at least one block, and a join on
 blocks finds every such pair. The weighted similarity of the five-word shingles
 then decides. Stretches are laid where a text shares five words in a row with an
-item, since without that the similarity is zero.
+item, since without that the similarity is zero. An item of fewer words is a
+single shingle, so only its exact words match it.
 """
 
 from __future__ import annotations
@@ -62,12 +63,24 @@ def _weight(shingles: Column) -> Column:
     return F.aggregate(shingles, F.lit(0), lambda a, x: a + F.char_length(x))
 
 
+def _short_passages(texts: DataFrame, benchmark: DataFrame) -> DataFrame | None:
+    """Where texts hold the exact words of an item too short for a shingle. None if there is no such item."""
+    items = benchmark.select("item_id", _words(F.col("text")).alias("words")).where(F.size("words").between(1, SHINGLE - 1))
+    lengths = sorted(n for n, in items.select(F.size("words")).distinct().collect())
+    if not lengths:
+        return None
+    stretch = lambda words, n: F.transform(F.sequence(F.lit(1), F.size(words) - n + 1), lambda i: F.slice(words, i, n))
+    runs = lambda words: F.flatten(F.array(*(F.when(F.size(words) >= n, F.transform(stretch(words, n), lambda w, at: F.struct(at.alias("start_word"), w.alias("words")))).otherwise(F.array()) for n in lengths)))
+    held = texts.select("text_key", F.inline(let(_words(F.col("text")), runs))).groupBy("text_key", "words").agg(F.min("start_word").alias("start_word"))
+    return held.join(items, "words").select("text_key", "item_id", "start_word", F.size("words").alias("n_words"), F.lit(1.0).alias("similarity"))
+
+
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int = 75, radius: int = RADIUS) -> DataFrame:
     """Texts that hold a benchmark item: ``text_key``, ``item_id``, ``start_word``, ``n_words`` and ``similarity``.
 
     One row per text and item, the most similar stretch. ``text_key`` is the
-    text's ``xxhash64``. Words are lower-cased. Items of fewer than five words,
-    null and empty texts have no shingle and match nothing.
+    text's ``xxhash64``. Words are lower-cased. Items of fewer than five words
+    match where their words stand in a row. Null and empty texts match nothing.
     """
     items = benchmark.select("item_id", _words(F.col("text")).alias("words")).where(F.size("words") >= SHINGLE)
     items = stored(items.select("item_id", "words", F.size("words").alias("n_words"), simhash(F.col("words")).alias("item_print")), "items")
@@ -90,7 +103,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int = 75,
     found = stretches.drop("words").join(alike, ["words_key", "n_words"])
     best = F.max(F.struct("similarity", (-F.col("start_word")).alias("before"), "n_words")).alias("best")
     best = found.groupBy("text_key", "item_id").agg(best)
-    return best.select("text_key", "item_id", (-F.col("best.before")).alias("start_word"), "best.n_words", "best.similarity")
+    best = best.select("text_key", "item_id", (-F.col("best.before")).alias("start_word"), "best.n_words", "best.similarity")
+    short = _short_passages(texts, benchmark)
+    return best if short is None else best.unionByName(short.dropDuplicates(["text_key", "item_id"]))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

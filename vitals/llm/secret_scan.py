@@ -26,9 +26,13 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 ASSIGN_WORDS = ("passw", "secret", "token", "api")
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-#: Hexadecimal digests, UUIDs, numbers, and names made of words.
-KNOWN = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9_=+/-]+|[A-Za-z]?[a-z]+(?:[_/-][A-Za-z]?[a-z]+)*|[A-Z]+(?:[_/-][A-Z]+)*)")
+#: Hexadecimal digests, UUIDs and numbers.
+KNOWN = re.compile(r"[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9_=+/-]+")
+#: Letters as words have them: in one case but for the first, perhaps joined by signs.
+LETTERS = re.compile(r"[A-Za-z]?[a-z]+(?:[_/-][A-Za-z]?[a-z]+)*|[A-Z]+(?:[_/-][A-Z]+)*")
 CHARS_PER_TOKEN = 2.0
+#: The same for strings of letters. Long words of languages that the vocabulary knows little reach about 1.7.
+LETTERS_PER_TOKEN = 1.6
 
 _FOUND = "doc_id long, n_assign long, n_access long, n_hex long, base_spans string, spans string"
 
@@ -49,10 +53,14 @@ def _order(span: tuple[int, int, str]) -> tuple[int, int]:
     return span[0], (*KINDS, "random").index(span[2])
 
 
-def random_strings(text: str, n_tokens: Callable[[str], int], ratio: float = CHARS_PER_TOKEN) -> list[tuple[int, int, str]]:
-    """Strings with at most ``ratio`` characters per token, known digests and identifiers aside."""
+def random_strings(text: str, n_tokens: Callable[[str], int], ratio: float = CHARS_PER_TOKEN, letters_ratio: float = LETTERS_PER_TOKEN) -> list[tuple[int, int, str]]:
+    """Strings with at most ``ratio`` characters per token, known digests and identifiers aside.
+
+    Strings that look like words count only up to ``letters_ratio``.
+    """
     candidates = (m for m in CANDIDATE.finditer(text) if not KNOWN.fullmatch(m[0]))
-    return [(m.start(), m.end(), "random") for m in candidates if len(m[0]) <= ratio * n_tokens(m[0])]
+    most = lambda string: letters_ratio if LETTERS.fullmatch(string) else ratio
+    return [(m.start(), m.end(), "random") for m in candidates if len(m[0]) <= most(m[0]) * n_tokens(m[0])]
 
 
 def secrets_found(docs: DataFrame, tokenizer_dir: str | None = None, ratio: float = CHARS_PER_TOKEN) -> DataFrame:
