@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from vitals.operators import activities as acts, training, training_load
-from vitals.operators import blood_pressure, bundles, changes, daily, gear, goals, kpis, reports, uploads, workouts
+from vitals.operators import blood_pressure, bundles, changes, daily, gear, goals, kpis, readings, reports, sessions, uploads, workouts
 from vitals.plans import activity_store, refresh
 from vitals.session import new_work_dir, use_utc
 from vitals.sources import csv_staging, json_export
@@ -94,8 +94,8 @@ def run_history_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return goals.history_status(run_week_history(spark, tables_dir), AS_OF)
 
 
-def _latest_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily.daily_summary_latest(_t(spark, tables_dir, "daily_summary"))
+def _latest_days(spark: SparkSession, tables_dir: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    return daily.daily_summary_latest(_t(spark, tables_dir, "daily_summary"), start, end)
 
 
 def run_daily_summary_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,12 +120,12 @@ def run_hydration_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_daily_step_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily.daily_step_series(_latest_days(spark, tables_dir), RANGE_START, RANGE_END)
+    return daily.daily_step_series(_latest_days(spark, tables_dir, RANGE_START, RANGE_END), RANGE_START, RANGE_END)
 
 
 def run_weekly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.weekly_rollup(
-        _latest_days(spark, tables_dir), _t(spark, tables_dir, "activities"), AS_OF_DATE
+        _latest_days(spark, tables_dir, AS_OF_DATE - dt.timedelta(weeks=52), AS_OF_DATE), _t(spark, tables_dir, "activities"), AS_OF_DATE
     )
 
 
@@ -164,7 +164,7 @@ def run_latest_strength_session(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def run_duplicate_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return acts.duplicate_sessions(_t(spark, tables_dir, "activities"))
+    return sessions.duplicate_sessions(_t(spark, tables_dir, "activities"))
 
 
 def run_device_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -414,3 +414,24 @@ def run_apply_gear_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_resolve_training_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training.resolve_training_plans(_t(spark, tables_dir, "athlete_requests"), _t(spark, tables_dir, "training_plans"))
+
+
+def run_merge_duplicate_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merges repeated sessions in a new activity store; returns all sessions with their copies and gear."""
+    return activity_store.merge_duplicate_sessions(_activity_store(spark, tables_dir))
+
+
+def run_challenge_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sessions.challenge_standings(_t(spark, tables_dir, "activities"), _t(spark, tables_dir, "activity_types"), AS_OF)
+
+
+def run_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return readings.missing_days(_t(spark, tables_dir, "daily_summary"), _entries(spark, tables_dir), AS_OF_DATE)
+
+
+def run_unusual_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return readings.unusual_readings(_t(spark, tables_dir, "daily_stats"), AS_OF_DATE)
+
+
+def run_training_response(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return readings.training_response(_t(spark, tables_dir, "activities"), _t(spark, tables_dir, "daily_stats"), AS_OF_DATE)

@@ -130,17 +130,31 @@ def _newest_first() -> Window:
     return Window.partitionBy("athlete_id").orderBy(F.col("start_time").desc(), F.col("activity_id").desc())
 
 
+def _days_between_ranks(activities: DataFrame, first: int, last: int) -> DataFrame:
+    """Activities of the days that hold each athlete's ranks after ``first`` up to ``last``, newest first.
+
+    ``newer`` counts the athlete's activities on later days. It comes from the
+    number of activities per day, so only the days of the page are sorted.
+    """
+    dated = activities.withColumn("day", F.to_date("start_time"))
+    per_day = dated.groupBy("athlete_id", "day").agg(F.count(F.lit(1)).alias("n"))
+    so_far = F.sum("n").over(Window.partitionBy("athlete_id").orderBy(F.col("day").desc()))
+    held = per_day.withColumn("newer", so_far - F.col("n")).where((F.col("newer") < last) & (F.col("newer") + F.col("n") > first))
+    return dated.join(held.drop("n"), ["athlete_id", "day"])
+
+
 def recent_activities(activities: DataFrame, as_of, offset: int = 0, limit: int = 100) -> DataFrame:
     """One page of each athlete's activities up to ``as_of``, newest first (ranks offset+1 to offset+limit)."""
     end = as_timestamp(as_of)
-    ranked = prune_months(activities, None, end).where(F.col("start_time") <= local_time(end)).select(
-        "athlete_id", "activity_id", "start_time", "activity_name", "activity_type",
-        F.row_number().over(_newest_first()).alias("rank"),
-    )
-    page = ranked.where(F.col("rank") <= offset + limit).where(F.col("rank") > offset)
-    return page.select(
-        "athlete_id", F.col("rank").cast("int").alias("rank"), "activity_id", "start_time", "activity_name", "activity_type"
-    )
+    done = prune_months(activities, None, end).where(F.col("start_time") <= local_time(end))
+    if offset:
+        done = _days_between_ranks(done, offset, offset + limit)
+        in_day = Window.partitionBy("athlete_id", "day").orderBy(F.col("start_time").desc(), F.col("activity_id").desc())
+        rank = F.col("newer") + F.row_number().over(in_day)
+    else:
+        rank = F.row_number().over(_newest_first())
+    ranked = done.select("athlete_id", rank.cast("int").alias("rank"), "activity_id", "start_time", "activity_name", "activity_type")
+    return ranked.where(F.col("rank") <= offset + limit).where(F.col("rank") > offset)
 
 
 def latest_activity(activities: DataFrame, as_of) -> DataFrame:
@@ -174,19 +188,6 @@ def latest_strength_session(activities: DataFrame, as_of, lookback: int = 20) ->
     )
 
 
-def duplicate_sessions(activities: DataFrame) -> DataFrame:
-    """Sessions stored under two or more activity ids (same athlete and start time)."""
-    return (
-        activities.groupBy("athlete_id", "start_time")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.sort_array(F.collect_list("activity_id")).alias("activity_ids"),
-            F.min("activity_id").alias("kept_id"),
-        )
-        .where(F.col("copies") >= 2)
-    )
-
-
 def device_label() -> F.Column:
     """A device's name, or ``Device <id>`` when it has none."""
     return F.coalesce(F.col("name"), F.concat(F.lit("Device "), F.col("device_id").cast("string")))
@@ -263,7 +264,6 @@ __all__ = [
     "between_dates",
     "device_label",
     "device_usage",
-    "duplicate_sessions",
     "export_activity_files",
     "last_used_device",
     "latest_activity",

@@ -35,13 +35,19 @@ HIGH_STEPS = 15000
 CUP_ML = 240.0
 
 
-def daily_summary_latest(daily_summary: DataFrame) -> DataFrame:
+def daily_summary_latest(daily_summary: DataFrame, start=None, end=None) -> DataFrame:
     """One row per athlete and date: the sync with the greatest ``synced_at``, all columns as they are.
 
     Rows tied on ``synced_at`` are exact copies, so the choice is unique, and
     applying it again (or to the input plus its own output) changes nothing.
+    With ``start`` or ``end``, only days from or up to these dates are read.
     """
-    daily_summary = without_month(daily_summary)
+    first, last = (None if d is None else as_date(d) for d in (start, end))
+    daily_summary = without_month(prune_months(daily_summary, first, last))
+    if first is not None:
+        daily_summary = daily_summary.where(F.col("date") >= F.lit(first))
+    if last is not None:
+        daily_summary = daily_summary.where(F.col("date") <= F.lit(last))
     others = [c for c in daily_summary.columns if c not in ("athlete_id", "date", "synced_at")]
     fixed_width = all(
         isinstance(daily_summary.schema[c].dataType, (T.NumericType, T.BooleanType, T.DateType, T.TimestampType))

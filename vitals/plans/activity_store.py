@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from vitals.operators.activities import ACTIVITY_COLUMNS
 from vitals.operators.changes import append_new_activities
 from vitals.operators.edit_log import OUTCOME_COLUMNS, created_activities, edit_outcomes, edited_activities, edited_links
+from vitals.operators.sessions import followed_links, merged_away, merged_sessions, with_copies_and_gear
 from vitals.operators.uploads import quarantine_uploads, uploaded_activities
 from vitals.session import new_work_dir
 from vitals.sources.store import TableStore, months_of
@@ -89,4 +90,24 @@ def add_uploads(store: TableStore, uploads: DataFrame) -> tuple[DataFrame, DataF
     return added, rejected
 
 
-__all__ = ["MONTHLY", "add_uploads", "apply_activity_edits", "open_store"]
+def merge_duplicate_sessions(store: TableStore) -> DataFrame:
+    """Merge the activities of each session into one, and return all sessions with their copies and gear.
+
+    Only months that hold repeated sessions are rewritten. Gear links follow the
+    kept ids. ``merged_ids`` lists every id ever merged away with the id that
+    stands for it now, so a second call changes nothing.
+    """
+    activities, earlier = store.read("activities"), store.read("merged_ids")
+    replaced = _kept(merged_away(activities), "merged-away")
+    months = months_of(replaced, "start_time")
+    if months or earlier is None:
+        ids = replaced.select("activity_id", "kept_id")
+        if earlier is not None:
+            newest = replaced.select(F.col("activity_id").alias("kept_id"), F.col("kept_id").alias("newest_id"))
+            ids = earlier.join(newest, "kept_id", "left").select("activity_id", F.coalesce("newest_id", "kept_id").alias("kept_id")).unionByName(ids)
+        changes = {"activities": merged_sessions(store.read("activities", months)), "gear_links": followed_links(store.read("gear_links"), replaced), "merged_ids": ids}
+        store.update(changes, {"activities": months})
+    return with_copies_and_gear(store.read("activities"), store.read("gear_links"), store.read("merged_ids"))
+
+
+__all__ = ["MONTHLY", "add_uploads", "apply_activity_edits", "merge_duplicate_sessions", "open_store"]
