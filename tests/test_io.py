@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from vitals.operators.goals import week_progress
 from vitals.plans import refresh
@@ -179,6 +180,22 @@ def test_column_types_lose_nothing(spark):
     assert list(found.values()) == ["bigint", "double", "string", "date", "timestamp_ntz", "boolean", "string", "string", "bigint"]
 
 
+def test_finding_types_takes_no_more_casts_for_more_columns(spark, monkeypatch):
+    column, casts = type(F.lit(1)), []
+    cast = column.try_cast
+    monkeypatch.setattr(column, "try_cast", lambda self, to: casts.append(to) or cast(self, to))
+    for n in (2, 30):
+        texts = spark.range(3).select(*[F.col("id").cast("string").alias(f"c{i}") for i in range(n)])
+        assert set(csv_staging.lossless_types(texts).values()) == {"bigint"}
+    assert len(casts) == 2 * len(set(casts))
+
+
+def test_one_value_of_another_form_makes_a_column_text(spark):
+    values = {"a": ("NaN", "-Infinity", "1.5"), "b": ("1", "2.5", "3"), "c": ("true", "yes", "false"), "d": ("12:30", "2024-01-02", "x"), "e": ("2024-01-02T03:04:05Z", None, "2024-01-02T03:04:05.250000Z"), "f": ("9" * 30, "1", "2")}
+    texts = spark.createDataFrame(list(zip(*values.values(), strict=True)), ", ".join(f"{c} string" for c in values))
+    assert list(csv_staging.lossless_types(texts).values()) == ["double", "string", "string", "string", "timestamp", "string"]
+
+
 def test_failed_load_keeps_the_previous_run(spark, acts, scratch):
     root = f"{scratch}/refresh-fail"
     refresh.refresh_run(spark, {"activities": acts, "daily_stats": _daily(spark)}, root, TS(2024, 1, 10, 12), TS(2024, 1, 10))

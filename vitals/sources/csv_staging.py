@@ -12,6 +12,8 @@ from __future__ import annotations
 import logging
 import re
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -90,33 +92,49 @@ def normalize_columns(df: DataFrame, names: list[str] | None = None) -> DataFram
 # A quoted empty field is read as this text, which no file holds, to tell it from NULL.
 _EMPTY = "\x00empty\x00"
 
-# The types a column can have, the narrowest first, each with the texts that its values are written as.
+# The types a column can have, each with the form of its texts and how its values are written. No text fits two of them.
+_DAY = r"[+-]?\d{4,}-\d\d-\d\d"
 _WRITTEN_AS = {
-    "bigint": ("string",),
-    "double": ("string",),
-    "boolean": ("string",),
-    "date": ("string",),
-    "timestamp_ntz": ("string", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
-    "timestamp": ("yyyy-MM-dd'T'HH:mm:ssXXX", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"),
+    "bigint": (r"^-?\d+$", ("string",)),
+    "double": (r"^-Infinity$|^-?\d+\.\d+(E-?\d+)?$", ("string",)),
+    "boolean": (r"^(true|false)$", ("string",)),
+    "date": (rf"^{_DAY}$", ("string",)),
+    "timestamp_ntz": (rf"^{_DAY}[ T][\d:.]+$", ("yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "yyyy-MM-dd'T'HH:mm:ss", "string")),
+    "timestamp": (rf"^{_DAY}T[\d:.]+(Z|[+-][\d:]+)$", ("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "yyyy-MM-dd'T'HH:mm:ssXXX")),
 }
+# No value of these types is written in more characters.
+_LONGEST = 50
 
 
 def lossless_types(texts: DataFrame) -> dict[str, str]:
-    """For each text column, the narrowest type whose values are written exactly as the column's texts.
+    """For each text column, the type whose values are written exactly as the column's texts.
 
     So numbers become numbers, but ``12.10``, ``007`` and an empty text stay
-    text. All columns are tested in one pass over the rows.
+    text. All columns are tested in one pass over the rows, value by value:
+    the form of a text names the only type to try, and the work per value
+    doesn't depend on how many columns there are.
     """
-
-    def kept(name: str, to: str) -> F.Column:
-        value = F.col(name).try_cast(to)
-        written = [value.cast("string") if form == "string" else F.date_format(value, form) for form in _WRITTEN_AS[to]]
-        same = F.coalesce(F.array_contains(F.array(*written), F.col(name)), F.lit(False))
-        return F.coalesce(F.bool_and(F.col(name).isNull() | same), F.lit(True))
-
-    tests = [kept(name, to).alias(f"{i}_{to}") for i, name in enumerate(texts.columns) for to in _WRITTEN_AS]
-    found = texts.agg(*tests).first()
-    return {name: next((to for to in _WRITTEN_AS if found[f"{i}_{to}"]), "string") for i, name in enumerate(texts.columns)}
+    text = F.col("text")
+
+    def written(to: str) -> F.Column:
+        form, styles = _WRITTEN_AS[to]
+        value = text.try_cast(to)
+        same = reduce(or_, ((value.cast("string") if style == "string" else F.date_format(value, style)) == text for style in styles))
+        # A cast that fails is slow, so only texts of the right form are cast.
+        return text.rlike(form) & same
+
+    code = {to: F.lit(1 << i) for i, to in enumerate(_WRITTEN_AS, 1)}
+    # Most texts are told apart by their length or first character, which costs far less than their form.
+    kind = F.when(F.octet_length(text) > _LONGEST, F.lit(1))
+    kind = kind.when(text > ":", F.when(text.isin("true", "false"), code["boolean"]).when(text.isin("NaN", "Infinity"), code["double"]).otherwise(F.lit(1)))
+    for to in _WRITTEN_AS:
+        if to != "boolean":
+            kind = kind.when(written(to), code[to])
+    values = texts.select(F.posexplode(F.array(*texts.columns)).alias("column", "text")).where(text.isNotNull())
+    kinds = values.select("column", kind.otherwise(F.lit(1)).alias("kind"))
+    found = dict(kinds.groupBy("column").agg(F.bit_or("kind")).collect())
+    types = {1 << i: to for i, to in enumerate(_WRITTEN_AS, 1)}
+    return {name: types.get(found[i], "string") if i in found else next(iter(_WRITTEN_AS)) for i, name in enumerate(texts.columns)}
 
 
 def _spans_lines(spark: SparkSession, path: str) -> bool:
