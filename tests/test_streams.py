@@ -8,7 +8,7 @@ import json
 from vitals.operators.blood_pressure import flatten_blood_pressure
 from vitals.operators.bundles import fitness_age_daily, normalize_weigh_ins, split_daily_bundles
 from vitals.operators.goals import week_progress
-from vitals.streaming import upserts
+from vitals.streaming import upserts, uploads
 from vitals.streaming.state import run_available
 from vitals.streaming.uploads import UploadIngest
 
@@ -200,3 +200,18 @@ def test_delta_state_compacts_without_changing_the_result(spark, scratch):
     import os
 
     assert sorted(n for n in os.listdir(f"{scratch}/state/base") if n.startswith("v=")) == ["v=1", "v=3", "v=5"]
+
+
+def test_many_sessions_are_judged_without_sorting_the_activities(spark, scratch, monkeypatch, capsys):
+    base = spark.createDataFrame([(1, 10, TS(2024, 1, 1, 7)), (2, 10, TS(2024, 1, 2, 7))], "activity_id long, athlete_id long, start_time timestamp_ntz")
+    base.write.parquet(f"{scratch}/base")
+    base = spark.read.parquet(f"{scratch}/base")
+    rows = [(1, 20, TS(2024, 3, 1), 1), (5, 10, TS(2024, 1, 2, 7), 2), (6, 20, TS(2024, 3, 2), 4), (6, 20, TS(2024, 3, 3), 3), (7, 20, TS(2024, 3, 4), 5)]
+    sessions = spark.createDataFrame([(*r, TS(2024, 4, 1)) for r in rows], "activity_id long, athlete_id long, start_time timestamp_ntz, upload_id long, received_at timestamp")
+    accepted = lambda: {r["upload_id"] for r in uploads.judged_rows(base, sessions).where("accepted").collect()}
+    assert accepted() == {3, 5}
+    monkeypatch.setattr(uploads, "FEW_SESSIONS", 0)
+    assert accepted() == {3, 5}
+    uploads.judged_rows(base, sessions).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan parquet") == plan.count("ShuffledHashJoin") == 2

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -47,18 +47,24 @@ def upload_candidates(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, bad
 
 
+# Up to so many sessions, the way to look them up in the base is left to Spark, which can send them to all its parts.
+FEW_SESSIONS = 100_000
+
+
 def judged_rows(base: DataFrame, sessions: DataFrame) -> DataFrame:
     """``sessions`` with ``accepted``: whether the base holds neither identity nor id, and no earlier session claims the id.
 
-    Only the identity columns of the base are read, streamed past the uploaded keys.
+    Only the identity columns of the base are read, streamed past the uploaded
+    keys. These are hashed where they are many, so the base is never sorted and
+    a task holds no more than its share of the sessions.
     """
-    keys = present_in(base, sessions, ["athlete_id", "start_time"]).withColumn("_taken", F.lit(True))
-    ids = present_in(base, sessions, ["activity_id"]).withColumn("_known", F.lit(True))
+    wanted = sessions.hint("shuffle_hash") if sessions.count() > FEW_SESSIONS else sessions
+    keys = present_in(base, wanted, ["athlete_id", "start_time"]).withColumn("_taken", F.lit(True))
+    ids = present_in(base, wanted, ["activity_id"]).withColumn("_known", F.lit(True))
     judged = sessions.join(keys, ["athlete_id", "start_time"], "left").join(ids, "activity_id", "left")
-    free = judged.withColumn("_free", F.col("_taken").isNull() & F.col("_known").isNull())
-    first = free.where("_free").groupBy("activity_id").agg(F.min(F.struct("received_at", "upload_id")).alias("_first"))
-    won = F.col("_free") & (F.col("_first") == F.struct("received_at", "upload_id"))
-    return free.join(first, "activity_id", "left").select(*sessions.columns, F.coalesce(won, F.lit(False)).alias("accepted"))
+    free, arrival = F.col("_taken").isNull() & F.col("_known").isNull(), F.struct("received_at", "upload_id")
+    first = F.min(F.when(free, arrival)).over(Window.partitionBy("activity_id"))
+    return judged.select(*sessions.columns, F.coalesce(free & (first == arrival), F.lit(False)).alias("accepted"))
 
 
 def accepted_activities(base: DataFrame, accepted: DataFrame) -> DataFrame:
