@@ -148,3 +148,9 @@ def test_include_future_counts_later_rows_as_current(spark, daily):
     vo2 = _by_metric(health_kpis(both, AS_OF, include_future=True), 1)["VO2 Max"]
     assert vo2["current_max"] == 60.0 and vo2["current_latest_date"] == D(2037, 5, 1)
     assert _by_metric(health_kpis(both, AS_OF), 1)["VO2 Max"]["current_max"] == 46.0
+
+
+def test_backfill_sorts_no_rows(daily, capsys):
+    health_kpis_backfill(daily, D(2024, 2, 1), D(2024, 4, 30)).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan

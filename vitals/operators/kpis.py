@@ -246,8 +246,11 @@ def health_kpis_backfill(
     Sunday's two periods are exactly the twelve weeks ending on it, so each
     weekly partial is fanned out to the at most ``2 * period_days / 7``
     Sundays it feeds and merged in one grouped aggregate. The fan-out is
-    bounded by the period length, not by the data. Periods that are not whole
-    weeks fall back to fanning out the daily rows.
+    bounded by the period length, not by the data. The partials are dealt out
+    by athlete and metric before it, so the fanned rows are never shuffled, and
+    the latest reading is kept as one maximum per weekday, so no aggregate sorts
+    its rows. Periods that are not whole weeks fall back to fanning out the
+    daily rows.
     """
     first, last = sundays_between(start, end)
     empty = first > last
@@ -260,14 +263,21 @@ def health_kpis_backfill(
         return _backfill_daily(framed, first, last, period_days, metrics)
     long = unpivot_metrics(framed, metrics)
     v = F.col("value")
+    days = [f"_day{i}" for i in range(7)]
     weekly = long.groupBy("athlete_id", "metric", F.trunc("date", "week").alias("week")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(v).alias("total"),
         F.count(v).alias("values"),
         F.min(v).alias("low"),
-        F.max(v).alias("high"),
-        F.max(F.when(v.isNotNull(), F.struct(F.col("date"), v.alias("value")))).alias("latest"),
+        *[F.max(F.when(F.weekday("date") == i, v)).alias(day) for i, day in enumerate(days)],
     )
+    newest = [*enumerate(days)][::-1]
+    weekly = weekly.select(
+        *[c for c in weekly.columns if c not in days],
+        F.greatest(*days).alias("high"),
+        F.coalesce(*[F.when(F.col(day).isNotNull(), F.date_add("week", i)) for i, day in newest]).alias("latest_date"),
+        F.coalesce(*[F.col(day) for _, day in newest]).alias("latest_value"),
+    ).repartition("athlete_id", "metric")
     week_end = F.date_add("week", 6)
     lo = F.greatest(week_end, F.lit(first))
     hi = F.least(F.date_add(week_end, 7 * (2 * period_days // 7 - 1)), F.lit(last))
@@ -287,11 +297,13 @@ def health_kpis_backfill(
             F.min(F.when(prev, F.col("low"))).alias("previous_min"),
             F.max(F.when(cur, F.col("high"))).alias("current_max"),
             F.max(F.when(prev, F.col("high"))).alias("previous_max"),
-            F.max(F.when(cur, F.col("latest"))).alias("_latest"),
+            F.max(F.when(cur, F.col("latest_date"))).alias("_latest_date"),
+            F.max_by("latest_value", F.when(cur, F.col("latest_date"))).alias("_latest_value"),
             F.coalesce(F.sum(F.when(cur, F.col("values"))), F.lit(0)).alias("current_record_count"),
             F.coalesce(F.sum(F.when(prev, F.col("values"))), F.lit(0)).alias("_previous_values"),
         )
         .where(F.col("_current_rows") > 0)
+        .withColumn("_latest", F.struct(F.col("_latest_date").alias("date"), F.col("_latest_value").alias("value")))
     )
     return _kpi_select(stats, period_days, ("as_of", "athlete_id"))
 
