@@ -215,3 +215,15 @@ def test_many_sessions_are_judged_without_sorting_the_activities(spark, scratch,
     uploads.judged_rows(base, sessions).explain()
     plan = capsys.readouterr().out
     assert plan.count("FileScan parquet") == plan.count("ShuffledHashJoin") == 2
+
+
+def test_refresh_after_many_uploads_equals_the_batch(spark, scratch, monkeypatch):
+    monkeypatch.setattr(uploads, "FEW_SESSIONS", 0)
+    base = spark.createDataFrame([(1, 10, TS(2024, 3, 4, 7), "Run", "running", 30.0, 5, 5, 1800.0, None, None, None, None)], ACTS)
+    rows = [_upload(1, 1, 1, 10, "2024-03-04 07:00:00"), _upload(2, 2, 60, 10, "2024-03-05 07:00:00"), _upload(3, 3, 61, 10, "2024-03-05 07:00:00"), _upload(4, 4, 70, 20, "2024-03-06 07:00:00")]
+    ingest = UploadIngest(f"{scratch}/many")
+    as_of = TS(2024, 3, 8, 12)
+    ingest.process(spark, base, spark.createDataFrame(rows, UPLOADS), 0, as_of)
+    table = ingest.result(spark, base)
+    assert {(r["activity_id"], r["added"]) for r in table.collect()} == {(1, False), (60, True), (70, True)}
+    assert {r["athlete_id"] for r in ingest.published(spark, "week_progress").collect()} == {10, 20}
