@@ -196,6 +196,21 @@ def test_one_value_of_another_form_makes_a_column_text(spark):
     assert list(csv_staging.lossless_types(texts).values()) == ["double", "string", "string", "string", "timestamp", "string"]
 
 
+def test_line_breaks_are_looked_for_in_all_parts_at_once(spark, scratch):
+    sc, path = spark.sparkContext, f"{scratch}/many.csv"
+    spark.range(0, 64, 1, 16).selectExpr("concat('\"a\",', id) AS value").write.text(path)
+    sc.setJobGroup(path, "line breaks")
+    try:
+        assert not csv_staging._spans_lines(spark, path)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    first = tracker.getJobInfo(min(tracker.getJobIdsForGroup(path)))
+    assert max(tracker.getStageInfo(i).numTasks for i in first.stageIds) > 1
+    spark.createDataFrame([('1,"one',), ('two"',)], "value string").write.mode("append").text(path)
+    assert csv_staging._spans_lines(spark, path)
+
+
 def test_failed_load_keeps_the_previous_run(spark, acts, scratch):
     root = f"{scratch}/refresh-fail"
     refresh.refresh_run(spark, {"activities": acts, "daily_stats": _daily(spark)}, root, TS(2024, 1, 10, 12), TS(2024, 1, 10))

@@ -139,8 +139,10 @@ def lossless_types(texts: DataFrame) -> dict[str, str]:
 
 def _spans_lines(spark: SparkSession, path: str) -> bool:
     """Whether a field holds a line break. Its record then begins with a line whose quotes don't pair up."""
-    n_quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
-    return not spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()
+    line = F.col("value")
+    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'), F.lit("")))
+    # Counted over all lines at once: a search for the first one would begin with a single task.
+    return bool(spark.read.text(path).where(line.contains('"') & (n_quotes % 2 == 1)).count())
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
