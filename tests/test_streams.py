@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 from vitals.operators.blood_pressure import flatten_blood_pressure
 from vitals.operators.bundles import fitness_age_daily, normalize_weigh_ins, split_daily_bundles
@@ -217,6 +218,17 @@ def test_many_sessions_are_judged_without_sorting_the_activities(spark, scratch,
     assert plan.count("FileScan parquet") == plan.count("ShuffledHashJoin") == 2
 
 
+def test_more_sessions_are_judged_in_more_tasks(spark, scratch, monkeypatch, capsys):
+    monkeypatch.setattr(uploads, "FEW_SESSIONS", 10)
+    spark.range(300).selectExpr("id AS activity_id", "id % 7 AS athlete_id", "timestamp_ntz '2024-01-01 00:00:00' AS start_time").write.parquet(f"{scratch}/base")
+    sessions = spark.range(200, 500).selectExpr("id AS activity_id", "id AS athlete_id", "timestampadd(HOUR, id, timestamp_ntz '2024-02-01 00:00:00') AS start_time", "id AS upload_id", "timestamp '2024-04-01 00:00:00' AS received_at")
+    judged = uploads.judged_rows(spark.read.parquet(f"{scratch}/base"), sessions)
+    assert judged.where("accepted").count() == 200
+    judged.explain()
+    found = {int(n) for n in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out)}
+    assert found == {31}
+
+
 def test_refresh_after_many_uploads_equals_the_batch(spark, scratch, monkeypatch):
     monkeypatch.setattr(uploads, "FEW_SESSIONS", 0)
     base = spark.createDataFrame([(1, 10, TS(2024, 3, 4, 7), "Run", "running", 30.0, 5, 5, 1800.0, None, None, None, None)], ACTS)

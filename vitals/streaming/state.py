@@ -151,6 +151,9 @@ class DeltaState:
         if not parts:
             return None
         rows = parts[0]
+        if len(parts) == 1:
+            # A base or delta has one row per key already.
+            return rows.select(*self.keys, *[c for c in rows.columns if c not in self.keys])
         for p in parts[1:]:
             rows = rows.unionByName(p)
         return reduce_rows(rows, self.keys, self.order, self.latest)

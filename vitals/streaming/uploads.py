@@ -55,12 +55,20 @@ def judged_rows(base: DataFrame, sessions: DataFrame) -> DataFrame:
     """``sessions`` with ``accepted``: whether the base holds neither identity nor id, and no earlier session claims the id.
 
     Only the identity columns of the base are read, streamed past the uploaded
-    keys. These are hashed where they are many, so the base is never sorted and
-    a task holds no more than its share of the sessions.
+    keys. These are hashed where they are many, so the base is never sorted, and
+    dealt out to so many tasks that none holds many more than ``FEW_SESSIONS``.
     """
-    wanted = sessions.hint("shuffle_hash") if sessions.count() > FEW_SESSIONS else sessions
-    keys = present_in(base, wanted, ["athlete_id", "start_time"]).withColumn("_taken", F.lit(True))
-    ids = present_in(base, wanted, ["activity_id"]).withColumn("_known", F.lit(True))
+    n = sessions.count()
+    parts = max(n // FEW_SESSIONS + 1 if FEW_SESSIONS else 1, int(base.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def found(*key: str) -> DataFrame:
+        if n <= FEW_SESSIONS:
+            return present_in(base, sessions, list(key))
+        wanted = sessions.select(*key).repartition(parts, *key).hint("shuffle_hash")
+        return base.select(*key).join(wanted, list(key), "left_semi").distinct()
+
+    keys = found("athlete_id", "start_time").withColumn("_taken", F.lit(True))
+    ids = found("activity_id").withColumn("_known", F.lit(True))
     judged = sessions.join(keys, ["athlete_id", "start_time"], "left").join(ids, "activity_id", "left")
     free, arrival = F.col("_taken").isNull() & F.col("_known").isNull(), F.struct("received_at", "upload_id")
     first = F.min(F.when(free, arrival)).over(Window.partitionBy("activity_id"))
@@ -99,13 +107,14 @@ class UploadIngest:
             self._publish(spark, base, None if first else changed.select("athlete_id").distinct(), batch_id, publish_as_of, arrived)
 
     def _touched(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The sessions that share an identity with the batch, or an id with one of these now or before."""
+        """The sessions that share an identity with the batch, or an id with one of these now or before; all, if none was judged yet."""
         state, identity = self.state.read(spark), ["athlete_id", "start_time"]
+        judged = self.judged.read(spark)
+        if judged is None:
+            return state
         batch = self.state.delta(spark, batch_id)
         ids = batch.select("activity_id")
-        judged = self.judged.read(spark)
-        if judged is not None:
-            ids = ids.union(judged.join(batch.select(*identity), identity, "left_semi").select("activity_id"))
+        ids = ids.union(judged.join(batch.select(*identity), identity, "left_semi").select("activity_id"))
         ids = ids.union(state.join(batch.select(*identity), identity, "left_semi").select("activity_id")).distinct()
         return state.join(ids, "activity_id", "left_semi")
 
